@@ -11,7 +11,7 @@ window expression.  Two exact paths share the work:
 
 * ordinary groups (a handful of copies) are folded inside one task with
   Spark's higher-order ``aggregate`` over their sorted arrivals;
-* groups with more than ``hot_group_rows`` distinct arrival times are
+* groups with more than ``hot_group_rows`` records are
   solved without gathering them: every arrival time ``x`` gets its
   successor ``N(x)``, the first arrival at or after ``x + ttl``, from
   windows over (group, ttl-sized bucket); the admissions are the chain
@@ -47,9 +47,13 @@ def flag_duplicates(events: DataFrame, ttl_ms: int = DEFAULT.ttl_ms,
     """
     group_cols = list(group_cols)
     rows = events.select(*group_cols, *_ROW)
-    sizes = (rows.groupBy(*group_cols)
-             .agg(F.countDistinct("arrival_ms").alias("_arrivals")))
-    hot_keys = sizes.filter(F.col("_arrivals") > hot_group_rows).select(*group_cols)
+    # Row counts per group are combined map-side, so even a group holding a
+    # third of all rows costs one partial count per task here.
+    hot_keys = (rows.groupBy(*group_cols).count()
+                .filter(F.col("count") > hot_group_rows).select(*group_cols)
+                .checkpoint(eager=True))
+    if hot_keys.isEmpty():
+        return _fold_small(rows, ttl_ms, group_cols)
     small = rows.join(hot_keys, on=group_cols, how="left_anti")
     hot = rows.join(hot_keys, on=group_cols, how="left_semi")
     return _fold_small(small, ttl_ms, group_cols).unionByName(

@@ -27,14 +27,34 @@ from fleetstream.operators.dedup import GROUP, flag_duplicates
 from fleetstream.operators.watermark import (epoch_watermark, global_watermark,
                                              partition_watermarks)
 from fleetstream.schema import DLQ, DUP, LATE, OK, POSITION
+from fleetstream.session import ensure_checkpoint_dir
 
 ROUTE_COLUMNS = ["topic_partition", "log_offset", "arrival_ms", "vehicle_id", "event_id",
                  "event_time", "watermark", "route"]
 
 
-def prepare(raw: DataFrame) -> DataFrame:
-    """Decoded records with their dead-letter reason (null when routable)."""
-    return with_dead_letter_reason(decode_events(raw))
+def prepare(raw: DataFrame, materialize: bool = True) -> DataFrame:
+    """Decoded records, one per log position, with their dead-letter reason.
+
+    ``raw`` may hold repeated deliveries of a position.  Records are
+    decoded first and repeats dropped afterwards: the aggregate that drops
+    them materialises the decoded columns, so later filters on them are
+    not pushed back into the JSON parse and evaluated there again.
+
+    The watermark scan, the dedup fold and the final assembly all read
+    this table, so by default it is written once to the reliable
+    checkpoint folder instead of being decoded three times; that also
+    cuts the lineage a lost executor would have to recompute.  The raw
+    value bytes are kept only for dead letters, the one place they are
+    needed.
+    """
+    prepared = with_dead_letter_reason(decode_events(raw).dropDuplicates(POSITION))
+    prepared = prepared.withColumn(
+        "record_value", F.when(F.col("reason").isNotNull(), F.col("record_value")))
+    if materialize:
+        ensure_checkpoint_dir(prepared.sparkSession)
+        prepared = prepared.checkpoint(eager=True)
+    return prepared
 
 
 def late_flag(watermark: Column, event_time: Column,
@@ -67,7 +87,7 @@ def _assign(prepared: DataFrame, watermarks: DataFrame, flags: DataFrame,
 def route_events(raw: DataFrame, config: RouteConfig = DEFAULT) -> DataFrame:
     """Route every distinct record of a raw log.
 
-    ``raw`` has one row per log position.  Returns the decoded record with
+    ``raw`` is the log as read (repeated positions allowed).  Returns the decoded record with
     ``reason``, ``watermark``, ``is_duplicate``, ``admitted_ms`` and
     ``route``.
     """

@@ -13,26 +13,22 @@ such running aggregates as a parallel prefix scan instead:
 3. aggregate each (range, segment) and carry the totals of earlier ranges
    into the first segment of every range (at most one row per range, so
    the carry table is bounded by the number of ranges and is broadcast);
-4. run the scan inside each range with vectorised pandas code over Arrow
-   batches, starting each segment from its carried value.
+4. run an ordinary window inside each (range, segment) piece and combine
+   it with the carried value.
 
 Supported aggregates, all ignoring nulls: ``max_before`` (greatest value of
 strictly earlier rows of the segment), ``max_upto`` (including the row) and
-``sum_upto`` (running sum including the row).  Values are exact as long as
-they stay below 2**53 in magnitude, which holds for epoch milliseconds and
-counts.
+``sum_upto`` (running sum including the row, nulls counting 0).  Values must
+fit in a bigint.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Iterator, Sequence
+from typing import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetstream.session import ensure_checkpoint_dir, shuffle_partitions
 
@@ -107,78 +103,23 @@ def ordered_scan(df: DataFrame, order_cols: Sequence[str], scans: Sequence[Scan]
                             has_earlier.alias("_has_earlier"))
              .filter("_has_earlier").drop("_has_earlier"))
     # At most one row per range: only a range's first segment can have
-    # started in an earlier range.
-    joined = (ranged.join(F.broadcast(carry), on=[_RANGE, *segment_cols], how="left")
-              .sortWithinPartitions(*keys))
-
-    in_fields = {f.name: f for f in joined.schema.fields}
-    out_fields = [in_fields[c] for c in keys + keep]
-    for s in scans:
-        out_fields.append(T.StructField(s.out, T.LongType()))
-    out_schema = T.StructType(out_fields)
-    passthrough = keys + keep
-    # Plain tuples keep the task closure free of library references, so
-    # executors only need numpy and pandas.
-    plan = [(s.out, s.src, s.op, _carry_name(s)) for s in scans]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state_key = None
-        state_vals: dict[str, float] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            n = len(pdf)
-            if segment_cols:
-                changed = np.zeros(n, dtype=bool)
-                for c in segment_cols:
-                    col = pdf[c]
-                    prev = col.shift(1)
-                    na, pna = col.isna().to_numpy(), prev.isna().to_numpy()
-                    neq = (col.astype(object).to_numpy() != prev.astype(object).to_numpy())
-                    changed |= np.where(na | pna, na != pna, neq)
-                first_key = tuple(None if pd.isna(pdf[c].iat[0]) else pdf[c].iat[0]
-                                  for c in segment_cols)
-                changed[0] = state_key is None or first_key != state_key
-            else:
-                changed = np.zeros(n, dtype=bool)
-                changed[0] = state_key is None
-            seg = np.cumsum(changed)
-            starts = np.flatnonzero(changed)
-            out = pdf[passthrough].copy()
-            seg_index = pd.Series(seg, index=pdf.index)
-            for out_name, src, op, carry_name in plan:
-                carry_col = pdf[carry_name].to_numpy(dtype="float64", na_value=np.nan)
-                init = np.full(n, np.nan)
-                fresh = seg >= 1
-                # A segment that starts in this batch begins from the value
-                # carried from earlier ranges (NaN when there is none); the
-                # rows before the first start continue the previous batch.
-                init[fresh] = carry_col[starts[seg[fresh] - 1]]
-                init[~fresh] = state_vals.get(out_name, np.nan)
-                x = pd.Series(pdf[src].to_numpy(dtype="float64", na_value=np.nan),
-                              index=pdf.index)
-                if op == "sum_upto":
-                    inc = x.fillna(0.0).groupby(seg_index).cumsum().to_numpy()
-                    res = inc + np.nan_to_num(init, nan=0.0)
-                    last_inc = res
-                else:
-                    inc = x.groupby(seg_index).cummax()
-                    inc = inc.groupby(seg_index).ffill().to_numpy()
-                    inc_full = np.fmax(inc, init)
-                    if op == "max_upto":
-                        res = inc_full
-                    else:
-                        shifted = pd.Series(inc_full, index=pdf.index).groupby(seg_index).shift(1)
-                        res = np.fmax(shifted.to_numpy(), init)
-                    last_inc = inc_full
-                out[out_name] = pd.array(np.where(np.isnan(res), None, res), dtype="Int64") \
-                    if np.isnan(res).any() else res.astype("int64")
-                state_vals[out_name] = last_inc[-1]
-            if segment_cols:
-                state_key = tuple(None if pd.isna(pdf[c].iat[-1]) else pdf[c].iat[-1]
-                                  for c in segment_cols)
-            else:
-                state_key = ()
-            yield out
-
-    return joined.mapInPandas(run, out_schema)
+    # started in an earlier range, so the carry table is bounded by the
+    # number of ranges and safe to broadcast.
+    joined = ranged.join(F.broadcast(carry), on=[_RANGE, *segment_cols], how="left")
+    # Inside a range the running aggregate is an ordinary window; its
+    # partitions are (range, segment) pieces, never larger than a range.
+    inside = Window.partitionBy(_RANGE, *segment_cols).orderBy(*order_cols)
+    cols = [F.col(c) for c in keys + keep]
+    for sc in scans:
+        src, carried_in = F.col(sc.src), F.col(_carry_name(sc))
+        if sc.op == "max_before":
+            local = F.max(src).over(inside.rowsBetween(Window.unboundedPreceding, -1))
+            value = F.greatest(local, carried_in)
+        elif sc.op == "max_upto":
+            local = F.max(src).over(inside.rowsBetween(Window.unboundedPreceding, 0))
+            value = F.greatest(local, carried_in)
+        else:
+            local = F.sum(src).over(inside.rowsBetween(Window.unboundedPreceding, 0))
+            value = F.coalesce(local, F.lit(0)) + F.coalesce(carried_in, F.lit(0))
+        cols.append(value.cast("bigint").alias(sc.out))
+    return joined.select(*cols)
