@@ -84,33 +84,34 @@ def _assign(prepared: DataFrame, watermarks: DataFrame, flags: DataFrame,
     return joined.withColumn("route", route)
 
 
-def route_events(raw: DataFrame, config: RouteConfig = DEFAULT) -> DataFrame:
+def route_events(raw: DataFrame, config: RouteConfig = DEFAULT, prepared: bool = False) -> DataFrame:
     """Route every distinct record of a raw log.
 
-    ``raw`` is the log as read (repeated positions allowed).  Returns the decoded record with
-    ``reason``, ``watermark``, ``is_duplicate``, ``admitted_ms`` and
+    ``raw`` is the log as read (repeated positions allowed), or with
+    ``prepared`` the output of ``prepare``.  Returns the decoded record
+    with ``reason``, ``watermark``, ``is_duplicate``, ``admitted_ms`` and
     ``route``.
     """
-    prepared = prepare(raw)
-    return _assign(prepared, global_watermark(prepared, config), duplicate_flags(prepared, config),
-                   config)
+    rows = raw if prepared else prepare(raw)
+    return _assign(rows, global_watermark(rows, config), duplicate_flags(rows, config), config)
 
 
-def route_events_by_epoch(raw: DataFrame, config: RouteConfig = DEFAULT) -> DataFrame:
+def route_events_by_epoch(raw: DataFrame, config: RouteConfig = DEFAULT,
+                          prepared: bool = False) -> DataFrame:
     """Route as a micro-batch stream would: watermark fixed within each trigger epoch."""
-    prepared = prepare(raw)
+    rows = raw if prepared else prepare(raw)
     epoch = F.floor(F.col("arrival_ms") / F.lit(config.epoch_ms)).cast("bigint")
-    with_epoch = prepared.withColumn("epoch", epoch)
-    marks = epoch_watermark(prepared, config)
+    with_epoch = rows.withColumn("epoch", epoch)
+    marks = epoch_watermark(rows, config)
     watermarks = with_epoch.select(*POSITION, "epoch").join(marks, on="epoch", how="left")
-    return _assign(with_epoch, watermarks.drop("epoch"), duplicate_flags(prepared, config), config)
+    return _assign(with_epoch, watermarks.drop("epoch"), duplicate_flags(rows, config), config)
 
 
-def route_events_by_partition_watermark(raw: DataFrame, config: RouteConfig = DEFAULT) -> DataFrame:
+def route_events_by_partition_watermark(raw: DataFrame, config: RouteConfig = DEFAULT,
+                                        prepared: bool = False) -> DataFrame:
     """Route with per-partition watermarks where idle partitions are ignored."""
-    prepared = prepare(raw)
-    return _assign(prepared, partition_watermarks(prepared, config),
-                   duplicate_flags(prepared, config), config)
+    rows = raw if prepared else prepare(raw)
+    return _assign(rows, partition_watermarks(rows, config), duplicate_flags(rows, config), config)
 
 
 def split_routes(routed: DataFrame) -> dict[str, DataFrame]:
