@@ -64,11 +64,25 @@ def late_flag(watermark: Column, event_time: Column,
                       F.lit(False))
 
 
-def duplicate_flags(prepared: DataFrame, config: RouteConfig = DEFAULT) -> DataFrame:
-    """Dedup flags for the records that are not dead letters."""
+def duplicate_flags(prepared: DataFrame, config: RouteConfig = DEFAULT,
+                    prior_admissions: DataFrame | None = None) -> DataFrame:
+    """Dedup flags for the records that are not dead letters.
+
+    ``prior_admissions`` (``vehicle_id, event_id, admitted_ms``) are the
+    still-remembered admissions from before these records, a stream's
+    carried state; they take part in the fold as earlier admissions.
+    """
     candidates = prepared.filter(F.col("reason").isNull()).select(*GROUP, "arrival_ms", *POSITION)
-    return flag_duplicates(candidates, ttl_ms=config.ttl_ms,
-                           hot_group_rows=config.hot_group_rows)
+    if prior_admissions is not None:
+        prior = prior_admissions.select(*GROUP, F.col("admitted_ms").alias("arrival_ms"),
+                                        F.lit(-1).alias("topic_partition"),
+                                        F.lit(-1).cast("bigint").alias("log_offset"))
+        candidates = candidates.unionByName(prior)
+    flags = flag_duplicates(candidates, ttl_ms=config.ttl_ms,
+                            hot_group_rows=config.hot_group_rows)
+    if prior_admissions is not None:
+        flags = flags.filter(F.col("topic_partition") >= 0)
+    return flags
 
 
 def _assign(prepared: DataFrame, watermarks: DataFrame, flags: DataFrame,

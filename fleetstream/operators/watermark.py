@@ -26,6 +26,9 @@ from fleetstream.config import DEFAULT, RouteConfig
 from fleetstream.operators.scan import Scan, ordered_scan
 from fleetstream.schema import ARRIVAL_ORDER, POSITION
 
+# Arrival time of the row that carries state from before a batch.
+_EARLIEST = -(2 ** 62)
+
 
 def watermark_source(config: RouteConfig = DEFAULT) -> Column:
     """Event time of a record as it feeds the watermark (null if it does not)."""
@@ -35,15 +38,25 @@ def watermark_source(config: RouteConfig = DEFAULT) -> Column:
     return F.when(F.col("reason").isNull(), F.col("event_time"))
 
 
-def global_watermark(routed_input: DataFrame, config: RouteConfig = DEFAULT) -> DataFrame:
+def global_watermark(routed_input: DataFrame, config: RouteConfig = DEFAULT,
+                     initial_max: int | None = None) -> DataFrame:
     """``topic_partition, log_offset, watermark`` for every record.
 
     ``routed_input`` needs the arrival-order columns, ``event_time``,
-    ``decoded`` and ``reason``.
+    ``decoded`` and ``reason``.  ``initial_max`` is the greatest event time
+    of records before these (a stream's carried state), if any.
     """
     src = routed_input.select(*ARRIVAL_ORDER, watermark_source(config).alias("_wm_src"))
+    if initial_max is not None:
+        spark = routed_input.sparkSession
+        prior = spark.createDataFrame([(_EARLIEST, -1, -1, int(initial_max))],
+                                      "arrival_ms bigint, topic_partition int, log_offset bigint, "
+                                      "_wm_src bigint")
+        src = src.unionByName(prior)
     scanned = ordered_scan(src, ARRIVAL_ORDER, [Scan("_seen_max", "_wm_src", "max_before")],
                            num_ranges=config.scan_ranges)
+    if initial_max is not None:
+        scanned = scanned.filter(F.col("arrival_ms") > F.lit(_EARLIEST))
     return scanned.select(*POSITION, (F.col("_seen_max") - F.lit(config.watermark_lag_ms))
                           .alias("watermark"))
 

@@ -1,4 +1,236 @@
-def telemetry_stream_job(spark, data_dir):
-    raise NotImplementedError
+"""The telemetry job as a Structured Streaming query.
 
-stream_route_metrics = stream_vehicle_counters = telemetry_stream_job
+The raw log is read as a stream from its earliest data and every
+micro-batch is handled by one ``foreachBatch`` function that routes the
+batch with the batch operators and writes all outputs from that one
+routed table: the event store (insert-if-absent), dead letters, audit
+lines, late events, route-metric increments and per-vehicle counters.
+
+Routes must not depend on where micro-batches start, so the routing state
+is carried from batch to batch in small tables kept next to the outputs:
+
+* the greatest event time seen so far (the watermark source);
+* the admissions still remembered (``a + ttl`` after the latest arrival);
+* the highest processed offset per partition, to drop redelivered records;
+* the cumulative per-vehicle counters.
+
+Batch ``n`` reads the state written by the latest finished batch before
+it and writes its own state and outputs into folders named by ``n``.  A
+batch that is retried after a failure (Spark re-runs an uncommitted batch
+with the same id) overwrites exactly its own folders, so nothing is
+counted or stored twice; Spark's checkpoint keeps the source offsets.
+Batches are assumed to arrive in arrival order, which holds for a topic
+read in offset order and for log files split by arrival time.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from fleetstream import schema as S
+from fleetstream.config import DEFAULT, RouteConfig
+from fleetstream.operators.routing import _assign, duplicate_flags, prepare
+from fleetstream.operators.watermark import global_watermark, watermark_source
+from fleetstream.plans.jobs import _ok_rows, write_side_outputs
+from fleetstream.session import ensure_checkpoint_dir, scratch_path
+from fleetstream.sinks.store import EventStore
+from fleetstream.sources.tables import table_path
+
+_DONE = "_STATE_DONE"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+@dataclass
+class StreamJob:
+    """One stream job instance: its source, store and output folders."""
+
+    spark: SparkSession
+    source_dir: str
+    stored_paths: list[str]
+    out_root: str
+    config: RouteConfig = DEFAULT
+    source_glob: str | None = None
+    max_files_per_trigger: int | None = None
+    batches: list[int] = field(default_factory=list)
+
+    # -- folders ------------------------------------------------------------
+    @property
+    def store(self) -> EventStore:
+        return EventStore(self.spark, f"{self.out_root}/store", base_paths=self.stored_paths)
+
+    def _state(self, batch_id: int) -> str:
+        return f"{self.out_root}/state/batch={batch_id}"
+
+    def _finished_states(self) -> list[int]:
+        fs, root = _fs(self.spark, f"{self.out_root}/state")
+        if not fs.exists(root):
+            return []
+        ids = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("batch=") and fs.exists(
+                    self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), _DONE)):
+                ids.append(int(name[len("batch="):]))
+        return sorted(ids)
+
+    # -- state --------------------------------------------------------------
+    def _read_state(self, batch_id: int):
+        earlier = [b for b in self._finished_states() if b < batch_id]
+        if not earlier:
+            return None
+        base = self._state(earlier[-1])
+        read = self.spark.read.parquet
+        return {"seen": read(f"{base}/seen"), "admissions": read(f"{base}/admissions"),
+                "offsets": read(f"{base}/offsets"), "counters": read(f"{base}/counters")}
+
+    def _write_state(self, batch_id: int, frames: dict[str, DataFrame]) -> None:
+        base = self._state(batch_id)
+        fs, done = _fs(self.spark, f"{base}/{_DONE}")
+        if fs.exists(done):
+            fs.delete(done, False)
+        for name, df in frames.items():
+            df.write.mode("overwrite").parquet(f"{base}/{name}")
+        fs.create(done, True).close()
+
+    # -- the micro-batch ------------------------------------------------------
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark, cfg = self.spark, self.config
+        state = self._read_state(batch_id)
+        raw = batch.select(*[f.name for f in S.RAW_LOG.fields])
+        if state is not None:
+            # Positions at or below a partition's processed offset were
+            # handled by an earlier batch: this is a redelivery.
+            raw = (raw.join(F.broadcast(state["offsets"]), on="topic_partition", how="left")
+                   .filter(F.col("_high").isNull() | (F.col("log_offset") > F.col("_high")))
+                   .drop("_high"))
+        prepared = prepare(raw)
+        seen_max = state["seen"].first()["seen_max"] if state is not None else None
+        prior = state["admissions"] if state is not None else None
+        routed = _assign(prepared, global_watermark(prepared, cfg, initial_max=seen_max),
+                         duplicate_flags(prepared, cfg, prior_admissions=prior), cfg)
+        routed = routed.checkpoint(eager=True)
+
+        self.store.insert_if_absent(_ok_rows(routed), batch_id)
+        write_side_outputs(routed, self.out_root, batch_id)
+        increments = routed.agg(
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            F.count(F.lit(1)).alias("events_received"),
+            F.count_if(F.col("route") == S.OK).alias("events_processed"),
+            F.count_if(F.col("route") == S.DUP).alias("events_duplicate"),
+            F.count_if(F.col("route") == S.LATE).alias("events_late"),
+            F.count_if(F.col("route") == S.DLQ).alias("events_dlq"))
+        increments.write.mode("overwrite").parquet(f"{self.out_root}/route_metrics/batch={batch_id}")
+
+        batch_counts = (routed.filter(F.col("route") != S.DLQ).groupBy("vehicle_id")
+                        .agg(F.count_if(F.col("route") == S.OK).alias("processed"),
+                             F.count_if(F.col("route") == S.DUP).alias("duplicates"),
+                             F.count_if(F.col("route") == S.LATE).alias("late")))
+        counters = batch_counts
+        if state is not None:
+            counters = (state["counters"].unionByName(batch_counts).groupBy("vehicle_id")
+                        .agg(F.sum("processed").alias("processed"),
+                             F.sum("duplicates").alias("duplicates"),
+                             F.sum("late").alias("late")))
+        changed = counters.join(batch_counts.select("vehicle_id"), on="vehicle_id", how="left_semi")
+        changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
+            .parquet(f"{self.out_root}/vehicle_counters/batch={batch_id}")
+
+        now = routed.agg(F.max("arrival_ms")).first()[0]
+        batch_max = routed.agg(F.max(watermark_source(cfg))).first()[0]
+        new_seen = max([v for v in (seen_max, batch_max) if v is not None], default=None)
+        admitted = routed.filter(F.col("route").isin(S.OK, S.LATE)).select(
+            "vehicle_id", "event_id", F.col("arrival_ms").alias("admitted_ms"))
+        if prior is not None:
+            admitted = admitted.unionByName(prior)
+        live = (admitted.groupBy("vehicle_id", "event_id")
+                .agg(F.max("admitted_ms").alias("admitted_ms"))
+                .filter(F.col("admitted_ms") + F.lit(cfg.ttl_ms) > F.lit(now)))
+        offsets = routed.groupBy("topic_partition").agg(F.max("log_offset").alias("_high"))
+        if state is not None:
+            offsets = (state["offsets"].unionByName(offsets).groupBy("topic_partition")
+                       .agg(F.max("_high").alias("_high")))
+        self._write_state(batch_id, {
+            "seen": spark.createDataFrame([(new_seen,)], "seen_max bigint"),
+            "admissions": live, "offsets": offsets, "counters": counters})
+        self.batches.append(batch_id)
+
+    # -- running --------------------------------------------------------------
+    def stream(self) -> DataFrame:
+        reader = self.spark.readStream.schema(S.RAW_LOG)
+        if self.source_glob:
+            reader = reader.option("pathGlobFilter", self.source_glob)
+        if self.max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
+        return reader.parquet(self.source_dir)
+
+    def start(self, available_now: bool = True, processing_time: str = "3 seconds") -> StreamingQuery:
+        """Start the query; ``available_now`` processes what is there and stops."""
+        ensure_checkpoint_dir(self.spark)
+        writer = (self.stream().writeStream.foreachBatch(self.process_batch)
+                  .option("checkpointLocation", f"{self.out_root}/checkpoint"))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+            processingTime=processing_time)
+        return writer.start()
+
+    def run_available(self) -> "StreamJob":
+        """Process every record available now, then stop."""
+        query = self.start(available_now=True)
+        query.awaitTermination()
+        return self
+
+    # -- results --------------------------------------------------------------
+    def route_metrics(self) -> DataFrame:
+        """Totals over all finished batches (each batch counted once)."""
+        inc = self.spark.read.parquet(f"{self.out_root}/route_metrics/batch=*")
+        return inc.agg(*[F.sum(c).cast("bigint").alias(c) for c in
+                         ("events_received", "events_processed", "events_duplicate",
+                          "events_late", "events_dlq")])
+
+    def vehicle_counters(self) -> DataFrame:
+        """Each vehicle's counters as of the last batch that changed them."""
+        rows = self.spark.read.parquet(f"{self.out_root}/vehicle_counters/batch=*")
+        latest = rows.groupBy("vehicle_id").agg(
+            F.max_by(F.struct("processed", "duplicates", "late"), "batch_id").alias("_c"))
+        return latest.select("vehicle_id", F.col("_c.processed").cast("bigint").alias("processed"),
+                             F.col("_c.duplicates").cast("bigint").alias("duplicates"),
+                             F.col("_c.late").cast("bigint").alias("late"))
+
+
+_RUNS: dict[tuple, StreamJob] = {}
+
+
+def _run(spark: SparkSession, data_dir: str) -> StreamJob:
+    """One stream run over a data folder's log per session."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    job = _RUNS.get(key)
+    if job is None:
+        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+        job = StreamJob(spark, data_dir, [table_path(data_dir, "stored_events")],
+                        scratch_path(spark, "stream"), source_glob="telemetry_log.parquet")
+        job.run_available()
+        _RUNS[key] = job
+    return job
+
+
+def telemetry_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event store after the stream job has read the whole log."""
+    return _run(spark, data_dir).store.read()
+
+
+def stream_route_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route totals kept by the stream job."""
+    return _run(spark, data_dir).route_metrics()
+
+
+def stream_vehicle_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-vehicle counters kept by the stream job."""
+    return _run(spark, data_dir).vehicle_counters()
