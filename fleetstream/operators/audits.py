@@ -256,3 +256,109 @@ def store_diff(before: DataFrame, after: DataFrame, key: str = "event_id") -> Da
         F.count_if(F.col("_a").isNull()).alias("removed"),
         F.count_if(F.col("_a").isNotNull() & F.col("_b").isNotNull()
                    & ~F.col("_a").eqNullSafe(F.col("_b"))).alias("changed"))
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names;
+# the tests compare the operators above with these.
+
+RAW_LOG_POSITIONS_SQL = """
+SELECT DISTINCT topic_partition, log_offset, arrival_ms, record_key, record_value
+FROM telemetry_log
+"""
+
+REDELIVERED_POSITIONS_SQL = """
+WITH per_offset AS (
+  SELECT topic_partition, log_offset, count(*) AS n,
+         count(DISTINCT (record_key, record_value, arrival_ms)) AS variants
+  FROM telemetry_log GROUP BY 1, 2)
+SELECT topic_partition, sum(n)::BIGINT AS rows, count(*) AS positions,
+       count(*) FILTER (WHERE n > 1) AS repeated_positions,
+       count(*) FILTER (WHERE variants > 1) AS conflicting_positions
+FROM per_offset GROUP BY 1
+"""
+
+OFFSET_GAP_AUDIT_SQL = """
+WITH per_offset AS (
+  SELECT topic_partition, log_offset, min(arrival_ms) AS arrival_ms
+  FROM telemetry_log GROUP BY 1, 2),
+ordered AS (
+  SELECT *, lag(arrival_ms) OVER (PARTITION BY topic_partition ORDER BY log_offset) AS prev
+  FROM per_offset)
+SELECT topic_partition, min(log_offset) AS first_offset, max(log_offset) AS last_offset,
+       count(*) AS positions,
+       max(log_offset) - min(log_offset) + 1 - count(*) AS missing_offsets,
+       count(*) FILTER (WHERE arrival_ms < prev) AS order_breaks
+FROM ordered GROUP BY 1
+"""
+
+IDLE_PARTITIONS_SQL = """
+WITH pos AS (SELECT DISTINCT topic_partition, log_offset, arrival_ms FROM telemetry_log),
+ordered AS (
+  SELECT *, lag(arrival_ms) OVER (PARTITION BY topic_partition
+                                  ORDER BY arrival_ms, log_offset) AS prev
+  FROM pos)
+SELECT topic_partition, prev AS idle_from_ms, arrival_ms AS idle_to_ms,
+       arrival_ms - prev AS idle_ms_total
+FROM ordered WHERE arrival_ms - prev > 10000
+"""
+
+TOP_KEYS_SQL = """
+WITH pos AS (SELECT DISTINCT topic_partition, log_offset, record_key FROM telemetry_log),
+counted AS (
+  SELECT decode(record_key) AS key_text, count(*) AS records
+  FROM pos WHERE record_key IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY records DESC, key_text) AS INTEGER) AS rank,
+       key_text, records, records / (SELECT count(*) FROM pos) AS share
+FROM counted ORDER BY records DESC, key_text LIMIT 10
+"""
+
+RESUME_OFFSETS_SQL = """
+WITH commits AS (SELECT DISTINCT * FROM offset_commits),
+parts AS (SELECT count(DISTINCT topic_partition) AS n FROM commits),
+complete AS (
+  SELECT max(checkpoint_id) AS checkpoint_id FROM (
+    SELECT checkpoint_id FROM commits GROUP BY 1
+    HAVING count(DISTINCT topic_partition) = (SELECT n FROM parts))),
+starts AS (
+  SELECT c.topic_partition, c.checkpoint_id, c.next_offset
+  FROM commits c JOIN complete k ON c.checkpoint_id = k.checkpoint_id),
+pos AS (SELECT DISTINCT topic_partition, log_offset FROM telemetry_log),
+plan AS (
+  SELECT p.topic_partition, s.checkpoint_id,
+         coalesce(s.next_offset, min(p.log_offset)) AS start_offset
+  FROM pos p LEFT JOIN starts s USING (topic_partition)
+  GROUP BY p.topic_partition, s.checkpoint_id, s.next_offset)
+SELECT plan.topic_partition, plan.checkpoint_id, plan.start_offset,
+       count(*) FILTER (WHERE pos.log_offset >= plan.start_offset) AS pending,
+       count(*) FILTER (WHERE pos.log_offset < plan.start_offset) AS done
+FROM plan JOIN pos USING (topic_partition)
+GROUP BY 1, 2, 3
+"""
+
+SINK_LATENCY_SQL = """
+WITH w AS (SELECT DISTINCT * FROM sink_writes)
+SELECT sink, count(*) AS attempts,
+       count(*) FILTER (WHERE status = 'ok') AS ok_attempts,
+       count(*) FILTER (WHERE status IN ('retry', 'failed')) AS failed_attempts,
+       count(*) FILTER (WHERE status IS NULL) AS unfinished,
+       avg(finished_ms - started_ms) FILTER (WHERE finished_ms IS NOT NULL) AS avg_ms,
+       max(finished_ms - started_ms) FILTER (WHERE finished_ms IS NOT NULL) AS max_ms
+FROM w GROUP BY 1
+"""
+
+SINK_RETRY_AUDIT_SQL = """
+WITH w AS (SELECT DISTINCT * FROM sink_writes),
+g AS (
+  SELECT batch_id, sink, task, count(DISTINCT attempt) AS attempts,
+         arg_max(status, attempt) AS last_status,
+         count(*) FILTER (WHERE status = 'ok') AS ok_attempts,
+         sum(rows_written) FILTER (WHERE status = 'ok')::BIGINT AS rows_written
+  FROM w GROUP BY 1, 2, 3)
+SELECT *, ok_attempts = 0 AND coalesce(last_status = 'failed', false) AS gave_up FROM g
+"""
+
+STORE_PROFILE_SQL = """
+SELECT event_type, count(*) AS rows, count(DISTINCT vehicle_id) AS vehicles,
+       min(event_time) AS min_event_time, max(event_time) AS max_event_time
+FROM stored_events GROUP BY 1
+"""
