@@ -177,3 +177,61 @@ def _norm(v):
     if isinstance(v, bool) or v is None or isinstance(v, str):
         return v
     return float(v)
+
+
+def route_with(rows: list[dict], watermark_of, ttl_ms=300_000, late_ms=45_000) -> list[dict]:
+    """Route with a caller-supplied watermark per record (dedup as in ``route``)."""
+    base = route(rows, ttl_ms=ttl_ms)
+    for rec in base:
+        if rec["route"] in ("DLQ", "DUP"):
+            rec["watermark"] = watermark_of(rec)
+            continue
+        wm = watermark_of(rec)
+        rec["watermark"] = wm
+        late = wm is not None and wm > 0 and rec["event_time"] < wm - late_ms
+        rec["route"] = "LATE" if late else "OK"
+    return base
+
+
+def epoch_watermarks(rows: list[dict], epoch_ms=3000, lag_ms=30_001):
+    """Per epoch: greatest non-DLQ event time of earlier epochs minus the lag."""
+    routed = route(rows)
+    best: dict[int, int] = {}
+    for r in routed:
+        if r["reason"] is None:
+            e = r["arrival_ms"] // epoch_ms
+            best[e] = max(best.get(e, r["event_time"]), r["event_time"])
+    marks, running = {}, None
+    for e in sorted({r["arrival_ms"] // epoch_ms for r in routed}):
+        marks[e] = None if running is None else running - lag_ms
+        if e in best:
+            running = best[e] if running is None else max(running, best[e])
+    return marks
+
+
+def partition_watermarks(rows: list[dict], tick_ms=200, idle_ms=10_000, lag_ms=30_001):
+    """Per tick: the watermark a record of that tick sees, tick by tick."""
+    routed = route(rows)
+    by_tick: dict[int, list[dict]] = {}
+    for r in routed:
+        by_tick.setdefault(r["arrival_ms"] // tick_ms, []).append(r)
+    ticks = sorted(by_tick)
+    mark: dict[int, int] = {}
+    last: dict[int, int] = {}
+    seen: dict[int, int | None] = {}
+    w = None
+    t = ticks[0]
+    while t <= ticks[-1]:
+        seen[t] = w
+        for r in by_tick.get(t, []):
+            p = r["topic_partition"]
+            last[p] = max(last.get(p, r["arrival_ms"]), r["arrival_ms"])
+            if r["reason"] is None:
+                mark[p] = max(mark.get(p, r["event_time"]), r["event_time"])
+        start = 200 * t + 200 - idle_ms
+        active = [mark[p] for p in mark if last[p] >= start]
+        if active:
+            cand = min(active) - lag_ms
+            w = cand if w is None else max(w, cand)
+        t += 1
+    return seen
