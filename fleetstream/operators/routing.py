@@ -36,19 +36,20 @@ ROUTE_COLUMNS = ["topic_partition", "log_offset", "arrival_ms", "vehicle_id", "e
 def prepare(raw: DataFrame, materialize: bool = True) -> DataFrame:
     """Decoded records, one per log position, with their dead-letter reason.
 
-    ``raw`` may hold repeated deliveries of a position.  Records are
-    decoded first and repeats dropped afterwards: the aggregate that drops
-    them materialises the decoded columns, so later filters on them are
-    not pushed back into the JSON parse and evaluated there again.
+    ``raw`` may hold repeated deliveries of a position.  Repeats are
+    dropped first: that shuffle on the position spreads the records over
+    all tasks, so the JSON parse that follows runs in parallel even when
+    the log arrives as a few large files.
 
     The watermark scan, the dedup fold and the final assembly all read
     this table, so by default it is written once to the reliable
     checkpoint folder instead of being decoded three times; that also
-    cuts the lineage a lost executor would have to recompute.  The raw
-    value bytes are kept only for dead letters, the one place they are
-    needed.
+    cuts the lineage a lost executor would have to recompute, and stops
+    later filters on decoded columns from being pushed back into the JSON
+    parse and evaluated there again.  The raw value bytes are kept only
+    for dead letters, the one place they are needed.
     """
-    prepared = with_dead_letter_reason(decode_events(raw).dropDuplicates(POSITION))
+    prepared = with_dead_letter_reason(decode_events(raw.dropDuplicates(POSITION)))
     prepared = prepared.withColumn(
         "record_value", F.when(F.col("reason").isNotNull(), F.col("record_value")))
     if materialize:
