@@ -65,3 +65,8 @@ def is_uuid_text(c: Column) -> Column:
 def utf8_text(binary: Column) -> Column:
     """Bytes as UTF-8 text (null stays null)."""
     return binary.cast("string")
+
+
+def standard_base64(binary: Column) -> Column:
+    """Bytes in standard base64 on one line (Spark's encoder may wrap at 76 characters)."""
+    return F.translate(F.base64(binary), "\r\n", "")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetstream.functions.render import audit_line, event_json
+from fleetstream.functions.render import audit_line, event_json, standard_base64
 from fleetstream.operators.decode import MALFORMED, mark_malformed
 from fleetstream.schema import DLQ, DUP, LATE, OK, POSITION
 
@@ -42,7 +42,7 @@ def dead_letters(routed: DataFrame) -> DataFrame:
                        F.col("ingest_time"), F.col("schema_version"), F.col("event_type"),
                        F.col("payload"))
     return dlq.select(*POSITION, "arrival_ms", "reason",
-                      F.base64(F.col("record_value")).alias("raw_value_base64"),
+                      standard_base64(F.col("record_value")).alias("raw_value_base64"),
                       value.alias("value_json"))
 
 

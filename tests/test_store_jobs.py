@@ -115,3 +115,13 @@ def test_encoded_records_decode_back(spark):
             s.vehicle_id, s.event_time, s.ingest_time, s.event_type, None)
         assert r.record_key == s.vehicle_id.encode()
         assert model.payload_equal(r.payload_json, s.payload_json)
+
+
+def test_dead_letter_bytes_are_standard_base64(spark):
+    import base64
+    d = data_dir("sf0.001")
+    raw = {(r["topic_partition"], r["log_offset"]): r["record_value"]
+           for r in pq.read_table(f"{d}/telemetry_log.parquet").to_pylist()}
+    for r in reports.dead_letter_export(spark, d).collect():
+        v = raw[(r.topic_partition, r.log_offset)]
+        assert r.raw_value_base64 == (None if v is None else base64.b64encode(v).decode())
