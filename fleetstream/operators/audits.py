@@ -16,10 +16,16 @@ def redelivered_positions(raw_all: DataFrame) -> DataFrame:
 
     ``raw_all`` is the log as read, repeats included.  Rows of one offset
     conflict when any column differs (null equal to null): each distinct
-    row content is one variant of its offset.
+    row content is one variant of its offset.  Contents are compared by
+    null flags, lengths and a SHA-256 digest instead of the bytes, so the
+    shuffle carries a few dozen bytes per row rather than every value.
     """
-    variants = (raw_all.groupBy("topic_partition", "log_offset", "record_key", "record_value",
-                                "arrival_ms")
+    key, value = F.col("record_key"), F.col("record_value")
+    empty = F.lit(b"").cast("binary")
+    digest = F.sha2(F.concat(F.coalesce(key, empty), F.coalesce(value, empty)), 256)
+    variants = (raw_all.groupBy("topic_partition", "log_offset", "arrival_ms",
+                                key.isNull().alias("_key_null"), value.isNull().alias("_value_null"),
+                                F.length(key).alias("_key_len"), digest.alias("_digest"))
                 .agg(F.count(F.lit(1)).alias("_copies")))
     per_offset = variants.groupBy("topic_partition", "log_offset").agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants"))

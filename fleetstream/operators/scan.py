@@ -82,7 +82,9 @@ def ordered_scan(df: DataFrame, order_cols: Sequence[str], scans: Sequence[Scan]
     srcs = list(dict.fromkeys(s.src for s in scans))
     keep = [c for c in dict.fromkeys(keep_cols) if c not in keys]
     carried = [c for c in srcs if c not in keys and c not in keep]
-    ranges = num_ranges or shuffle_partitions(spark)
+    # Several ranges per shuffle partition, so hashing range ids onto tasks
+    # for the in-range window stays balanced.
+    ranges = num_ranges or 4 * shuffle_partitions(spark)
 
     narrow = df.select(*keys, *keep, *carried)
     ranged = (narrow.repartitionByRange(ranges, *[F.col(k).asc_nulls_first() for k in keys])

@@ -82,7 +82,10 @@ def restart_resume_job(spark: SparkSession, raw: DataFrame, routed: DataFrame, c
     store checks keys.
     """
     out_root = out_root or scratch_path(spark, "resume")
-    plan = resume_offsets(raw, commits).select("topic_partition", "start_offset")
+    # One row per topic partition (a setting of the topic), computed once
+    # instead of in every job that reads the pending or the replayed part.
+    starts = resume_offsets(raw, commits).select("topic_partition", "start_offset").collect()
+    plan = spark.createDataFrame(starts, "topic_partition int, start_offset bigint")
     with_start = routed.join(F.broadcast(plan), on="topic_partition")
     pending = with_start.filter(F.col("log_offset") >= F.col("start_offset")).drop("start_offset")
     history = with_start.filter(F.col("log_offset") < F.col("start_offset")).drop("start_offset")

@@ -1,7 +1,8 @@
 """Side outputs of the job: dead letters, audit lines, late events, encoded records.
 
-Each writer puts one batch into a folder named by its batch id and
-overwrites that folder on retry, so a retried batch leaves no second copy.
+Each writer commits one batch as a new attempt of its batch id (see
+``batches``); readers see only the newest committed attempt per batch, so
+a retried batch leaves no second copy and nothing is deleted.
 The same DataFrames can go to a Kafka topic with ``format("kafka")`` where
 the connector is installed.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 from fleetstream.functions.render import audit_line, event_json, standard_base64
 from fleetstream.operators.decode import MALFORMED, mark_malformed
 from fleetstream.schema import DLQ, DUP, LATE, OK, POSITION
+from fleetstream.sinks.batches import BatchFolders
 
 DEAD_LETTER_SCHEMA = T.StructType([
     T.StructField("topic_partition", T.IntegerType()),
@@ -26,10 +28,6 @@ DEAD_LETTER_SCHEMA = T.StructType([
 ])
 
 
-def batch_folder(target: str, batch_id: int) -> str:
-    return f"{target.rstrip('/')}/batch={batch_id}"
-
-
 def dead_letters(routed: DataFrame) -> DataFrame:
     """Every DLQ record with its reason, original bytes and a JSON envelope.
 
@@ -48,14 +46,15 @@ def dead_letters(routed: DataFrame) -> DataFrame:
 
 def write_dead_letters(letters: DataFrame, target: str, batch_id: int) -> str:
     """Write dead letters as JSON lines into the batch's folder."""
-    path = batch_folder(target, batch_id)
-    letters.write.mode("overwrite").json(path)
-    return path
+    return BatchFolders(letters.sparkSession, target).write(letters, batch_id, fmt="json")
 
 
 def read_dead_letters(spark: SparkSession, target: str) -> DataFrame:
     """Read every batch of a dead-letter folder back."""
-    return spark.read.schema(DEAD_LETTER_SCHEMA).json(f"{target.rstrip('/')}/batch=*")
+    paths = BatchFolders(spark, target).paths()
+    if not paths:
+        return spark.createDataFrame([], DEAD_LETTER_SCHEMA)
+    return spark.read.schema(DEAD_LETTER_SCHEMA).json(*paths)
 
 
 def audit_lines(routed: DataFrame) -> DataFrame:
@@ -68,9 +67,8 @@ def audit_lines(routed: DataFrame) -> DataFrame:
 
 def write_audit_lines(lines: DataFrame, target: str, batch_id: int) -> str:
     """Write audit lines as text, one folder per route inside the batch folder."""
-    path = batch_folder(target, batch_id)
-    lines.select("route", "line").write.mode("overwrite").partitionBy("route").text(path)
-    return path
+    return BatchFolders(lines.sparkSession, target).write(
+        lines.select("route", "line"), batch_id, fmt="text", partition_by=["route"])
 
 
 def late_events(routed: DataFrame) -> DataFrame:
@@ -83,9 +81,7 @@ def late_events(routed: DataFrame) -> DataFrame:
 
 def write_late_events(late: DataFrame, target: str, batch_id: int) -> str:
     """Append late rows to the late-event table (one folder per batch)."""
-    path = batch_folder(target, batch_id)
-    late.write.mode("overwrite").parquet(path)
-    return path
+    return BatchFolders(late.sparkSession, target).write(late, batch_id)
 
 
 def encode_records(stored: DataFrame) -> DataFrame:
@@ -105,6 +101,4 @@ def write_records(records: DataFrame, target: str, batch_id: int, fmt: str = "pa
     if fmt == "kafka":
         frame.write.format("kafka").options(**(options or {})).save()
         return (options or {}).get("topic", "")
-    path = batch_folder(target, batch_id)
-    frame.write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
-    return path
+    return BatchFolders(frame.sparkSession, target).write(frame, batch_id, fmt=fmt)

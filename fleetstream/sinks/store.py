@@ -2,12 +2,12 @@
 
 Parquet has no primary key, so the key rule is enforced by the writer:
 a batch first keeps one row per id (its first in arrival order), then
-drops ids the store already holds, then writes what is left to a folder of
-its own named by the batch id.  A retried batch overwrites only its own
-folder and ignores it in the key check, so it writes the same rows again;
-a repeated batch under a new id finds all its keys present and appends
-nothing.  The store reads as the union of its base snapshot and the batch
-folders.
+drops ids the store already holds, then commits what is left as a new
+attempt of its batch id (see ``batches``).  A retried batch ignores its
+own earlier attempt in the key check, so it commits the same rows again,
+which replace the earlier attempt; a repeated batch under a new id finds
+all its keys present and appends nothing.  The store reads as the union of
+its base snapshot and each batch's committed attempt.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream import schema as S
+from fleetstream.sinks.batches import BatchFolders
 
 _ORDER = ["arrival_ms", "topic_partition", "log_offset"]
-_BATCH_PREFIX = "batch="
 
 
 def first_per_key(rows: DataFrame, key: str = "event_id",
@@ -38,12 +38,6 @@ def first_per_key(rows: DataFrame, key: str = "event_id",
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 class EventStore:
     """A keyed event store: a read-only base snapshot plus appended batch folders."""
 
@@ -54,27 +48,16 @@ class EventStore:
         self.base_paths = list(base_paths)
         self.key = key
 
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.root}/{_BATCH_PREFIX}{batch_id}"
+    @property
+    def batches(self) -> BatchFolders:
+        return BatchFolders(self.spark, self.root)
 
     def batch_ids(self) -> list[int]:
-        fs, root = _fs(self.spark, self.root)
-        if not fs.exists(root):
-            return []
-        ids = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_BATCH_PREFIX):
-                ids.append(int(name[len(_BATCH_PREFIX):]))
-        return sorted(ids)
-
-    def _paths(self, exclude: int | None = None) -> list[str]:
-        batches = [self.batch_path(b) for b in self.batch_ids() if b != exclude]
-        return self.base_paths + batches
+        return self.batches.batch_ids()
 
     def read(self, exclude_batch: int | None = None) -> DataFrame:
-        """The store's content (optionally without one batch's folder)."""
-        paths = self._paths(exclude_batch)
+        """The store's content (optionally without one batch's rows)."""
+        paths = self.base_paths + self.batches.paths(exclude=exclude_batch)
         if not paths:
             return self.spark.createDataFrame([], S.STORED)
         return self.spark.read.schema(S.STORED).parquet(*paths)
@@ -91,8 +74,8 @@ class EventStore:
         columns used to pick the first row per key.
         """
         out = self.new_rows(rows, exclude_batch=batch_id)
-        out.write.mode("overwrite").parquet(self.batch_path(batch_id))
-        return self.spark.read.schema(S.STORED).parquet(self.batch_path(batch_id)).count()
+        path = self.batches.write(out, batch_id)
+        return self.spark.read.schema(S.STORED).parquet(path).count()
 
     def next_batch_id(self) -> int:
         ids = self.batch_ids()

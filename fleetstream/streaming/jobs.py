@@ -14,11 +14,12 @@ is carried from batch to batch in small tables kept next to the outputs:
 * the highest processed offset per partition, to drop redelivered records;
 * the cumulative per-vehicle counters.
 
-Batch ``n`` reads the state written by the latest finished batch before
-it and writes its own state and outputs into folders named by ``n``.  A
-batch that is retried after a failure (Spark re-runs an uncommitted batch
-with the same id) overwrites exactly its own folders, so nothing is
-counted or stored twice; Spark's checkpoint keeps the source offsets.
+Batch ``n`` reads the state committed by the latest finished batch before
+it and commits its own state and outputs as attempts of batch id ``n``
+(see ``sinks.batches``).  A batch that is retried after a failure (Spark
+re-runs an uncommitted batch with the same id) commits new attempts that
+replace its earlier ones, so nothing is counted or stored twice and
+nothing is deleted; Spark's checkpoint keeps the source offsets.
 Batches are assumed to arrive in arrival order, which holds for a topic
 read in offset order and for log files split by arrival time.
 """
@@ -37,16 +38,12 @@ from fleetstream.operators.routing import _assign, duplicate_flags, prepare
 from fleetstream.operators.watermark import global_watermark, watermark_source
 from fleetstream.plans.jobs import _ok_rows, write_side_outputs
 from fleetstream.session import ensure_checkpoint_dir, scratch_path
+from fleetstream.sinks.batches import BatchFolders
 from fleetstream.sinks.store import EventStore
 from fleetstream.sources.tables import table_path
 
-_DONE = "_STATE_DONE"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+# Tables carried from one micro-batch to the next.
+_STATE = ("seen", "admissions", "offsets", "counters")
 
 
 @dataclass
@@ -67,39 +64,22 @@ class StreamJob:
     def store(self) -> EventStore:
         return EventStore(self.spark, f"{self.out_root}/store", base_paths=self.stored_paths)
 
-    def _state(self, batch_id: int) -> str:
-        return f"{self.out_root}/state/batch={batch_id}"
-
-    def _finished_states(self) -> list[int]:
-        fs, root = _fs(self.spark, f"{self.out_root}/state")
-        if not fs.exists(root):
-            return []
-        ids = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and fs.exists(
-                    self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), _DONE)):
-                ids.append(int(name[len("batch="):]))
-        return sorted(ids)
-
-    # -- state --------------------------------------------------------------
+    def _folders(self, name: str) -> BatchFolders:
+        return BatchFolders(self.spark, f"{self.out_root}/{name}")
+
     def _read_state(self, batch_id: int):
-        earlier = [b for b in self._finished_states() if b < batch_id]
+        """The state committed by the latest finished batch before ``batch_id``."""
+        committed = {name: self._folders(f"state/{name}").committed() for name in _STATE}
+        finished = set.intersection(*[set(c) for c in committed.values()])
+        earlier = sorted(b for b in finished if b < batch_id)
         if not earlier:
             return None
-        base = self._state(earlier[-1])
-        read = self.spark.read.parquet
-        return {"seen": read(f"{base}/seen"), "admissions": read(f"{base}/admissions"),
-                "offsets": read(f"{base}/offsets"), "counters": read(f"{base}/counters")}
+        last = earlier[-1]
+        return {name: self.spark.read.parquet(committed[name][last]) for name in _STATE}
 
     def _write_state(self, batch_id: int, frames: dict[str, DataFrame]) -> None:
-        base = self._state(batch_id)
-        fs, done = _fs(self.spark, f"{base}/{_DONE}")
-        if fs.exists(done):
-            fs.delete(done, False)
-        for name, df in frames.items():
-            df.write.mode("overwrite").parquet(f"{base}/{name}")
-        fs.create(done, True).close()
+        for name in _STATE:
+            self._folders(f"state/{name}").write(frames[name], batch_id)
 
     # -- the micro-batch ------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -128,7 +108,7 @@ class StreamJob:
             F.count_if(F.col("route") == S.DUP).alias("events_duplicate"),
             F.count_if(F.col("route") == S.LATE).alias("events_late"),
             F.count_if(F.col("route") == S.DLQ).alias("events_dlq"))
-        increments.write.mode("overwrite").parquet(f"{self.out_root}/route_metrics/batch={batch_id}")
+        self._folders("route_metrics").write(increments, batch_id)
 
         batch_counts = (routed.filter(F.col("route") != S.DLQ).groupBy("vehicle_id")
                         .agg(F.count_if(F.col("route") == S.OK).alias("processed"),
@@ -141,11 +121,10 @@ class StreamJob:
                              F.sum("duplicates").alias("duplicates"),
                              F.sum("late").alias("late")))
         changed = counters.join(batch_counts.select("vehicle_id"), on="vehicle_id", how="left_semi")
-        changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
-            .parquet(f"{self.out_root}/vehicle_counters/batch={batch_id}")
+        self._folders("vehicle_counters").write(
+            changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
-        now = routed.agg(F.max("arrival_ms")).first()[0]
-        batch_max = routed.agg(F.max(watermark_source(cfg))).first()[0]
+        now, batch_max = routed.agg(F.max("arrival_ms"), F.max(watermark_source(cfg))).first()
         new_seen = max([v for v in (seen_max, batch_max) if v is not None], default=None)
         admitted = routed.filter(F.col("route").isin(S.OK, S.LATE)).select(
             "vehicle_id", "event_id", F.col("arrival_ms").alias("admitted_ms"))
@@ -190,14 +169,14 @@ class StreamJob:
     # -- results --------------------------------------------------------------
     def route_metrics(self) -> DataFrame:
         """Totals over all finished batches (each batch counted once)."""
-        inc = self.spark.read.parquet(f"{self.out_root}/route_metrics/batch=*")
+        inc = self.spark.read.parquet(*self._folders("route_metrics").paths())
         return inc.agg(*[F.sum(c).cast("bigint").alias(c) for c in
                          ("events_received", "events_processed", "events_duplicate",
                           "events_late", "events_dlq")])
 
     def vehicle_counters(self) -> DataFrame:
         """Each vehicle's counters as of the last batch that changed them."""
-        rows = self.spark.read.parquet(f"{self.out_root}/vehicle_counters/batch=*")
+        rows = self.spark.read.parquet(*self._folders("vehicle_counters").paths())
         latest = rows.groupBy("vehicle_id").agg(
             F.max_by(F.struct("processed", "duplicates", "late"), "batch_id").alias("_c"))
         return latest.select("vehicle_id", F.col("_c.processed").cast("bigint").alias("processed"),
