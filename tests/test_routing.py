@@ -136,3 +136,25 @@ def test_matches_model_on_odd_tables(spark, hot):
 def test_matches_model_at_smallest_scale_with_other_partitioning(spark):
     _compare_with_model(spark, f"{data_dir('sf0.001')}/telemetry_log.parquet",
                         RouteConfig(scan_ranges=3))
+
+
+def test_hot_group_of_copies_matches_the_model(spark):
+    import random
+    rng = random.Random(7)
+    # One id sent 3,000 times over three hours, plus ordinary traffic; made up for the test.
+    recs = []
+    for i in range(3000):
+        t = BASE_MS + rng.randrange(0, 3 * 3600 * 1000)
+        recs.append(record(envelope(event_id="hot", vehicle_id="VH", event_time=t), t, i,
+                           partition=i % 3))
+    for i in range(500):
+        t = BASE_MS + rng.randrange(0, 3 * 3600 * 1000)
+        recs.append(record(envelope(event_id=f"n-{i % 200}", vehicle_id="VN", event_time=t), t,
+                           10_000 + i, partition=i % 3))
+    expected = {(r["topic_partition"], r["log_offset"]): r for r in model.route(recs)}
+    for config in (RouteConfig(hot_group_rows=256), RouteConfig(hot_group_rows=100_000)):
+        got = route_events(frame(spark, recs), config).collect()
+        bad = [(g.route, expected[(g.topic_partition, g.log_offset)]["route"]) for g in got
+               if (g.route, g.admitted_ms) != (expected[(g.topic_partition, g.log_offset)]["route"],
+                                                expected[(g.topic_partition, g.log_offset)]["admitted_ms"])]
+        assert not bad, bad[:5]
