@@ -61,7 +61,10 @@ def decode_events(raw: DataFrame) -> DataFrame:
     """
     text = F.when(F.expr("is_valid_utf8(cast(record_value as string))"),
                   F.col("record_value").cast("string"))
-    parsed = raw.withColumn("_env", F.from_json(text, ENVELOPE_SCHEMA, JSON_OPTIONS))
+    # One projection parses the JSON once; a second one derives every field
+    # from it.  Building the columns in single selects keeps plan analysis
+    # cheap (chained withColumn calls re-analyse the whole tree each time).
+    parsed = raw.select("*", F.from_json(text, ENVELOPE_SCHEMA, JSON_OPTIONS).alias("_env"))
     env = F.col("_env")
 
     fields: dict[str, tuple[Column, Column]] = {}
@@ -74,15 +77,13 @@ def decode_events(raw: DataFrame) -> DataFrame:
     any_bad = F.lit(False)
     for _, bad in fields.values():
         any_bad = any_bad | bad
-    decoded = env.isNotNull() & env[_CORRUPT].isNull() & ~any_bad
+    decoded = F.coalesce(env.isNotNull() & env[_CORRUPT].isNull() & ~any_bad, F.lit(False))
 
-    out = parsed.withColumn("decoded", F.coalesce(decoded, F.lit(False)))
-    for name in ENVELOPE_COLUMNS:
-        value, _ = fields[name]
-        out = out.withColumn(name, F.when(F.col("decoded"), value))
-    out = out.withColumn("payload_json",
-                         F.when(F.col("decoded"), V.payload_json_text(F.col("payload"))))
-    return out.drop("_env")
+    checked = parsed.select("*", decoded.alias("decoded"))
+    ok = F.col("decoded")
+    envelope = [F.when(ok, fields[name][0]).alias(name) for name in ENVELOPE_COLUMNS]
+    payload_json = F.when(ok, V.payload_json_text(fields["payload"][0])).alias("payload_json")
+    return checked.select(*raw.columns, "decoded", *envelope, payload_json)
 
 
 def dead_letter_reason(decoded_col: str = "decoded") -> Column:
@@ -121,12 +122,15 @@ def mark_malformed(routed: DataFrame) -> DataFrame:
     time and a null payload.  Decoded records keep their fields.
     """
     bad = ~F.col("decoded")
-    marker_id = F.concat(F.lit("POISON-"), F.col("arrival_ms").cast("string"))
-    return (routed
-            .withColumn("event_id", F.when(bad, marker_id).otherwise(F.col("event_id")))
-            .withColumn("vehicle_id", F.when(bad, F.lit("unknown")).otherwise(F.col("vehicle_id")))
-            .withColumn("event_time", F.when(bad, F.col("arrival_ms")).otherwise(F.col("event_time")))
-            .withColumn("ingest_time", F.when(bad, F.col("arrival_ms")).otherwise(F.col("ingest_time")))
-            .withColumn("schema_version", F.when(bad, F.lit("error")).otherwise(F.col("schema_version")))
-            .withColumn("event_type", F.when(bad, F.lit(PARSE_ERROR)).otherwise(F.col("event_type")))
-            .withColumn("payload", F.when(bad, F.lit(None)).otherwise(F.col("payload"))))
+    marker = {
+        "event_id": F.concat(F.lit("POISON-"), F.col("arrival_ms").cast("string")),
+        "vehicle_id": F.lit("unknown"),
+        "event_time": F.col("arrival_ms"),
+        "ingest_time": F.col("arrival_ms"),
+        "schema_version": F.lit("error"),
+        "event_type": F.lit(PARSE_ERROR),
+        "payload": F.lit(None),
+    }
+    cols = [F.when(bad, marker[c]).otherwise(F.col(c)).alias(c) if c in marker else F.col(c)
+            for c in routed.columns]
+    return routed.select(*cols)
