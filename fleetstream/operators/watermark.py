@@ -30,6 +30,16 @@ from fleetstream.schema import ARRIVAL_ORDER, POSITION
 _EARLIEST = -(2 ** 62)
 
 
+def with_event_time(events: DataFrame, millis_col: str = "event_time",
+                    out_col: str = "event_ts") -> DataFrame:
+    """Add the record's event time as a timestamp, for Spark's own event-time operators.
+
+    The rules compare epoch milliseconds directly; the timestamp is for
+    ``withWatermark`` and time windows on a stream.
+    """
+    return events.withColumn(out_col, F.timestamp_millis(F.col(millis_col)))
+
+
 def watermark_source(config: RouteConfig = DEFAULT) -> Column:
     """Event time of a record as it feeds the watermark (null if it does not)."""
     if config.dlq_advances_watermark:

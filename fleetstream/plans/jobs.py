@@ -9,7 +9,9 @@ earliest batch either way.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ class JobOutputs:
     dead_letters: str
     audit: str
     late: str
-    appended: int
+    appended: int | None
 
 
 def _ok_rows(routed: DataFrame) -> DataFrame:
@@ -39,11 +41,29 @@ def _ok_rows(routed: DataFrame) -> DataFrame:
         "arrival_ms", *POSITION)
 
 
+def run_concurrently(*tasks: Callable[[], object]) -> list:
+    """Run independent Spark actions from a few driver threads at once.
+
+    Each task is a separate Spark job; submitting them together lets the
+    scheduler overlap small writes instead of running them one by one.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tasks), 4))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
+def side_output_tasks(routed: DataFrame, root: str, batch_id: int) -> list[Callable[[], str]]:
+    """Writers of the dead letters, audit lines and late events of one routed batch."""
+    return [
+        lambda: files.write_dead_letters(files.dead_letters(routed), f"{root}/dead_letters",
+                                         batch_id),
+        lambda: files.write_audit_lines(files.audit_lines(routed), f"{root}/audit", batch_id),
+        lambda: files.write_late_events(files.late_events(routed), f"{root}/late_events", batch_id),
+    ]
+
+
 def write_side_outputs(routed: DataFrame, root: str, batch_id: int) -> tuple[str, str, str]:
     """Dead letters, audit lines and late events of one routed batch."""
-    dlq = files.write_dead_letters(files.dead_letters(routed), f"{root}/dead_letters", batch_id)
-    audit = files.write_audit_lines(files.audit_lines(routed), f"{root}/audit", batch_id)
-    late = files.write_late_events(files.late_events(routed), f"{root}/late_events", batch_id)
+    dlq, audit, late = run_concurrently(*side_output_tasks(routed, root, batch_id))
     return dlq, audit, late
 
 
@@ -52,12 +72,12 @@ def replay_into_store(spark: SparkSession, routed: DataFrame, store: EventStore,
                       side_outputs: bool = True) -> JobOutputs:
     """Insert the OK rows of a routed log into ``store`` and write side outputs."""
     batch_id = store.next_batch_id() if batch_id is None else batch_id
-    appended = store.insert_if_absent(_ok_rows(routed), batch_id)
+    tasks = [lambda: store.insert_if_absent(_ok_rows(routed), batch_id, count=False)]
     if side_outputs:
-        dlq, audit, late = write_side_outputs(routed, out_root, batch_id)
-    else:
-        dlq = audit = late = ""
-    return JobOutputs(store, dlq, audit, late, appended)
+        tasks += side_output_tasks(routed, out_root, batch_id)
+    results = run_concurrently(*tasks)
+    dlq, audit, late = results[1:] if side_outputs else ("", "", "")
+    return JobOutputs(store, dlq, audit, late, None)
 
 
 def replay_backfill_job(spark: SparkSession, routed: DataFrame, stored_path: str,
@@ -90,7 +110,5 @@ def restart_resume_job(spark: SparkSession, raw: DataFrame, routed: DataFrame, c
     pending = with_start.filter(F.col("log_offset") >= F.col("start_offset")).drop("start_offset")
     history = with_start.filter(F.col("log_offset") < F.col("start_offset")).drop("start_offset")
     store = EventStore(spark, f"{out_root}/store", base_paths=[stored_path])
-    repaired = store.insert_if_absent(_ok_rows(history), batch_id=0)
-    resumed = replay_into_store(spark, pending, store, out_root, batch_id=1)
-    resumed.appended += repaired
-    return resumed
+    store.insert_if_absent(_ok_rows(history), batch_id=0, count=False)
+    return replay_into_store(spark, pending, store, out_root, batch_id=1)

@@ -67,15 +67,16 @@ class EventStore:
         existing = self.read(exclude_batch).select(self.key)
         return first_per_key(rows, self.key).join(existing, on=self.key, how="left_anti")
 
-    def insert_if_absent(self, rows: DataFrame, batch_id: int) -> int:
+    def insert_if_absent(self, rows: DataFrame, batch_id: int, count: bool = True) -> int | None:
         """Append the batch's rows whose key is absent; returns the rows written.
 
         ``rows`` carries the six stored columns plus the arrival-order
-        columns used to pick the first row per key.
+        columns used to pick the first row per key.  With ``count`` false
+        the written rows are not counted (one job less).
         """
         out = self.new_rows(rows, exclude_batch=batch_id)
         path = self.batches.write(out, batch_id)
-        return self.spark.read.schema(S.STORED).parquet(path).count()
+        return self.spark.read.schema(S.STORED).parquet(path).count() if count else None
 
     def next_batch_id(self) -> int:
         ids = self.batch_ids()

@@ -36,7 +36,7 @@ from fleetstream import schema as S
 from fleetstream.config import DEFAULT, RouteConfig
 from fleetstream.operators.routing import _assign, duplicate_flags, prepare
 from fleetstream.operators.watermark import global_watermark, watermark_source
-from fleetstream.plans.jobs import _ok_rows, write_side_outputs
+from fleetstream.plans.jobs import _ok_rows, run_concurrently, side_output_tasks
 from fleetstream.session import ensure_checkpoint_dir, scratch_path
 from fleetstream.sinks.batches import BatchFolders
 from fleetstream.sinks.store import EventStore
@@ -77,10 +77,6 @@ class StreamJob:
         last = earlier[-1]
         return {name: self.spark.read.parquet(committed[name][last]) for name in _STATE}
 
-    def _write_state(self, batch_id: int, frames: dict[str, DataFrame]) -> None:
-        for name in _STATE:
-            self._folders(f"state/{name}").write(frames[name], batch_id)
-
     # -- the micro-batch ------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark, cfg = self.spark, self.config
@@ -99,8 +95,6 @@ class StreamJob:
                          duplicate_flags(prepared, cfg, prior_admissions=prior), cfg)
         routed = routed.checkpoint(eager=True)
 
-        self.store.insert_if_absent(_ok_rows(routed), batch_id)
-        write_side_outputs(routed, self.out_root, batch_id)
         increments = routed.agg(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             F.count(F.lit(1)).alias("events_received"),
@@ -108,8 +102,6 @@ class StreamJob:
             F.count_if(F.col("route") == S.DUP).alias("events_duplicate"),
             F.count_if(F.col("route") == S.LATE).alias("events_late"),
             F.count_if(F.col("route") == S.DLQ).alias("events_dlq"))
-        self._folders("route_metrics").write(increments, batch_id)
-
         batch_counts = (routed.filter(F.col("route") != S.DLQ).groupBy("vehicle_id")
                         .agg(F.count_if(F.col("route") == S.OK).alias("processed"),
                              F.count_if(F.col("route") == S.DUP).alias("duplicates"),
@@ -120,9 +112,9 @@ class StreamJob:
                         .agg(F.sum("processed").alias("processed"),
                              F.sum("duplicates").alias("duplicates"),
                              F.sum("late").alias("late")))
-        changed = counters.join(batch_counts.select("vehicle_id"), on="vehicle_id", how="left_semi")
-        self._folders("vehicle_counters").write(
-            changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        changed = (counters.join(batch_counts.select("vehicle_id"), on="vehicle_id",
+                                 how="left_semi")
+                   .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
         now, batch_max = routed.agg(F.max("arrival_ms"), F.max(watermark_source(cfg))).first()
         new_seen = max([v for v in (seen_max, batch_max) if v is not None], default=None)
@@ -137,9 +129,18 @@ class StreamJob:
         if state is not None:
             offsets = (state["offsets"].unionByName(offsets).groupBy("topic_partition")
                        .agg(F.max("_high").alias("_high")))
-        self._write_state(batch_id, {
-            "seen": spark.createDataFrame([(new_seen,)], "seen_max bigint"),
-            "admissions": live, "offsets": offsets, "counters": counters})
+        new_state = {"seen": spark.createDataFrame([(new_seen,)], "seen_max bigint"),
+                     "admissions": live, "offsets": offsets, "counters": counters}
+
+        # Outputs first, state last: a batch whose state is committed has
+        # committed every output, so a restart never skips a half-written one.
+        run_concurrently(
+            lambda: self.store.insert_if_absent(_ok_rows(routed), batch_id, count=False),
+            *side_output_tasks(routed, self.out_root, batch_id),
+            lambda: self._folders("route_metrics").write(increments, batch_id),
+            lambda: self._folders("vehicle_counters").write(changed, batch_id))
+        run_concurrently(*[(lambda n=n: self._folders(f"state/{n}").write(new_state[n], batch_id))
+                           for n in _STATE])
         self.batches.append(batch_id)
 
     # -- running --------------------------------------------------------------
