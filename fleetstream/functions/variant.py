@@ -12,10 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Type names schema_of_variant gives for JSON numbers.
-NUMBER_TYPE_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-INTEGER_TYPE_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
-
 
 def variant_type(v: Column) -> Column:
     """The variant's type name (``STRING``, ``BIGINT``, ``OBJECT<...>``, ``VOID``...)."""
@@ -31,20 +27,34 @@ def _get(v: Column, path: str, type_name: str) -> Column:
     return F.try_variant_get(v, path, type_name)
 
 
-def text_field(v: Column) -> tuple[Column, Column]:
+_INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+_FLOAT_TYPES = ["FLOAT", "DOUBLE"]
+
+
+def is_number_type(t: Column) -> Column:
+    """True for the type names schema_of_variant gives JSON numbers."""
+    return t.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | t.startswith("DECIMAL")
+
+
+def is_structured_type(t: Column) -> Column:
+    return t.startswith("OBJECT") | t.startswith("ARRAY")
+
+
+def text_field(v: Column, t: Column | None = None) -> tuple[Column, Column]:
     """A string field: strings as is, numbers and booleans as their text.
 
-    Objects and arrays are not accepted.
+    Objects and arrays are not accepted.  ``t`` is the field's type name
+    (``schema_of_variant``) when the caller has computed it already.
     """
-    t = variant_type(v)
-    structured = t.startswith("OBJECT") | t.startswith("ARRAY")
+    t = variant_type(v) if t is None else t
+    structured = is_structured_type(t)
     value = F.when(is_json_null(v) | structured, F.lit(None).cast("string")).otherwise(
         _get(v, "$", "string"))
     bad = F.coalesce(~is_json_null(v) & structured, F.lit(False))
     return value, bad
 
 
-def epoch_field(v: Column) -> tuple[Column, Column]:
+def epoch_field(v: Column, t: Column | None = None) -> tuple[Column, Column]:
     """An epoch-millisecond field.
 
     Integers are taken as is, fractions are truncated toward zero and
@@ -52,8 +62,8 @@ def epoch_field(v: Column) -> tuple[Column, Column]:
     other value (text that is no number, booleans, objects, arrays,
     numbers out of range) is not accepted.
     """
-    t = variant_type(v)
-    as_number = F.when(t.rlike(NUMBER_TYPE_PATTERN), _get(v, "$", "bigint"))
+    t = variant_type(v) if t is None else t
+    as_number = F.when(is_number_type(t), _get(v, "$", "bigint"))
     as_text = F.when(t == F.lit("STRING"), _text_to_epoch(_get(v, "$", "string")))
     value = F.coalesce(as_number, as_text)
     null = is_json_null(v)
@@ -65,24 +75,28 @@ def _text_to_epoch(text: Column) -> Column:
     return text.try_cast("decimal(38,9)").try_cast("bigint")
 
 
-def object_field(v: Column) -> tuple[Column, Column]:
-    """An object field (the payload): an object, absent or JSON null."""
-    t = variant_type(v)
+def object_field(v: Column, json_text: Column | None = None) -> tuple[Column, Column]:
+    """An object field (the payload): an object, absent or JSON null.
+
+    ``json_text`` is the field's JSON text when the caller has it already;
+    an object's text starts with a brace, so no schema walk is needed.
+    """
+    json_text = F.to_json(v) if json_text is None else json_text
     null = is_json_null(v)
-    bad = F.coalesce(~null & ~t.startswith("OBJECT"), F.lit(False))
+    bad = F.coalesce(~null & ~json_text.startswith("{"), F.lit(False))
     return F.when(null, F.lit(None)).otherwise(v), bad
 
 
 def number_at(v: Column, path: str) -> Column:
     """A JSON number at ``path`` as a double; anything else gives null."""
     item = _get(v, path, "variant")
-    return F.when(variant_type(item).rlike(NUMBER_TYPE_PATTERN), _get(item, "$", "double"))
+    return F.when(is_number_type(variant_type(item)), _get(item, "$", "double"))
 
 
 def integer_at(v: Column, path: str) -> Column:
     """A JSON integer at ``path`` as a bigint; fractions and others give null."""
     item = _get(v, path, "variant")
-    return F.when(variant_type(item).rlike(INTEGER_TYPE_PATTERN), _get(item, "$", "bigint"))
+    return F.when(variant_type(item).isin(*_INTEGER_TYPES), _get(item, "$", "bigint"))
 
 
 def boolean_at(v: Column, path: str) -> Column:
@@ -103,7 +117,7 @@ def number_array_at(v: Column, path: str) -> Column:
     Null when the value is no array or any element is not a number.
     """
     items = _get(v, path, "array<variant>")
-    all_numbers = F.forall(items, lambda x: variant_type(x).rlike(NUMBER_TYPE_PATTERN))
+    all_numbers = F.forall(items, lambda x: is_number_type(variant_type(x)))
     return F.when(items.isNotNull() & all_numbers,
                   F.transform(items, lambda x: _get(x, "$", "double")))
 

@@ -24,6 +24,7 @@ from fleetstream.functions import variant as V
 
 _TEXT_FIELDS = ["event_id", "vehicle_id", "schema_version", "event_type"]
 _TIME_FIELDS = ["event_time", "ingest_time"]
+_SCALAR_FIELDS = _TEXT_FIELDS + _TIME_FIELDS
 _CORRUPT = "_corrupt_record"
 
 ENVELOPE_SCHEMA = (
@@ -66,23 +67,30 @@ def decode_events(raw: DataFrame) -> DataFrame:
     # cheap (chained withColumn calls re-analyse the whole tree each time).
     parsed = raw.select("*", F.from_json(text, ENVELOPE_SCHEMA, JSON_OPTIONS).alias("_env"))
     env = F.col("_env")
+    # Each field's JSON type is computed once, in its own projection, and
+    # shared by the checks and the value extraction below.
+    typed = parsed.select("*", *[V.variant_type(env[n]).alias(f"_t_{n}") for n in _SCALAR_FIELDS],
+                          F.to_json(env["payload"]).alias("_payload_text"))
+
+    def t(name: str) -> Column:
+        return F.col(f"_t_{name}")
 
     fields: dict[str, tuple[Column, Column]] = {}
     for name in _TEXT_FIELDS:
-        fields[name] = V.text_field(env[name])
+        fields[name] = V.text_field(env[name], t(name))
     for name in _TIME_FIELDS:
-        fields[name] = V.epoch_field(env[name])
-    fields["payload"] = V.object_field(env["payload"])
+        fields[name] = V.epoch_field(env[name], t(name))
+    fields["payload"] = V.object_field(env["payload"], F.col("_payload_text"))
 
     any_bad = F.lit(False)
     for _, bad in fields.values():
         any_bad = any_bad | bad
     decoded = F.coalesce(env.isNotNull() & env[_CORRUPT].isNull() & ~any_bad, F.lit(False))
 
-    checked = parsed.select("*", decoded.alias("decoded"))
+    checked = typed.select("*", decoded.alias("decoded"))
     ok = F.col("decoded")
     envelope = [F.when(ok, fields[name][0]).alias(name) for name in ENVELOPE_COLUMNS]
-    payload_json = F.when(ok, V.payload_json_text(fields["payload"][0])).alias("payload_json")
+    payload_json = F.when(ok, F.coalesce(F.col("_payload_text"), F.lit("null"))).alias("payload_json")
     return checked.select(*raw.columns, "decoded", *envelope, payload_json)
 
 

@@ -27,7 +27,7 @@ from fleetstream.operators.dedup import GROUP, flag_duplicates
 from fleetstream.operators.watermark import (epoch_watermark, global_watermark,
                                              partition_watermarks)
 from fleetstream.schema import DLQ, DUP, LATE, OK, POSITION
-from fleetstream.session import ensure_checkpoint_dir
+from fleetstream.session import materialize as materialize_table
 
 ROUTE_COLUMNS = ["topic_partition", "log_offset", "arrival_ms", "vehicle_id", "event_id",
                  "event_time", "watermark", "route"]
@@ -53,8 +53,7 @@ def prepare(raw: DataFrame, materialize: bool = True) -> DataFrame:
     prepared = prepared.withColumn(
         "record_value", F.when(F.col("reason").isNotNull(), F.col("record_value")))
     if materialize:
-        ensure_checkpoint_dir(prepared.sparkSession)
-        prepared = prepared.checkpoint(eager=True)
+        prepared = materialize_table(prepared, "decoded")
     return prepared
 
 

@@ -30,7 +30,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetstream.session import ensure_checkpoint_dir, shuffle_partitions
+from fleetstream.session import ensure_checkpoint_dir, materialize, shuffle_partitions
 
 _RANGE = "_scan_range"
 _OPS = ("max_before", "max_upto", "sum_upto")
@@ -89,8 +89,8 @@ def ordered_scan(df: DataFrame, order_cols: Sequence[str], scans: Sequence[Scan]
     narrow = df.select(*keys, *keep, *carried)
     ranged = (narrow.repartitionByRange(ranges, *[F.col(k).asc_nulls_first() for k in keys])
               .sortWithinPartitions(*keys)
-              .withColumn(_RANGE, F.spark_partition_id())
-              .checkpoint(eager=True))
+              .withColumn(_RANGE, F.spark_partition_id()))
+    ranged = materialize(ranged, "ranges")
 
     partial = ranged.groupBy(_RANGE, *segment_cols).agg(*[_partial_agg(s) for s in scans])
     if segment_cols:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetstream.config import DEFAULT, RouteConfig
 from fleetstream.operators.routing import prepare, route_events
+from fleetstream.session import materialize
 from fleetstream.sources.tables import read_raw_log, table_path
 
 _CACHE: dict[tuple, DataFrame] = {}
@@ -48,6 +49,6 @@ def routed_log(spark: SparkSession, data_dir: str, config: RouteConfig = DEFAULT
 
     def build():
         prepared = prepared_log(spark, data_dir, config)
-        return route_events(prepared, config, prepared=True).checkpoint(eager=True)
+        return materialize(route_events(prepared, config, prepared=True), "routed")
 
     return _memo(spark, "routed", path, config, build)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +63,42 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+_SHREDDING = "spark.sql.variant.writeShredding.enabled"
+_write_lock = threading.Lock()
+
+
+@contextmanager
+def _variant_unshredded(spark: SparkSession):
+    """Write VARIANT columns whole rather than shredded into typed columns.
+
+    Shredding infers one type per payload field from a sample of rows, and
+    a JSON integer stored in a field inferred as decimal reads back as a
+    decimal; the typed views tell integers from fractions, so the exact
+    encoding is kept.
+    """
+    with _write_lock:
+        before = spark.conf.get(_SHREDDING, None)
+        spark.conf.set(_SHREDDING, "false")
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(_SHREDDING)
+            else:
+                spark.conf.set(_SHREDDING, before)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet into a new folder below the checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, survives lost
+    executors, and, unlike an RDD checkpoint, stores columns: later readers
+    load only the columns they use.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    with _variant_unshredded(spark):
+        df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -37,7 +37,7 @@ from fleetstream.config import DEFAULT, RouteConfig
 from fleetstream.operators.routing import _assign, duplicate_flags, prepare
 from fleetstream.operators.watermark import global_watermark, watermark_source
 from fleetstream.plans.jobs import _ok_rows, run_concurrently, side_output_tasks
-from fleetstream.session import ensure_checkpoint_dir, scratch_path
+from fleetstream.session import ensure_checkpoint_dir, materialize, scratch_path
 from fleetstream.sinks.batches import BatchFolders
 from fleetstream.sinks.store import EventStore
 from fleetstream.sources.tables import table_path
@@ -93,7 +93,7 @@ class StreamJob:
         prior = state["admissions"] if state is not None else None
         routed = _assign(prepared, global_watermark(prepared, cfg, initial_max=seen_max),
                          duplicate_flags(prepared, cfg, prior_admissions=prior), cfg)
-        routed = routed.checkpoint(eager=True)
+        routed = materialize(routed, f"stream-batch-{batch_id}")
 
         increments = routed.agg(
             F.lit(batch_id).cast("bigint").alias("batch_id"),

@@ -62,3 +62,14 @@ def test_typed_diagnostic_keeps_text(spark):
     rows = sorted(payloads.typed_diagnostic(_routed(spark)).collect(), key=lambda r: r.log_offset)
     assert (rows[0].code, rows[0].severity, rows[0].description) == ("P0420", "HIGH", "  Katü  ")
     assert (rows[1].code, rows[1].severity, rows[1].description) == (None, None, None)
+
+
+def test_integers_stay_integers_after_materialising(spark):
+    from fleetstream.operators.routing import prepare
+    # Made-up payloads: the first fraction must not turn the later integer into a decimal.
+    recs = [record(envelope(event_id=f"m-{i}", event_type="LOCATION", payload=p), BASE_MS + i, i)
+            for i, p in enumerate([{"satellites": 7.5}, {"satellites": 9}, {"satellites": 7.0}])]
+    rows = sorted(payloads.typed_location(route_events(frame(spark, recs))).collect(),
+                  key=lambda r: r.log_offset)
+    assert [r.satellites for r in rows] == [None, 9, None]
+    assert prepare(frame(spark, recs)).count() == 3
