@@ -264,7 +264,7 @@ def store_diff(before: DataFrame, after: DataFrame, key: str = "event_id") -> Da
                    & ~F.col("_a").eqNullSafe(F.col("_b"))).alias("changed"))
 
 
-# Reference SQL (DuckDB dialect) over tables registered under their names;
+# SQL statements of the expected results (DuckDB dialect) over tables registered under their names;
 # the tests compare the operators above with these.
 
 RAW_LOG_POSITIONS_SQL = """

@@ -1,4 +1,4 @@
-"""Reference SQL per report name, for reports that plain SQL states exactly.
+"""Check SQL per report name, for reports that plain SQL states exactly.
 
 The SQL is DuckDB's dialect over the data folder's tables registered as
 views under their own names.  Reports that depend on routing are checked

@@ -147,10 +147,11 @@ def flag_late(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_events_marker_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes when dead letters raise the watermark too.
 
-    The stream job stamps an undecodable record with its arrival time and
-    lets every record, markers included, move the watermark; during a
-    replay of old history one marker can then make later records late.
-    This report shows the routes under that behaviour.
+    A job that timestamps every record before routing stamps an
+    undecodable record with its arrival time, so markers move the
+    watermark as well; during a replay of old history one marker can then
+    make later records late.  This report shows the routes under that
+    behaviour.
     """
     config = DEFAULT.with_(dlq_advances_watermark=True)
     return routed_log(spark, data_dir, config).select(*ROUTE_COLUMNS)
