@@ -56,17 +56,29 @@ def vehicle_route_counts(routed: DataFrame) -> DataFrame:
 
 
 def vehicle_stats_lines(routed: DataFrame, every: int = DEFAULT.stats_every,
-                        config: RouteConfig = DEFAULT) -> DataFrame:
+                        config: RouteConfig = DEFAULT,
+                        prior_counts: DataFrame | None = None) -> DataFrame:
     """A stats line each time an OK row brings a vehicle's total to a multiple of ``every``.
 
     Running counts per vehicle in arrival order come from a segmented
     ordered scan; a multiple reached on a DUP or LATE row gives no line.
+    ``prior_counts`` (``vehicle_id, processed, duplicates, late``) are the
+    counts from before these rows, a stream's carried state.
     """
     rows = (routed.filter(F.col("route") != F.lit(DLQ))
             .select("vehicle_id", *ARRIVAL_ORDER, "route",
                     (F.col("route") == F.lit(OK)).cast("bigint").alias("_ok"),
                     (F.col("route") == F.lit(DUP)).cast("bigint").alias("_dup"),
                     (F.col("route") == F.lit(LATE)).cast("bigint").alias("_late")))
+    if prior_counts is not None:
+        carried = prior_counts.select(
+            "vehicle_id", F.lit(_EARLIEST).alias("arrival_ms"),
+            F.lit(-1).alias("topic_partition"), F.lit(-1).cast("bigint").alias("log_offset"),
+            F.lit(None).cast("string").alias("route"),
+            F.col("processed").cast("bigint").alias("_ok"),
+            F.col("duplicates").cast("bigint").alias("_dup"),
+            F.col("late").cast("bigint").alias("_late"))
+        rows = rows.unionByName(carried)
     counted = ordered_scan(rows, ARRIVAL_ORDER,
                            [Scan("processed", "_ok", "sum_upto"),
                             Scan("duplicates", "_dup", "sum_upto"),
@@ -80,6 +92,10 @@ def vehicle_stats_lines(routed: DataFrame, every: int = DEFAULT.stats_every,
                                   F.col("late")).alias("line"))
 
 
+# Arrival time of rows that carry counts from before a batch.
+_EARLIEST = -(2 ** 62)
+
+
 def metric_series(routed: DataFrame, step_ms: int = 5_000,
                   config: RouteConfig = DEFAULT) -> DataFrame:
     """Cumulative route counters at the end of every ``step_ms`` window of arrival time.
@@ -299,3 +315,28 @@ def end_to_end_latency(routed: DataFrame, writes: DataFrame,
                                 {f"{k}_ms": v for k, v in _PERCENTILES.items()}, config)
     return counts.join(ranks, on="event_type", how="left").select(
         "event_type", "records", "visible_records", "p50_ms", "p95_ms", "p99_ms", "max_ms")
+
+
+# Lower bounds (ms) of the delay buckets used to profile copies.
+COPY_DELAY_BUCKETS = [0, 1_000, 10_000, 60_000, 120_000, 300_000, 600_000, 1_800_000, 3_600_000]
+
+
+def copy_delay_profile(routed: DataFrame, buckets=COPY_DELAY_BUCKETS) -> DataFrame:
+    """How long after its admission each copy of an event arrived.
+
+    Every non-DLQ record that was compared with an earlier admission of the
+    same (vehicle, id) is a copy; its delay is ``arrival_ms - admitted_ms``.
+    Per delay bucket: copies, those flagged duplicate and those admitted
+    again because the remembered id had expired.  Shows how much a longer
+    or shorter time-to-live would catch.
+    """
+    copies = routed.filter((F.col("route") != F.lit(DLQ)) & F.col("admitted_ms").isNotNull())
+    delay = F.col("arrival_ms") - F.col("admitted_ms")
+    bucket = F.lit(buckets[0])
+    for b in buckets[1:]:
+        bucket = F.when(delay >= F.lit(b), F.lit(b)).otherwise(bucket)
+    return (copies.select(bucket.cast("bigint").alias("delay_from_ms"), "is_duplicate")
+            .groupBy("delay_from_ms")
+            .agg(F.count(F.lit(1)).alias("copies"),
+                 F.count_if(F.col("is_duplicate")).alias("duplicates"),
+                 F.count_if(~F.col("is_duplicate")).alias("readmitted")))

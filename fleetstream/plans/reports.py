@@ -189,6 +189,11 @@ def dedup_ttl_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.dedup_ttl_sweep(routed_log(spark, data_dir))
 
 
+def copy_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay of copies after the admission they were compared with, in buckets."""
+    return metrics.copy_delay_profile(routed_log(spark, data_dir))
+
+
 def lateness_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late records for several allowed-lateness values."""
     return metrics.lateness_threshold_sweep(routed_log(spark, data_dir))

@@ -4,7 +4,8 @@ The raw log is read as a stream from its earliest data and every
 micro-batch is handled by one ``foreachBatch`` function that routes the
 batch with the batch operators and writes all outputs from that one
 routed table: the event store (insert-if-absent), dead letters, audit
-lines, late events, route-metric increments and per-vehicle counters.
+lines, late events, route-metric increments, per-vehicle counters and
+stats lines.
 
 Routes must not depend on where micro-batches start, so the routing state
 is carried from batch to batch in small tables kept next to the outputs:
@@ -34,6 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetstream import schema as S
 from fleetstream.config import DEFAULT, RouteConfig
+from fleetstream.operators.metrics import vehicle_stats_lines
 from fleetstream.operators.routing import _assign, duplicate_flags, prepare
 from fleetstream.operators.watermark import global_watermark, watermark_source
 from fleetstream.plans.jobs import _ok_rows, run_concurrently, side_output_tasks
@@ -132,13 +134,17 @@ class StreamJob:
         new_state = {"seen": spark.createDataFrame([(new_seen,)], "seen_max bigint"),
                      "admissions": live, "offsets": offsets, "counters": counters}
 
+        stats = vehicle_stats_lines(routed, cfg.stats_every, cfg,
+                                    prior_counts=state["counters"] if state is not None else None)
+
         # Outputs first, state last: a batch whose state is committed has
         # committed every output, so a restart never skips a half-written one.
         run_concurrently(
             lambda: self.store.insert_if_absent(_ok_rows(routed), batch_id, count=False),
             *side_output_tasks(routed, self.out_root, batch_id),
             lambda: self._folders("route_metrics").write(increments, batch_id),
-            lambda: self._folders("vehicle_counters").write(changed, batch_id))
+            lambda: self._folders("vehicle_counters").write(changed, batch_id),
+            lambda: self._folders("stats_lines").write(stats, batch_id))
         run_concurrently(*[(lambda n=n: self._folders(f"state/{n}").write(new_state[n], batch_id))
                            for n in _STATE])
         self.batches.append(batch_id)
@@ -175,6 +181,10 @@ class StreamJob:
                          ("events_received", "events_processed", "events_duplicate",
                           "events_late", "events_dlq")])
 
+    def stats_lines(self) -> DataFrame:
+        """Every stats line the stream has emitted."""
+        return self.spark.read.parquet(*self._folders("stats_lines").paths())
+
     def vehicle_counters(self) -> DataFrame:
         """Each vehicle's counters as of the last batch that changed them."""
         rows = self.spark.read.parquet(*self._folders("vehicle_counters").paths())
@@ -214,3 +224,8 @@ def stream_route_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_vehicle_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-vehicle counters kept by the stream job."""
     return _run(spark, data_dir).vehicle_counters()
+
+
+def stream_vehicle_stats_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stats lines emitted by the stream job."""
+    return _run(spark, data_dir).stats_lines()

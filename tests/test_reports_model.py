@@ -313,3 +313,17 @@ def test_decoded_views(spark, case):
                        None if r["payload"] is None else tuple(sorted(set(r["payload"]))))
                       for r in dec)
     _same(reports.schema_version_profile(spark, d), [(*k, n) for k, n in profile.items()])
+
+
+def test_copy_delay_profile(spark, case):
+    d, _, routed = case
+    bounds = [0, 1_000, 10_000, 60_000, 120_000, 300_000, 600_000, 1_800_000, 3_600_000]
+    groups = defaultdict(Counter)
+    for r in routed:
+        if r["route"] != "DLQ" and r["admitted_ms"] is not None:
+            delay = r["arrival_ms"] - r["admitted_ms"]
+            b = max(x for x in bounds if delay >= x)
+            groups[b]["copies"] += 1
+            groups[b]["dup" if r["is_duplicate"] else "re"] += 1
+    _same(reports.copy_delay_profile(spark, d),
+          [(b, c["copies"], c["dup"], c["re"]) for b, c in groups.items()])

@@ -50,6 +50,7 @@ def test_micro_batches_give_the_batch_result(spark, scratch):
     job = _job(spark, f"{scratch}/log", f"{scratch}/out", folder).run_available()
     assert len(job.batches) == 4
     assert _rows(job.store.read()) == _rows(reports.replay_backfill_job(spark, folder))
+    assert _rows(job.stats_lines()) == _rows(reports.vehicle_stats_lines(spark, folder))
     assert _rows(job.route_metrics()) == _rows(reports.route_metrics(spark, folder))
     assert _rows(job.vehicle_counters()) == _rows(reports.vehicle_counters(spark, folder))
 
