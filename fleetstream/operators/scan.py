@@ -8,8 +8,9 @@ such running aggregates as a parallel prefix scan instead:
 1. range-partition the rows on ``segment + order`` keys (Spark samples the
    keys, so one hot segment is split across many ranges) and sort inside
    each range;
-2. freeze the ranges with a reliable checkpoint, so both following passes
-   see exactly the same rows per range, also after an executor is lost;
+2. freeze the ranges by writing them, with their range id, as Parquet to
+   the checkpoint folder, so both following passes see exactly the same
+   rows per range, also after an executor is lost;
 3. aggregate each (range, segment) and carry the totals of earlier ranges
    into the first segment of every range (at most one row per range, so
    the carry table is bounded by the number of ranges and is broadcast);
@@ -30,7 +31,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetstream.session import ensure_checkpoint_dir, materialize, shuffle_partitions
+from fleetstream.session import ensure_checkpoint_dir, materialize
 
 _RANGE = "_scan_range"
 _OPS = ("max_before", "max_upto", "sum_upto")
@@ -82,12 +83,14 @@ def ordered_scan(df: DataFrame, order_cols: Sequence[str], scans: Sequence[Scan]
     srcs = list(dict.fromkeys(s.src for s in scans))
     keep = [c for c in dict.fromkeys(keep_cols) if c not in keys]
     carried = [c for c in srcs if c not in keys and c not in keep]
-    # Several ranges per shuffle partition, so hashing range ids onto tasks
-    # for the in-range window stays balanced.
-    ranges = num_ranges or 4 * shuffle_partitions(spark)
-
     narrow = df.select(*keys, *keep, *carried)
-    ranged = (narrow.repartitionByRange(ranges, *[F.col(k).asc_nulls_first() for k in keys])
+    order = [F.col(k).asc_nulls_first() for k in keys]
+    # Without a fixed count the range shuffle uses spark.sql.shuffle.partitions
+    # and AQE merges neighbouring small ranges, which keeps every range
+    # contiguous in key order while sizing ranges to the data.
+    by_range = (narrow.repartitionByRange(num_ranges, *order) if num_ranges
+                else narrow.repartitionByRange(*order))
+    ranged = (by_range
               .sortWithinPartitions(*keys)
               .withColumn(_RANGE, F.spark_partition_id()))
     ranged = materialize(ranged, "ranges")
