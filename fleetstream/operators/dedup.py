@@ -28,7 +28,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetstream.config import DEFAULT, RouteConfig
+from fleetstream.config import DEFAULT
 from fleetstream.operators.scan import Scan, ordered_scan
 
 GROUP = ["vehicle_id", "event_id"]

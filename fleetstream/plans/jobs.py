@@ -16,7 +16,6 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstream.config import DEFAULT, RouteConfig
 from fleetstream.operators.audits import resume_offsets
 from fleetstream.schema import OK, POSITION
 from fleetstream.sinks import files

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream import schema as S
-from fleetstream.config import DEFAULT, RouteConfig
+from fleetstream.config import DEFAULT
 from fleetstream.operators import audits, metrics, payloads, views
 from fleetstream.operators.decode import check_required as _check_required
 from fleetstream.operators.dedup import live_ids as _live_ids

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetstream.functions.render import audit_line, event_json, standard_base64
-from fleetstream.operators.decode import MALFORMED, mark_malformed
+from fleetstream.operators.decode import mark_malformed
 from fleetstream.schema import DLQ, DUP, LATE, OK, POSITION
 from fleetstream.sinks.batches import BatchFolders
 

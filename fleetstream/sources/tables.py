@@ -36,18 +36,23 @@ def read_raw_log(spark: SparkSession, path: str, distinct: bool = True) -> DataF
     return raw
 
 
-def stream_raw_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw log as a stream, starting from the earliest data.
+def stream_raw_log(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                   file_glob: str | None = None) -> DataFrame:
+    """The raw log in ``folder`` as a stream, starting from the earliest data.
 
     A Kafka topic would be read with ``format("kafka")`` and
-    ``startingOffsets=earliest``; a folder of Parquet files with the same
-    columns replays a topic.  Repeated positions are kept here; the stream
-    job drops them against its own state.
+    ``startingOffsets=earliest`` (see ``read_kafka_raw_log``); a folder of
+    Parquet files with the same columns replays a topic, one file per
+    trigger with ``max_files_per_trigger=1``.  ``file_glob`` limits the
+    files read.  Repeated positions are kept here; the stream job drops
+    them against its own state.
     """
     reader = spark.readStream.schema(S.RAW_LOG)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def read_kafka_raw_log(spark: SparkSession, bootstrap_servers: str, topic: str,

@@ -42,7 +42,7 @@ from fleetstream.plans.jobs import _ok_rows, run_concurrently, side_output_tasks
 from fleetstream.session import ensure_checkpoint_dir, materialize, scratch_path
 from fleetstream.sinks.batches import BatchFolders
 from fleetstream.sinks.store import EventStore
-from fleetstream.sources.tables import table_path
+from fleetstream.sources.tables import stream_raw_log, table_path
 
 # Tables carried from one micro-batch to the next.
 _STATE = ("seen", "admissions", "offsets", "counters")
@@ -151,12 +151,8 @@ class StreamJob:
 
     # -- running --------------------------------------------------------------
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(S.RAW_LOG)
-        if self.source_glob:
-            reader = reader.option("pathGlobFilter", self.source_glob)
-        if self.max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
-        return reader.parquet(self.source_dir)
+        return stream_raw_log(self.spark, self.source_dir, self.max_files_per_trigger,
+                              self.source_glob)
 
     def start(self, available_now: bool = True, processing_time: str = "3 seconds") -> StreamingQuery:
         """Start the query; ``available_now`` processes what is there and stops."""
