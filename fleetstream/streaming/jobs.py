@@ -134,8 +134,11 @@ class StreamJob:
         new_state = {"seen": spark.createDataFrame([(new_seen,)], "seen_max bigint"),
                      "admissions": live, "offsets": offsets, "counters": counters}
 
-        stats = vehicle_stats_lines(routed, cfg.stats_every, cfg,
-                                    prior_counts=state["counters"] if state is not None else None)
+        def write_stats():
+            stats = vehicle_stats_lines(
+                routed, cfg.stats_every, cfg,
+                prior_counts=state["counters"] if state is not None else None)
+            return self._folders("stats_lines").write(stats, batch_id)
 
         # Outputs first, state last: a batch whose state is committed has
         # committed every output, so a restart never skips a half-written one.
@@ -144,7 +147,7 @@ class StreamJob:
             *side_output_tasks(routed, self.out_root, batch_id),
             lambda: self._folders("route_metrics").write(increments, batch_id),
             lambda: self._folders("vehicle_counters").write(changed, batch_id),
-            lambda: self._folders("stats_lines").write(stats, batch_id))
+            write_stats)
         run_concurrently(*[(lambda n=n: self._folders(f"state/{n}").write(new_state[n], batch_id))
                            for n in _STATE])
         self.batches.append(batch_id)

@@ -158,3 +158,35 @@ def test_hot_group_of_copies_matches_the_model(spark):
                if (g.route, g.admitted_ms) != (expected[(g.topic_partition, g.log_offset)]["route"],
                                                 expected[(g.topic_partition, g.log_offset)]["admitted_ms"])]
         assert not bad, bad[:5]
+
+
+def test_idle_partition_stops_holding_back_the_watermark(spark):
+    from fleetstream.operators.routing import route_events_by_partition_watermark
+    # Partition 1 runs 100 s behind partition 0, pauses 20 s, then resumes.
+    recs, off = [], 0
+    for k in range(600):
+        t = BASE_MS + 100 * k
+        recs.append(record(envelope(event_id=f"p0-{k}", event_time=t), t, off, partition=0))
+        off += 1
+        if k < 200 or k >= 400:
+            recs.append(record(envelope(event_id=f"p1-{k}", vehicle_id="VIN-B", event_time=t - 100_000),
+                               t + 1, off, partition=1))
+            off += 1
+    rows = route_events_by_partition_watermark(frame(spark, recs)).collect()
+    by_id = {r.event_id: r.route for r in rows}
+    assert all(by_id[f"p1-{k}"] == "OK" for k in range(200))
+    assert all(by_id[f"p1-{k}"] == "LATE" for k in range(400, 600))
+    assert all(by_id[f"p0-{k}"] == "OK" for k in range(600))
+    # With one global watermark partition 1 would be late from the start.
+    glob = {r.event_id: r.route for r in route_events(frame(spark, recs)).collect()}
+    assert glob["p1-150"] == "LATE"
+
+
+def test_stats_line_skipped_when_hundredth_record_is_not_ok(spark):
+    from fleetstream.operators.metrics import vehicle_stats_lines
+    recs = [record(envelope(event_id=f"s-{i}"), BASE_MS + i, i) for i in range(99)]
+    recs.append(record(envelope(event_id="s-0"), BASE_MS + 99, 99))
+    recs += [record(envelope(event_id=f"s-{i}"), BASE_MS + i, i) for i in range(100, 200)]
+    lines = vehicle_stats_lines(route_events(frame(spark, recs))).collect()
+    assert [(r.processed, r.duplicates, r.late) for r in lines] == [(199, 1, 0)]
+    assert lines[0].line == "[STATS] vehicle=VIN-A processed=199 duplicates=1 late=0"
