@@ -63,8 +63,8 @@ def is_uuid_text(c: Column) -> Column:
 
 
 def utf8_text(binary: Column) -> Column:
-    """Bytes as UTF-8 text (null stays null)."""
-    return binary.cast("string")
+    """Bytes as UTF-8 text (null stays null); invalid sequences become U+FFFD."""
+    return F.make_valid_utf8(binary.cast("string"))
 
 
 def standard_base64(binary: Column) -> Column:

@@ -49,11 +49,12 @@ def flag_duplicates(events: DataFrame, ttl_ms: int = DEFAULT.ttl_ms,
     rows = events.select(*group_cols, *_ROW)
     # Row counts per group are combined map-side, so even a group holding a
     # third of all rows costs one partial count per task here.
-    hot_keys = (rows.groupBy(*group_cols).count()
-                .filter(F.col("count") > hot_group_rows).select(*group_cols)
-                .checkpoint(eager=True))
-    if hot_keys.isEmpty():
+    sizes = rows.groupBy(*group_cols).count()
+    largest = sizes.agg(F.max("count")).first()[0]
+    if largest is None or largest <= hot_group_rows:
         return _fold_small(rows, ttl_ms, group_cols)
+    hot_keys = (sizes.filter(F.col("count") > hot_group_rows).select(*group_cols)
+                .checkpoint(eager=True))
     small = rows.join(hot_keys, on=group_cols, how="left_anti")
     hot = rows.join(hot_keys, on=group_cols, how="left_semi")
     return _fold_small(small, ttl_ms, group_cols).unionByName(

@@ -49,6 +49,13 @@ def write_dead_letters(letters: DataFrame, target: str, batch_id: int) -> str:
     return BatchFolders(letters.sparkSession, target).write(letters, batch_id, fmt="json")
 
 
+def dead_letter_records(letters: DataFrame) -> DataFrame:
+    """Dead letters as topic records: no key, the JSON text (with reason and bytes) as value."""
+    value = F.to_json(F.struct(*[F.col(c) for c in letters.columns]))
+    return letters.select(F.lit(None).cast("binary").alias("key"),
+                          F.encode(value, "UTF-8").alias("value"))
+
+
 def read_dead_letters(spark: SparkSession, target: str) -> DataFrame:
     """Read every batch of a dead-letter folder back."""
     paths = BatchFolders(spark, target).paths()
