@@ -287,18 +287,22 @@ def dead_letters_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- typed payloads ------------------------------------------------------------
 
 def typed_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted LOCATION readings as typed columns (versions 1.0 and 2.0)."""
     return payloads.typed_location(routed_log(spark, data_dir))
 
 
 def typed_battery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted BATTERY readings as typed columns (versions 1.1 and 1.2)."""
     return payloads.typed_battery(routed_log(spark, data_dir))
 
 
 def typed_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted SPEED readings as typed columns."""
     return payloads.typed_speed(routed_log(spark, data_dir))
 
 
 def typed_diagnostic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted DIAGNOSTIC codes with their text exactly as sent."""
     return payloads.typed_diagnostic(routed_log(spark, data_dir))
 
 
