@@ -110,6 +110,9 @@ def partition_watermarks(routed_input: DataFrame, config: RouteConfig = DEFAULT)
                 .groupBy("topic_partition", "tick")
                 .agg(F.max("_src").alias("_tick_max"), F.max("arrival_ms").alias("_last")))
     parts = sorted(r[0] for r in per_tick.select("topic_partition").distinct().collect())
+    records = routed_input.select(*POSITION, tick.alias("tick"))
+    if not parts:
+        return records.select(*POSITION, F.lit(None).cast("bigint").alias("watermark"))
     wide = (per_tick.groupBy("tick").pivot("topic_partition", parts)
             .agg(F.max("_tick_max").alias("mark"), F.max("_last").alias("last")))
     # A partition with no later record becomes idle at this tick.
@@ -123,12 +126,9 @@ def partition_watermarks(routed_input: DataFrame, config: RouteConfig = DEFAULT)
         scans.append(Scan(f"last_{p}", f"{p}_last", "max_upto"))
     filled = ordered_scan(ticks, ["tick"], scans, num_ranges=config.scan_ranges)
     window_start = (F.col("tick") + 1) * F.lit(tick_ms) - F.lit(idle_ms)
-    least = F.least(*[F.when(F.col(f"last_{p}") >= window_start, F.col(f"mark_{p}"))
-                      for p in parts]) if len(parts) > 1 else (
-        F.when(F.col(f"last_{parts[0]}") >= window_start, F.col(f"mark_{parts[0]}"))
-        if parts else F.lit(None).cast("bigint"))
+    active_marks = [F.when(F.col(f"last_{p}") >= window_start, F.col(f"mark_{p}")) for p in parts]
+    least = F.least(*active_marks) if len(active_marks) > 1 else active_marks[0]
     candidate = filled.select("tick", (least - F.lit(config.watermark_lag_ms)).alias("_candidate"))
     seen = ordered_scan(candidate, ["tick"], [Scan("watermark", "_candidate", "max_before")],
                         num_ranges=config.scan_ranges)
-    records = routed_input.select(*POSITION, tick.alias("tick"))
     return records.join(seen, on="tick", how="left").select(*POSITION, "watermark")
