@@ -340,3 +340,29 @@ def copy_delay_profile(routed: DataFrame, buckets=COPY_DELAY_BUCKETS) -> DataFra
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.count_if(F.col("is_duplicate")).alias("duplicates"),
                  F.count_if(~F.col("is_duplicate")).alias("readmitted")))
+
+
+def vehicle_silence_gaps(routed: DataFrame, gap_ms: int = 300_000,
+                         config: RouteConfig = DEFAULT) -> DataFrame:
+    """Stretches of event time longer than ``gap_ms`` without an accepted record of a vehicle.
+
+    Accepted (OK) records of each vehicle are ordered by event time; the
+    previous one's event time is the running maximum of the earlier ones,
+    taken with a segmented ordered scan so a vehicle sending a large share
+    of the log is split across tasks.
+    """
+    ok = routed.filter(F.col("route") == F.lit(OK)).select("vehicle_id", "event_time", *POSITION)
+    prev = ordered_scan(ok, ["event_time", *POSITION], [Scan("_prev", "event_time", "max_before")],
+                        segment_cols=["vehicle_id"], num_ranges=config.scan_ranges)
+    gaps = prev.filter(F.col("event_time") - F.col("_prev") > F.lit(gap_ms))
+    return gaps.select("vehicle_id", F.col("_prev").alias("silent_from_ms"),
+                       F.col("event_time").alias("silent_to_ms"),
+                       (F.col("event_time") - F.col("_prev")).alias("silent_ms"))
+
+
+def late_share_by_partition_hour(routed: DataFrame) -> DataFrame:
+    """Per topic partition and arrival hour: records, late records and their share."""
+    hour = (F.floor(F.col("arrival_ms") / F.lit(3_600_000)) * F.lit(3_600_000)).cast("bigint")
+    per = routed.groupBy("topic_partition", hour.alias("hour_start_ms")).agg(
+        F.count(F.lit(1)).alias("records"), _count_route(LATE).alias("late"))
+    return per.withColumn("late_share", F.col("late") / F.col("records"))

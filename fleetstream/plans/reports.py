@@ -194,6 +194,16 @@ def copy_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.copy_delay_profile(routed_log(spark, data_dir))
 
 
+def vehicle_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of over five minutes of event time without an accepted record, per vehicle."""
+    return metrics.vehicle_silence_gaps(routed_log(spark, data_dir))
+
+
+def late_share_by_partition_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late records and their share per topic partition and arrival hour."""
+    return metrics.late_share_by_partition_hour(routed_log(spark, data_dir))
+
+
 def lateness_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late records for several allowed-lateness values."""
     return metrics.lateness_threshold_sweep(routed_log(spark, data_dir))

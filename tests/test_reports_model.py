@@ -327,3 +327,25 @@ def test_copy_delay_profile(spark, case):
             groups[b]["dup" if r["is_duplicate"] else "re"] += 1
     _same(reports.copy_delay_profile(spark, d),
           [(b, c["copies"], c["dup"], c["re"]) for b, c in groups.items()])
+
+
+def test_silence_gaps_and_late_share(spark, case):
+    d, _, routed = case
+    ok = defaultdict(list)
+    for r in routed:
+        if r["route"] == "OK":
+            ok[r["vehicle_id"]].append((r["event_time"], r["topic_partition"], r["log_offset"]))
+    exp = []
+    for v, rows in ok.items():
+        rows.sort()
+        for (a, _, _), (b, _, _) in zip(rows, rows[1:]):
+            if b - a > 300_000:
+                exp.append((v, a, b, b - a))
+    _same(reports.vehicle_silence_gaps(spark, d), exp)
+    per = defaultdict(Counter)
+    for r in routed:
+        k = (r["topic_partition"], r["arrival_ms"] // 3_600_000 * 3_600_000)
+        per[k]["n"] += 1
+        per[k]["late"] += r["route"] == "LATE"
+    _same(reports.late_share_by_partition_hour(spark, d),
+          [(p, h, c["n"], c["late"], c["late"] / c["n"]) for (p, h), c in per.items()])
