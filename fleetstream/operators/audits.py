@@ -53,7 +53,8 @@ def offset_gap_audit(raw_all: DataFrame, config: RouteConfig = DEFAULT) -> DataF
         F.min("arrival_ms").alias("arrival_ms"))
     prev = ordered_scan(per_offset, ["log_offset"], [Scan("_prev_offset", "log_offset", "max_before")],
                         segment_cols=["topic_partition"], keep_cols=["arrival_ms"],
-                        num_ranges=config.scan_ranges)
+                        num_ranges=config.scan_ranges,
+                         local_bytes=config.scan_local_bytes)
     with_prev = prev.join(per_offset.select("topic_partition",
                                             F.col("log_offset").alias("_prev_offset"),
                                             F.col("arrival_ms").alias("_prev_arrival")),
@@ -78,7 +79,8 @@ def idle_partitions(raw: DataFrame, idle_ms: int = DEFAULT.idle_ms,
     rows = raw.select("topic_partition", "arrival_ms", "log_offset")
     prev = ordered_scan(rows, ["arrival_ms", "log_offset"],
                         [Scan("_prev", "arrival_ms", "max_before")],
-                        segment_cols=["topic_partition"], num_ranges=config.scan_ranges)
+                        segment_cols=["topic_partition"], num_ranges=config.scan_ranges,
+                         local_bytes=config.scan_local_bytes)
     gaps = prev.filter(F.col("arrival_ms") - F.col("_prev") > F.lit(idle_ms))
     return gaps.select("topic_partition", F.col("_prev").alias("idle_from_ms"),
                        F.col("arrival_ms").alias("idle_to_ms"),

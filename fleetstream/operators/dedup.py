@@ -28,7 +28,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetstream.config import DEFAULT
+from fleetstream.config import DEFAULT, RouteConfig
 from fleetstream.operators.scan import Scan, ordered_scan
 
 GROUP = ["vehicle_id", "event_id"]
@@ -185,7 +185,7 @@ def live_ids(flags: DataFrame, as_of_ms: int, ttl_ms: int = DEFAULT.ttl_ms,
 
 
 def peak_live_ids(flags: DataFrame, ttl_ms: int = DEFAULT.ttl_ms,
-                  vehicle_col: str = "vehicle_id") -> DataFrame:
+                  vehicle_col: str = "vehicle_id", config: RouteConfig = DEFAULT) -> DataFrame:
     """Per vehicle, the most ids remembered at once and when first reached.
 
     At an admission time ``t`` the vehicle remembers the admissions with
@@ -205,7 +205,8 @@ def peak_live_ids(flags: DataFrame, ttl_ms: int = DEFAULT.ttl_ms,
     counted = ordered_scan(data.unionByName(hi).unionByName(lo),
                            order_cols=["at", "kind", "topic_partition", "log_offset", "probe"],
                            scans=[Scan("upto", "one", "sum_upto")],
-                           segment_cols=[vehicle_col], keep_cols=["t"])
+                           segment_cols=[vehicle_col], keep_cols=["t"],
+                           num_ranges=config.scan_ranges, local_bytes=config.scan_local_bytes)
     probes = counted.filter(F.col("kind") == 1)
     live = (probes.groupBy(vehicle_col, "topic_partition", "log_offset", "t")
             .agg((F.max(F.when(F.col("probe") == 1, F.col("upto")))

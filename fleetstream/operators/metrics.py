@@ -84,7 +84,8 @@ def vehicle_stats_lines(routed: DataFrame, every: int = DEFAULT.stats_every,
                             Scan("duplicates", "_dup", "sum_upto"),
                             Scan("late", "_late", "sum_upto")],
                            segment_cols=["vehicle_id"], keep_cols=["route"],
-                           num_ranges=config.scan_ranges)
+                           num_ranges=config.scan_ranges,
+                         local_bytes=config.scan_local_bytes)
     total = F.col("processed") + F.col("duplicates") + F.col("late")
     hits = counted.filter((F.col("route") == F.lit(OK)) & (total % F.lit(every) == 0))
     return hits.select(*POSITION, "vehicle_id", "processed", "duplicates", "late",
@@ -119,7 +120,8 @@ def metric_series(routed: DataFrame, step_ms: int = 5_000,
                                            Scan("events_duplicate", "_dup", "sum_upto"),
                                            Scan("events_late", "_late", "sum_upto"),
                                            Scan("events_dlq", "_dlq", "sum_upto")],
-                           num_ranges=config.scan_ranges)
+                           num_ranges=config.scan_ranges,
+                         local_bytes=config.scan_local_bytes)
     return running.select(((F.col("k") + 1) * F.lit(step_ms)).alias("window_end_ms"),
                           "events_processed", "events_duplicate", "events_late", "events_dlq")
 
@@ -151,7 +153,8 @@ def nearest_rank_values(df: DataFrame, group_cols: Sequence[str], value_col: str
     counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     ranked = ordered_scan(df.select(*group_cols, value_col, *tie_cols, F.lit(1).alias("_one")),
                           [value_col, *tie_cols], [Scan("_rank", "_one", "sum_upto")],
-                          segment_cols=group_cols, num_ranges=config.scan_ranges)
+                          segment_cols=group_cols, num_ranges=config.scan_ranges,
+                         local_bytes=config.scan_local_bytes)
     joined = ranked.join(counts, on=group_cols)
     cols = []
     for name, q in quantiles.items():
@@ -301,7 +304,8 @@ def end_to_end_latency(routed: DataFrame, writes: DataFrame,
                        F.lit(None).cast("bigint").alias("_neg_done"), "event_type", "event_time")
     scanned = ordered_scan(w_rows.unionByName(r_rows), ["_k", "_kind", "_t1", "_t2"],
                            [Scan("_visible_neg", "_neg_done", "max_upto")],
-                           keep_cols=["event_type", "event_time"], num_ranges=config.scan_ranges)
+                           keep_cols=["event_type", "event_time"], num_ranges=config.scan_ranges,
+                         local_bytes=config.scan_local_bytes)
     records = scanned.filter(F.col("_kind") == 1).select(
         "event_type", F.col("_t1").alias("topic_partition"), F.col("_t2").alias("log_offset"),
         (-F.col("_visible_neg") - F.col("event_time")).alias("latency_ms"))
@@ -353,7 +357,8 @@ def vehicle_silence_gaps(routed: DataFrame, gap_ms: int = 300_000,
     """
     ok = routed.filter(F.col("route") == F.lit(OK)).select("vehicle_id", "event_time", *POSITION)
     prev = ordered_scan(ok, ["event_time", *POSITION], [Scan("_prev", "event_time", "max_before")],
-                        segment_cols=["vehicle_id"], num_ranges=config.scan_ranges)
+                        segment_cols=["vehicle_id"], num_ranges=config.scan_ranges,
+                         local_bytes=config.scan_local_bytes)
     gaps = prev.filter(F.col("event_time") - F.col("_prev") > F.lit(gap_ms))
     return gaps.select("vehicle_id", F.col("_prev").alias("silent_from_ms"),
                        F.col("event_time").alias("silent_to_ms"),

@@ -64,7 +64,8 @@ def global_watermark(routed_input: DataFrame, config: RouteConfig = DEFAULT,
                                       "_wm_src bigint")
         src = src.unionByName(prior)
     scanned = ordered_scan(src, ARRIVAL_ORDER, [Scan("_seen_max", "_wm_src", "max_before")],
-                           num_ranges=config.scan_ranges)
+                           num_ranges=config.scan_ranges,
+                         local_bytes=config.scan_local_bytes)
     if initial_max is not None:
         scanned = scanned.filter(F.col("arrival_ms") > F.lit(_EARLIEST))
     return scanned.select(*POSITION, (F.col("_seen_max") - F.lit(config.watermark_lag_ms))
@@ -82,7 +83,8 @@ def epoch_watermark(routed_input: DataFrame, config: RouteConfig = DEFAULT) -> D
     per_epoch = (routed_input.select(epoch.alias("epoch"), watermark_source(config).alias("_src"))
                  .groupBy("epoch").agg(F.max("_src").alias("_epoch_max")))
     scanned = ordered_scan(per_epoch, ["epoch"], [Scan("_seen_max", "_epoch_max", "max_before")],
-                           num_ranges=config.scan_ranges)
+                           num_ranges=config.scan_ranges,
+                         local_bytes=config.scan_local_bytes)
     return scanned.select("epoch", (F.col("_seen_max") - F.lit(config.watermark_lag_ms))
                           .alias("watermark"))
 
@@ -124,11 +126,13 @@ def partition_watermarks(routed_input: DataFrame, config: RouteConfig = DEFAULT)
     for p in parts:
         scans.append(Scan(f"mark_{p}", f"{p}_mark", "max_upto"))
         scans.append(Scan(f"last_{p}", f"{p}_last", "max_upto"))
-    filled = ordered_scan(ticks, ["tick"], scans, num_ranges=config.scan_ranges)
+    filled = ordered_scan(ticks, ["tick"], scans, num_ranges=config.scan_ranges,
+                         local_bytes=config.scan_local_bytes)
     window_start = (F.col("tick") + 1) * F.lit(tick_ms) - F.lit(idle_ms)
     active_marks = [F.when(F.col(f"last_{p}") >= window_start, F.col(f"mark_{p}")) for p in parts]
     least = F.least(*active_marks) if len(active_marks) > 1 else active_marks[0]
     candidate = filled.select("tick", (least - F.lit(config.watermark_lag_ms)).alias("_candidate"))
     seen = ordered_scan(candidate, ["tick"], [Scan("watermark", "_candidate", "max_before")],
-                        num_ranges=config.scan_ranges)
+                        num_ranges=config.scan_ranges,
+                         local_bytes=config.scan_local_bytes)
     return records.join(seen, on="tick", how="left").select(*POSITION, "watermark")

@@ -12,16 +12,34 @@ import pytest
 
 import model
 from conftest import data_dir, data_root
+from fleetstream.operators.scan import LOCAL_BYTES_KEY
 from fleetstream.plans import reports
 
 FOLDERS = {"odd": lambda: f"{data_root()}/odd", "sf0.001": lambda: data_dir("sf0.001")}
 
 
+# Reports over the odd tables run every ordered scan on the distributed path;
+# those over sf0.001 let small inputs take the single-window path.
+DISTRIBUTED = {"odd": True, "sf0.001": False}
+
+
 @pytest.fixture(scope="module", params=sorted(FOLDERS))
 def case(request):
     d = FOLDERS[request.param]()
     raw = pq.read_table(f"{d}/telemetry_log.parquet").to_pylist()
-    return d, raw, model.route(raw)
+    return d, raw, model.route(raw), request.param
+
+
+@pytest.fixture(autouse=True)
+def scan_mode(spark, request):
+    if "case" not in request.fixturenames:
+        yield
+        return
+    name = request.getfixturevalue("case")[3]
+    if DISTRIBUTED.get(name):
+        spark.conf.set(LOCAL_BYTES_KEY, "0")
+    yield
+    spark.conf.unset(LOCAL_BYTES_KEY)
 
 
 def _norm(v):
@@ -43,7 +61,7 @@ def _order(r):
 
 
 def test_route_metrics(spark, case):
-    d, _, routed = case
+    d, _, routed, _ = case
     c = Counter(r["route"] for r in routed)
     _same(reports.route_metrics(spark, d),
           [(len(routed), c["OK"], c["DUP"], c["LATE"], c["DLQ"])])
@@ -55,7 +73,7 @@ def test_route_metrics(spark, case):
 
 
 def test_vehicle_counts(spark, case):
-    d, _, routed = case
+    d, _, routed, _ = case
     per = defaultdict(Counter)
     for r in routed:
         if r["route"] != "DLQ":
@@ -69,7 +87,7 @@ def test_vehicle_counts(spark, case):
 
 
 def test_stats_lines(spark, case):
-    d, _, routed = case
+    d, _, routed, _ = case
     counts = defaultdict(Counter)
     exp = []
     for r in routed:
@@ -86,7 +104,7 @@ def test_stats_lines(spark, case):
 
 
 def test_metric_series_and_watermark_lag(spark, case):
-    d, _, routed = case
+    d, _, routed, _ = case
     ks = [r["arrival_ms"] // 5000 for r in routed]
     exp, run = [], Counter()
     by_k = defaultdict(Counter)
@@ -110,7 +128,7 @@ def _rank(values, num, den):
 
 
 def test_percentiles(spark, case):
-    d, _, routed = case
+    d, _, routed, _ = case
     groups = defaultdict(list)
     for r in routed:
         if r["route"] != "DLQ":
@@ -135,7 +153,7 @@ def test_percentiles(spark, case):
 
 
 def test_quality_report(spark, case):
-    d, _, routed = case
+    d, _, routed, _ = case
     per = defaultdict(list)
     for r in routed:
         if r["route"] != "DLQ":
@@ -150,7 +168,7 @@ def test_quality_report(spark, case):
 
 
 def test_hourly_and_distinct(spark, case):
-    d, _, routed = case
+    d, _, routed, _ = case
     groups = defaultdict(list)
     for r in routed:
         if r["route"] == "OK":
@@ -169,7 +187,7 @@ def test_hourly_and_distinct(spark, case):
 
 
 def test_sweeps(spark, case):
-    d, raw, routed = case
+    d, raw, routed, _ = case
     exp = []
     for ttl in (60_000, 120_000, 300_000, 600_000, 1_800_000):
         rs = [r for r in model.route(raw, ttl_ms=ttl) if r["route"] != "DLQ"]
@@ -186,7 +204,7 @@ def test_sweeps(spark, case):
 
 
 def test_dedup_state(spark, case):
-    d, raw, routed = case
+    d, raw, routed, _ = case
     as_of = max(r["arrival_ms"] for r in raw)
     last = {}
     for r in routed:
@@ -210,7 +228,7 @@ def test_dedup_state(spark, case):
 
 
 def test_row_level_reports(spark, case):
-    d, _, routed = case
+    d, _, routed, _ = case
     ok = [r for r in routed if r["route"] == "OK"]
     first = {}
     for r in ok:
@@ -246,7 +264,7 @@ def test_row_level_reports(spark, case):
 
 
 def test_latest_state_and_store_rows(spark, case):
-    d, _, routed = case
+    d, _, routed, _ = case
     best = {}
     for r in routed:
         if r["route"] == "OK":
@@ -271,7 +289,7 @@ def test_latest_state_and_store_rows(spark, case):
 
 
 def test_other_watermarks(spark, case):
-    d, raw, _ = case
+    d, raw, _, _ = case
     marks = model.epoch_watermarks(raw)
     exp = model.route_with(raw, lambda r: marks[r["arrival_ms"] // 3000])
     _same(reports.route_events_by_epoch(spark, d),
@@ -288,7 +306,7 @@ UUID = re.compile(r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}
 
 
 def test_decoded_views(spark, case):
-    d, _, routed = case
+    d, _, routed, _ = case
     dec = [r for r in routed if r["decoded"]]
     _same(reports.non_uuid_event_ids(spark, d),
           [(r["topic_partition"], r["log_offset"], r["event_id"], r["vehicle_id"]) for r in dec
@@ -316,7 +334,7 @@ def test_decoded_views(spark, case):
 
 
 def test_copy_delay_profile(spark, case):
-    d, _, routed = case
+    d, _, routed, _ = case
     bounds = [0, 1_000, 10_000, 60_000, 120_000, 300_000, 600_000, 1_800_000, 3_600_000]
     groups = defaultdict(Counter)
     for r in routed:
@@ -330,7 +348,7 @@ def test_copy_delay_profile(spark, case):
 
 
 def test_silence_gaps_and_late_share(spark, case):
-    d, _, routed = case
+    d, _, routed, _ = case
     ok = defaultdict(list)
     for r in routed:
         if r["route"] == "OK":

@@ -20,8 +20,8 @@ def _expected(rows):
     return out
 
 
-@pytest.mark.parametrize("ranges", [None, 3, 16])
-def test_segmented_scan(spark, ranges):
+@pytest.mark.parametrize("ranges,local", [(None, 0), (3, 0), (16, 0), (None, None)])
+def test_segmented_scan(spark, ranges, local):
     rng = random.Random(11)
     # One hot segment with most rows, a few small ones and a null segment.
     rows = [(rng.choice(["hot"] * 30 + ["a", "b", None]), i, rng.choice([None] + list(range(50))))
@@ -29,7 +29,7 @@ def test_segmented_scan(spark, ranges):
     df = spark.createDataFrame(rows, "seg string, t long, v long")
     got = ordered_scan(df, ["t"], [Scan("before", "v", "max_before"), Scan("total", "v", "sum_upto"),
                                    Scan("upto", "v", "max_upto")],
-                       segment_cols=["seg"], num_ranges=ranges).collect()
+                       segment_cols=["seg"], num_ranges=ranges, local_bytes=local).collect()
     expected = _expected(rows)
     assert len(got) == len(rows)
     assert {(r.seg, r.t): (r.before, r.total, r.upto) for r in got} == expected
@@ -40,6 +40,6 @@ def test_global_scan(spark):
     rows = [(None, i, rng.choice([None, rng.randrange(10_000)])) for i in range(3000)]
     df = spark.createDataFrame(rows, "seg string, t long, v long").drop("seg")
     got = {r.t: r.before for r in ordered_scan(df, ["t"], [Scan("before", "v", "max_before")],
-                                               num_ranges=7).collect()}
+                                               num_ranges=7, local_bytes=0).collect()}
     exp = {t: b for (_, t), (b, _, _) in _expected(rows).items()}
     assert got == exp
