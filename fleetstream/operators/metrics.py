@@ -247,10 +247,31 @@ def approx_distinct_events(routed: DataFrame, rsd: float = 0.01) -> DataFrame:
 def dedup_ttl_sweep(routed: DataFrame, ttls: Sequence[int] = (60_000, 120_000, 300_000,
                                                                600_000, 1_800_000),
                     config: RouteConfig = DEFAULT) -> DataFrame:
-    """Duplicates and admissions for several remembered-id lifetimes."""
+    """Duplicates and admissions for several remembered-id lifetimes.
+
+    When no group of copies is hot, every lifetime is folded over the same
+    sorted arrivals of each group, so the log is shuffled once for all of
+    them; otherwise each lifetime runs the full dedup operator.
+    """
     spark = routed.sparkSession
     candidates = routed.filter(F.col("route") != F.lit(DLQ)).select(
         "vehicle_id", "event_id", "arrival_ms", *POSITION)
+    largest = candidates.groupBy("vehicle_id", "event_id").count().agg(F.max("count")).first()[0]
+    if largest is None:
+        return spark.createDataFrame([(t, 0, 0) for t in ttls],
+                                     "ttl_ms bigint, duplicates bigint, admissions bigint")
+    if largest <= config.hot_group_rows:
+        arrivals = F.array_sort(F.collect_list(F.struct("arrival_ms", *POSITION)))
+        grouped = candidates.groupBy("vehicle_id", "event_id").agg(arrivals.alias("_arr"))
+        counts = grouped.select(*[_duplicates_in(F.col("_arr"), ttl).alias(f"_d{ttl}")
+                                  for ttl in ttls], F.size("_arr").alias("_n"))
+        totals = counts.agg(*[F.sum(f"_d{ttl}").alias(f"_d{ttl}") for ttl in ttls],
+                            F.sum("_n").alias("_n"))
+        stacked = ", ".join(f"{ttl}L, _d{ttl}" for ttl in ttls)
+        return totals.selectExpr(f"stack({len(ttls)}, {stacked}) as (ttl_ms, duplicates)",
+                                 "_n").select(
+            "ttl_ms", F.col("duplicates").cast("bigint").alias("duplicates"),
+            (F.col("_n") - F.col("duplicates")).cast("bigint").alias("admissions"))
     parts = []
     for ttl in ttls:
         flags = flag_duplicates(candidates, ttl_ms=ttl, hot_group_rows=config.hot_group_rows)
@@ -263,6 +284,19 @@ def dedup_ttl_sweep(routed: DataFrame, ttls: Sequence[int] = (60_000, 120_000, 3
     return out
 
 
+def _duplicates_in(arrivals, ttl_ms: int):
+    """Number of duplicates in one group's sorted arrivals for a lifetime."""
+    ttl = F.lit(ttl_ms).cast("bigint")
+
+    def step(acc, x):
+        dup = acc["a"].isNotNull() & (x["arrival_ms"] < acc["a"] + ttl)
+        return F.struct(F.when(dup, acc["a"]).otherwise(x["arrival_ms"]).alias("a"),
+                        (acc["n"] + dup.cast("bigint")).alias("n"))
+
+    init = F.struct(F.lit(None).cast("bigint").alias("a"), F.lit(0).cast("bigint").alias("n"))
+    return F.aggregate(arrivals, init, step)["n"]
+
+
 def lateness_threshold_sweep(routed: DataFrame,
                              allowed: Sequence[int] = (0, 15_000, 30_000, 45_000, 60_000,
                                                        90_000, 120_000, 300_000)) -> DataFrame:
