@@ -90,12 +90,32 @@ def _assign(prepared: DataFrame, watermarks: DataFrame, flags: DataFrame,
     flags = flags.select(*POSITION, "is_duplicate", "admitted_ms")
     joined = (prepared.join(watermarks, on=POSITION, how="left")
               .join(flags, on=POSITION, how="left"))
-    route = (F.when(F.col("reason").isNotNull(), F.lit(DLQ))
-             .when(F.col("is_duplicate"), F.lit(DUP))
-             .when(late_flag(F.col("watermark"), F.col("event_time"), config.late_threshold_ms),
-                   F.lit(LATE))
-             .otherwise(F.lit(OK)))
-    return joined.withColumn("route", route)
+    return joined.withColumn("route", _route(config))
+
+
+def _route(config: RouteConfig) -> Column:
+    return (F.when(F.col("reason").isNotNull(), F.lit(DLQ))
+            .when(F.col("is_duplicate"), F.lit(DUP))
+            .when(late_flag(F.col("watermark"), F.col("event_time"), config.late_threshold_ms),
+                  F.lit(LATE))
+            .otherwise(F.lit(OK)))
+
+
+def reroute(routed: DataFrame, watermarks: DataFrame, config: RouteConfig = DEFAULT) -> DataFrame:
+    """Routes of an already routed table under another watermark.
+
+    Dead-letter reasons and dedup flags do not depend on the watermark, so
+    they are kept; only ``watermark`` and ``route`` are replaced.
+    """
+    joined = routed.drop("watermark", "route").join(watermarks, on=POSITION, how="left")
+    return joined.withColumn("route", _route(config))
+
+
+def epoch_watermarks_per_record(rows: DataFrame, config: RouteConfig = DEFAULT) -> DataFrame:
+    """``topic_partition, log_offset, epoch, watermark`` with the epoch-held watermark."""
+    epoch = F.floor(F.col("arrival_ms") / F.lit(config.epoch_ms)).cast("bigint")
+    marks = epoch_watermark(rows, config)
+    return rows.select(*POSITION, epoch.alias("epoch")).join(marks, on="epoch", how="left")
 
 
 def route_events(raw: DataFrame, config: RouteConfig = DEFAULT, prepared: bool = False) -> DataFrame:
@@ -114,11 +134,9 @@ def route_events_by_epoch(raw: DataFrame, config: RouteConfig = DEFAULT,
                           prepared: bool = False) -> DataFrame:
     """Route as a micro-batch stream would: watermark fixed within each trigger epoch."""
     rows = raw if prepared else prepare(raw)
-    epoch = F.floor(F.col("arrival_ms") / F.lit(config.epoch_ms)).cast("bigint")
-    with_epoch = rows.withColumn("epoch", epoch)
-    marks = epoch_watermark(rows, config)
-    watermarks = with_epoch.select(*POSITION, "epoch").join(marks, on="epoch", how="left")
-    return _assign(with_epoch, watermarks.drop("epoch"), duplicate_flags(rows, config), config)
+    marks = epoch_watermarks_per_record(rows, config)
+    with_epoch = rows.join(marks.select(*POSITION, "epoch"), on=POSITION)
+    return _assign(with_epoch, marks.drop("epoch"), duplicate_flags(rows, config), config)
 
 
 def route_events_by_partition_watermark(raw: DataFrame, config: RouteConfig = DEFAULT,
