@@ -125,8 +125,11 @@ class StreamJob:
         if prior is not None:
             admitted = admitted.unionByName(prior)
         live = (admitted.groupBy("vehicle_id", "event_id")
-                .agg(F.max("admitted_ms").alias("admitted_ms"))
-                .filter(F.col("admitted_ms") + F.lit(cfg.ttl_ms) > F.lit(now)))
+                .agg(F.max("admitted_ms").alias("admitted_ms")))
+        if now is not None:
+            # Ids whose time-to-live ended by the latest arrival are forgotten;
+            # a batch with no new records (only redeliveries) keeps them all.
+            live = live.filter(F.col("admitted_ms") + F.lit(cfg.ttl_ms) > F.lit(now))
         offsets = routed.groupBy("topic_partition").agg(F.max("log_offset").alias("_high"))
         if state is not None:
             offsets = (state["offsets"].unionByName(offsets).groupBy("topic_partition")

@@ -72,3 +72,18 @@ def test_restart_from_checkpoint_and_retried_batch(spark, scratch):
     assert _rows(second.store.read()) == _rows(reports.replay_backfill_job(spark, folder))
     assert _rows(second.route_metrics()) == _rows(reports.route_metrics(spark, folder))
     assert _rows(second.vehicle_counters()) == _rows(reports.vehicle_counters(spark, folder))
+
+
+def test_batch_of_only_redeliveries_keeps_the_state(spark, scratch):
+    folder = data_dir("sf0.001")
+    parts = _split_log(f"{folder}/telemetry_log.parquet", f"{scratch}/log", 2)
+    job = _job(spark, f"{scratch}/log", f"{scratch}/out", folder).run_available()
+    before = job._read_state(2)
+    # Every record of this batch was processed already: a redelivery.
+    again = pq.read_table(parts[1]).to_pandas()
+    job.process_batch(spark.createDataFrame(again, schema=reports.S.RAW_LOG), 2)
+    after = job._read_state(3)
+    for name in ("admissions", "offsets", "counters", "seen"):
+        assert _rows(after[name]) == _rows(before[name])
+    assert _rows(job.store.read()) == _rows(reports.replay_backfill_job(spark, folder))
+    assert _rows(job.route_metrics()) == _rows(reports.route_metrics(spark, folder))
