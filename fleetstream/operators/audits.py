@@ -254,8 +254,8 @@ def store_diff(before: DataFrame, after: DataFrame, key: str = "event_id") -> Da
     """
     def canonical(df: DataFrame, tag: str) -> DataFrame:
         cols = [c for c in df.columns if c != key]
-        values = [F.to_json(F.parse_json(F.col(c))) if c == "payload_json" else F.col(c)
-                  for c in cols]
+        values = [F.coalesce(F.to_json(F.try_parse_json(F.col(c))), F.col(c))
+                  if c == "payload_json" else F.col(c) for c in cols]
         return df.select(key, F.struct(*values).alias(tag))
 
     joined = canonical(before, "_b").join(canonical(after, "_a"), on=key, how="full")

@@ -93,7 +93,8 @@ def write_late_events(late: DataFrame, target: str, batch_id: int) -> str:
 
 def encode_records(stored: DataFrame) -> DataFrame:
     """Stored events as keyed JSON records for a backfill into the topic."""
-    payload = F.parse_json(F.col("payload_json"))
+    # Stored payloads are JSON text; one that is not parses to a null payload.
+    payload = F.try_parse_json(F.col("payload_json"))
     value = event_json(F.col("event_id"), F.col("vehicle_id"), F.col("event_time"),
                        F.col("ingest_time"), F.lit(None).cast("string"), F.col("event_type"),
                        payload)
