@@ -367,3 +367,24 @@ def test_silence_gaps_and_late_share(spark, case):
         per[k]["late"] += r["route"] == "LATE"
     _same(reports.late_share_by_partition_hour(spark, d),
           [(p, h, c["n"], c["late"], c["late"] / c["n"]) for (p, h), c in per.items()])
+
+
+def test_end_to_end_latency(spark, case):
+    d, _, routed, _ = case
+    writes = {w["write_id"]: w for w in pq.read_table(f"{d}/sink_writes.parquet").to_pylist()}
+    done = [(w["started_ms"], w["finished_ms"]) for w in writes.values()
+            if w["sink"] == "event_store" and w["status"] == "ok" and w["finished_ms"] is not None]
+    groups = defaultdict(list)
+    for r in routed:
+        if r["route"] == "OK":
+            later = [f for s, f in done if s >= r["arrival_ms"]]
+            lat = (min(later) - r["event_time"]) if later else None
+            groups[r["event_type"]].append((lat, r["topic_partition"], r["log_offset"]))
+    exp = []
+    for t, rows in groups.items():
+        vis = sorted(x for x in rows if x[0] is not None)
+        vals = [x[0] for x in vis]
+        pick = (lambda num, den: vals[-(-len(vals) * num // den) - 1]) if vals else (lambda *_: None)
+        exp.append((t, len(rows), len(vals), pick(1, 2), pick(95, 100), pick(99, 100),
+                    max(vals) if vals else None))
+    _same(reports.end_to_end_latency(spark, d), exp)
