@@ -118,23 +118,26 @@ class StreamJob:
                                  how="left_semi")
                    .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-        now, batch_max = routed.agg(F.max("arrival_ms"), F.max(watermark_source(cfg))).first()
-        new_seen = max([v for v in (seen_max, batch_max) if v is not None], default=None)
+        # The batch's latest arrival and greatest watermark source stay lazy
+        # (scalar subqueries), so no job blocks the writes below.
+        now = routed.select(F.max("arrival_ms")).scalar()
+        batch_max = routed.select(F.max(watermark_source(cfg))).scalar()
+        seen = spark.range(1).select(
+            F.greatest(batch_max, F.lit(seen_max).cast("bigint")).alias("seen_max"))
         admitted = routed.filter(F.col("route").isin(S.OK, S.LATE)).select(
             "vehicle_id", "event_id", F.col("arrival_ms").alias("admitted_ms"))
         if prior is not None:
             admitted = admitted.unionByName(prior)
         live = (admitted.groupBy("vehicle_id", "event_id")
                 .agg(F.max("admitted_ms").alias("admitted_ms")))
-        if now is not None:
-            # Ids whose time-to-live ended by the latest arrival are forgotten;
-            # a batch with no new records (only redeliveries) keeps them all.
-            live = live.filter(F.col("admitted_ms") + F.lit(cfg.ttl_ms) > F.lit(now))
+        # Ids whose time-to-live ended by the latest arrival are forgotten; a
+        # batch with no new records (only redeliveries) keeps them all.
+        live = live.filter(now.isNull() | (F.col("admitted_ms") + F.lit(cfg.ttl_ms) > now))
         offsets = routed.groupBy("topic_partition").agg(F.max("log_offset").alias("_high"))
         if state is not None:
             offsets = (state["offsets"].unionByName(offsets).groupBy("topic_partition")
                        .agg(F.max("_high").alias("_high")))
-        new_state = {"seen": spark.createDataFrame([(new_seen,)], "seen_max bigint"),
+        new_state = {"seen": seen,
                      "admissions": live, "offsets": offsets, "counters": counters}
 
         def write_stats():
