@@ -114,7 +114,6 @@ def _successors(nodes: DataFrame, ttl_ms: int, group_cols: list[str]) -> DataFra
 
 def _hot_groups(rows: DataFrame, ttl_ms: int, group_cols: list[str]) -> DataFrame:
     """Exact flags for large groups, by pointer doubling over successors."""
-    spark = rows.sparkSession
     nodes = (rows.groupBy(*group_cols, F.col("arrival_ms").alias("x"))
              .agg(F.min(F.struct("topic_partition", "log_offset")).alias("_first")))
     span = nodes.groupBy(*group_cols).agg((F.max("x") - F.min("x")).alias("span"))
