@@ -208,7 +208,6 @@ def _run(spark: SparkSession, data_dir: str) -> StreamJob:
     key = (spark.sparkContext.applicationId, data_dir)
     job = _RUNS.get(key)
     if job is None:
-        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
         job = StreamJob(spark, data_dir, [table_path(data_dir, "stored_events")],
                         scratch_path(spark, "stream"), source_glob="telemetry_log.parquet")
         job.run_available()
