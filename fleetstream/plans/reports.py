@@ -25,8 +25,9 @@ from fleetstream.plans.routed import prepared_log, routed_log
 from fleetstream.sinks import files
 from fleetstream.sinks.store import EventStore
 from fleetstream.session import scratch_path
-from fleetstream.sources.tables import (read_fault_log, read_offset_commits, read_raw_log,
-                                        read_sink_writes, read_stored_events, table_path)
+from fleetstream.sources.tables import (read_fault_log, read_offset_commits,
+                                        read_raw_log as _read_log, read_sink_writes,
+                                        read_stored_events, table_path)
 
 
 def _log(data_dir: str) -> str:
@@ -39,35 +40,35 @@ def _stored(data_dir: str) -> str:
 
 # -- raw log ---------------------------------------------------------------
 
-def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log, one row per position, bytes unchanged."""
-    return read_raw_log(spark, _log(data_dir)).select(
+    return _read_log(spark, _log(data_dir)).select(
         "topic_partition", "log_offset", "arrival_ms", "record_key", "record_value")
 
 
 def redelivered_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """At-least-once redelivery per partition."""
-    return audits.redelivered_positions(read_raw_log(spark, _log(data_dir), distinct=False))
+    return audits.redelivered_positions(_read_log(spark, _log(data_dir), distinct=False))
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing offsets and backwards arrival steps per partition."""
-    return audits.offset_gap_audit(read_raw_log(spark, _log(data_dir), distinct=False))
+    return audits.offset_gap_audit(_read_log(spark, _log(data_dir), distinct=False))
 
 
 def idle_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of more than ten seconds without records, per partition."""
-    return audits.idle_partitions(read_raw_log(spark, _log(data_dir)))
+    return audits.idle_partitions(_read_log(spark, _log(data_dir)))
 
 
 def top_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest message keys and their share of all records."""
-    return audits.top_keys(read_raw_log(spark, _log(data_dir)))
+    return audits.top_keys(_read_log(spark, _log(data_dir)))
 
 
 def resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, where a restart resumes and how much is re-read."""
-    raw = read_raw_log(spark, _log(data_dir)).select("topic_partition", "log_offset")
+    raw = _read_log(spark, _log(data_dir)).select("topic_partition", "log_offset")
     commits = read_offset_commits(spark, table_path(data_dir, "offset_commits"))
     return audits.resume_offsets(raw, commits).select(
         "topic_partition", "checkpoint_id", "start_offset", "pending", "done")
@@ -176,7 +177,7 @@ def partition_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids each vehicle remembers at the log's last arrival."""
     routed = routed_log(spark, data_dir)
-    as_of = read_raw_log(spark, _log(data_dir), distinct=False).agg(F.max("arrival_ms")).first()[0]
+    as_of = _read_log(spark, _log(data_dir), distinct=False).agg(F.max("arrival_ms")).first()[0]
     flags = routed.filter(F.col("reason").isNull())
     return _live_ids(flags, as_of, DEFAULT.ttl_ms).select(
         "vehicle_id", "event_id", "admitted_ms", "expires_ms")
@@ -346,7 +347,7 @@ def replay_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restart_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after resuming the stopped run from its last complete checkpoint."""
-    raw = read_raw_log(spark, _log(data_dir)).select("topic_partition", "log_offset")
+    raw = _read_log(spark, _log(data_dir)).select("topic_partition", "log_offset")
     commits = read_offset_commits(spark, table_path(data_dir, "offset_commits"))
     out = jobs.restart_resume_job(spark, raw, routed_log(spark, data_dir), commits,
                                   _stored(data_dir))
@@ -372,7 +373,7 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("rows_after") - F.col("rows_before")).alias("growth"))
 
 
-def missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """OK event ids that a replay did not leave in the store (none when it is right)."""
     routed = routed_log(spark, data_dir)
     out = jobs.replay_backfill_job(spark, routed, _stored(data_dir))

@@ -11,7 +11,7 @@ from fleetstream.plans.oracle import ORACLE_SQL
 
 TABLES = ["telemetry_log", "stored_events", "fault_log", "offset_commits", "sink_writes"]
 REPORTS = {
-    "read_raw_log": reports.read_raw,
+    "read_raw_log": reports.read_raw_log,
     "redelivered_positions": reports.redelivered_positions,
     "offset_gap_audit": reports.offset_gap_audit,
     "idle_partitions": reports.idle_partitions,

@@ -50,7 +50,7 @@ def test_replay_changes_only_what_it_must(spark):
     audit = reports.delivery_audit(spark, d).first()
     assert audit.missing_ids == 0 and audit.growth == added
     assert reports.duplicate_key_audit(spark, d).count() == 0
-    assert reports.missing_ids(spark, d).count() == 0
+    assert reports.delivery_missing_ids(spark, d).count() == 0
 
 
 def test_replay_result_is_store_plus_first_ok_rows(spark):
