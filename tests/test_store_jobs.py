@@ -125,3 +125,16 @@ def test_dead_letter_bytes_are_standard_base64(spark):
     for r in reports.dead_letter_export(spark, d).collect():
         v = raw[(r.topic_partition, r.log_offset)]
         assert r.raw_value_base64 == (None if v is None else base64.b64encode(v).decode())
+
+
+def test_topic_shaped_outputs(spark, scratch):
+    d = data_dir("sf0.001")
+    letters = files.dead_letters(routed_log(spark, d))
+    records = files.dead_letter_records(letters).collect()
+    assert len(records) == letters.count() and all(r.key is None for r in records)
+    parsed = [json.loads(bytes(r.value)) for r in records]
+    assert all({"reason", "raw_value_base64", "value_json"} <= set(p) for p in parsed)
+    enc = reports.encode_records(spark, d)
+    path = files.write_records(enc, f"{scratch}/backfill", 0)
+    back = spark.read.parquet(path)
+    assert back.columns == ["key", "value"] and back.count() == enc.count()
