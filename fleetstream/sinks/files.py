@@ -51,7 +51,8 @@ def write_dead_letters(letters: DataFrame, target: str, batch_id: int) -> str:
 
 def dead_letter_records(letters: DataFrame) -> DataFrame:
     """Dead letters as topic records: no key, the JSON text (with reason and bytes) as value."""
-    value = F.to_json(F.struct(*[F.col(c) for c in letters.columns]))
+    value = F.to_json(F.struct(*[F.col(c) for c in letters.columns]),
+                      {"ignoreNullFields": "false"})
     return letters.select(F.lit(None).cast("binary").alias("key"),
                           F.encode(value, "UTF-8").alias("value"))
 
