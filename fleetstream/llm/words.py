@@ -54,8 +54,8 @@ class Texts:
     """The bytes of some whole texts and where each begins."""
 
     def __init__(self, column: pa.Array, lower: bool = False):
-        """Null texts count as empty."""
-        column = pc.fill_null(column.cast(pa.large_string()), "")
+        """Null texts count as empty; a column of bytes does as well."""
+        column = pc.fill_null(column.cast(pa.large_binary()), b"")
         offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
         data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
         self.data = LOWER[data] if lower else data
