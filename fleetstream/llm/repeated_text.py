@@ -20,15 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstream.llm.run_index import MAX_BYTES, repeated_starts
+from fleetstream.llm.run_index import repeated_starts
 from fleetstream.llm.words import Texts, per_pass
 from fleetstream.session import materialize
 from fleetstream.sources.tables import table_path
 
 LENGTH = 200
 _SEED = 32
-#: A seed with more different segments than this is counted string by string instead of indexed.
-CROWD = 300
+#: Bytes of segments that share an index, unless one seed has more.
+_INDEX_BYTES = 1 << 19
+#: A seed with more different segments than this wouldn't fit into one index and is counted string by string.
+CROWD = 2800
 
 
 def segments(texts: Texts, length: int = LENGTH) -> dict[str, np.ndarray]:
@@ -102,7 +104,7 @@ def _search(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         for _, group in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["seed"]):
             rows = list({row["content"]: row for row in group}.values())
             more = sum(2 * len(row["bytes"]) for row in rows)
-            if size + more >= MAX_BYTES:
+            if size + more >= _INDEX_BYTES:
                 yield flags(ready)
                 ready, size = [], 0
             ready += rows
@@ -150,7 +152,9 @@ def find_repeats(documents: DataFrame, length: int = LENGTH, crowd: int = CROWD)
     A mark has the place of a segment and a bit for each string in it.
     """
     long = _keyed(documents.select("doc_id", "text")).where(F.octet_length("text") >= length).select("row", "text")
-    often = long.mapInArrow(per_pass(_list_segments(length, ["seed"])), "seed bigint").groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
+    seeds = long.mapInArrow(per_pass(_list_segments(length, ["seed"])), "seed bigint")
+    # Written first, so that the join below reads plain shuffles, which Spark can split where a seed is frequent.
+    often = materialize(seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "seeds")
     columns = "row bigint, start bigint, strings bigint, seed bigint, content bigint"
     listed = long.mapInArrow(per_pass(_list_segments(length, ["row", "start", "strings", "seed", "content"])), columns)
     found = materialize(listed.join(often, "seed"), "segments")

@@ -16,8 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 
 #: An index has fewer bytes than this: three numbers up to it fit into one 64-bit sort key.
-MAX_BYTES = 1 << 19
-_BITS = np.uint64(19)
+MAX_BYTES = 1 << 21
 
 
 def suffix_order(data: np.ndarray, left: np.ndarray) -> np.ndarray:
@@ -27,15 +26,19 @@ def suffix_order(data: np.ndarray, left: np.ndarray) -> np.ndarray:
     of equal strings the earlier one comes first.
     """
     n = len(data)
+    if n >= MAX_BYTES:
+        raise ValueError(f"an index takes fewer than {MAX_BYTES} bytes")
+    bits, low = np.uint64(n.bit_length()), np.uint64((1 << n.bit_length()) - 1)
+    width = (64 - n.bit_length()) // 9  # letters that fit beside a position
     place = np.arange(n, dtype=np.uint64)
-    letters = np.concatenate([data.astype(np.uint64) + np.uint64(1), np.zeros(5, np.uint64)])
+    letters = np.concatenate([data.astype(np.uint64) + np.uint64(1), np.zeros(width, np.uint64)])
     key = np.zeros(n, np.uint64)
-    for i in range(5):
+    for i in range(width):
         key = key << np.uint64(9) | np.where(left > i, letters[i : i + n], 0)
-    rank, width = np.zeros(n + 1, np.uint64), 5
-    key = np.sort(key << _BITS | place)
-    order = (key & np.uint64(MAX_BYTES - 1)).astype(np.int64)
-    key >>= _BITS
+    rank = np.zeros(n + 1, np.uint64)
+    key = np.sort(key << bits | place)
+    order = (key & low).astype(np.int64)
+    key >>= bits
     settled = left[order] < width
     open_ = np.arange(n)  # places in the order that are not final
     while True:
@@ -47,9 +50,9 @@ def suffix_order(data: np.ndarray, left: np.ndarray) -> np.ndarray:
             return order
         at = order[open_]
         further = np.where(left[at] > width, rank[np.minimum(at + width, n)] + np.uint64(1), np.uint64(0))
-        key = np.sort((rank[at] << _BITS | further) << _BITS | at.astype(np.uint64))
-        order[open_] = at = (key & np.uint64(MAX_BYTES - 1)).astype(np.int64)
-        key >>= _BITS
+        key = np.sort((rank[at] << bits | further) << bits | at.astype(np.uint64))
+        order[open_] = at = (key & low).astype(np.int64)
+        key >>= bits
         width *= 2
         settled = left[at] < width
 
