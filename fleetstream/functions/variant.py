@@ -72,7 +72,13 @@ def epoch_field(v: Column, t: Column | None = None) -> tuple[Column, Column]:
 
 
 def _text_to_epoch(text: Column) -> Column:
-    return text.try_cast("decimal(38,9)").try_cast("bigint")
+    """The number in a text without its fraction.
+
+    A cast would round digits beyond the decimal's scale, so a plain
+    number's fraction is cut off before it.
+    """
+    plain = F.regexp_replace(text, r"^(\s*[+-]?\d+)\.\d*(\s*)$", "$1$2")
+    return plain.try_cast("decimal(38,9)").try_cast("bigint")
 
 
 def object_field(v: Column, json_text: Column | None = None) -> tuple[Column, Column]:

@@ -18,17 +18,27 @@ from fleetstream.sources.tables import read_raw_log, table_path
 _CACHE: dict[tuple, DataFrame] = {}
 
 
-def _signature(spark: SparkSession, path: str) -> tuple:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a folder of files rather than one file."""
+    fs, p = _file_system(spark, path)
+    return fs.getFileStatus(p).isDirectory()
+
+
+def signature(spark: SparkSession, path: str) -> tuple:
+    """Changes whenever the table's files do."""
+    fs, p = _file_system(spark, path)
     summary = fs.getContentSummary(p)
     status = fs.getFileStatus(p)
     return (summary.getLength(), summary.getFileCount(), status.getModificationTime())
 
 
 def _memo(spark: SparkSession, kind: str, path: str, config: RouteConfig, build) -> DataFrame:
-    key = (spark.sparkContext.applicationId, kind, path, _signature(spark, path), config)
+    key = (spark.sparkContext.applicationId, kind, path, signature(spark, path), config)
     hit = _CACHE.get(key)
     if hit is None:
         hit = build()

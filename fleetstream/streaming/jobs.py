@@ -12,8 +12,16 @@ is carried from batch to batch in small tables kept next to the outputs:
 
 * the greatest event time seen so far (the watermark source);
 * the admissions still remembered (``a + ttl`` after the latest arrival);
-* the highest processed offset per partition, to drop redelivered records;
-* the cumulative per-vehicle counters.
+* the cumulative per-vehicle counters;
+* per partition, the first offset not yet received and how far its arrival
+  times have got without a gap (its frontier);
+* the records that wait, and the positions routed beyond a gap.
+
+Partitions are read at different speeds, and files may hold offsets in any
+order.  A record is therefore routed only once every partition has reached
+a later arrival time; until then it waits.  ``finish`` routes what still
+waits when the input has ended, and ``max_wait_ms`` bounds the wait for a
+partition that has gone silent.
 
 Batch ``n`` reads the state committed by the latest finished batch before
 it and commits its own state and outputs as attempts of batch id ``n``
@@ -21,8 +29,8 @@ it and commits its own state and outputs as attempts of batch id ``n``
 re-runs an uncommitted batch with the same id) commits new attempts that
 replace its earlier ones, so nothing is counted or stored twice and
 nothing is deleted; Spark's checkpoint keeps the source offsets.
-Batches are assumed to arrive in arrival order, which holds for a topic
-read in offset order and for log files split by arrival time.
+Micro-batch ``n`` writes under the number ``2 n``, and what ``finish`` routes
+after it under ``2 n + 1``.
 """
 
 from __future__ import annotations
@@ -39,26 +47,38 @@ from fleetstream.operators.metrics import vehicle_stats_lines
 from fleetstream.operators.routing import _assign, duplicate_flags, prepare
 from fleetstream.operators.watermark import global_watermark, watermark_source
 from fleetstream.plans.jobs import _ok_rows, run_concurrently, side_output_tasks
+from fleetstream.plans.routed import is_folder, signature
 from fleetstream.session import ensure_checkpoint_dir, materialize, scratch_path
 from fleetstream.sinks.batches import BatchFolders
 from fleetstream.sinks.store import EventStore
 from fleetstream.sources.tables import stream_raw_log, table_path
 
 # Tables carried from one micro-batch to the next.
-_STATE = ("seen", "admissions", "offsets", "counters")
+_STATE = ("seen", "admissions", "counters", "frontiers", "waiting", "ahead")
+_RAW_COLUMNS = [f.name for f in S.RAW_LOG.fields]
+_FRONTIER = "topic_partition int, next_offset bigint, reached_ms bigint"
+_AHEAD = "topic_partition int, log_offset bigint, arrival_ms bigint"
 
 
 @dataclass
 class StreamJob:
-    """One stream job instance: its source, store and output folders."""
+    """One stream job instance: its source, store and output folders.
+
+    The source is a folder with files of the raw log, or any streaming
+    DataFrame with its columns, such as ``read_kafka_raw_log`` gives.
+    ``starts`` has the first offset of each partition, so the job knows
+    which partitions to wait for; for a folder it is read from the files.
+    """
 
     spark: SparkSession
-    source_dir: str
+    source: str | DataFrame
     stored_paths: list[str]
     out_root: str
     config: RouteConfig = DEFAULT
     source_glob: str | None = None
     max_files_per_trigger: int | None = None
+    starts: dict[int, int] | None = None
+    max_wait_ms: int | None = None
     batches: list[int] = field(default_factory=list)
 
     # -- folders ------------------------------------------------------------
@@ -79,17 +99,86 @@ class StreamJob:
         last = earlier[-1]
         return {name: self.spark.read.parquet(committed[name][last]) for name in _STATE}
 
+    # -- which records are due --------------------------------------------------
+    def _known_starts(self) -> dict[int, int]:
+        """The first offset of each partition; one row per partition reaches the driver."""
+        if self.starts is None:
+            if not isinstance(self.source, str):
+                return {}
+            reader = self.spark.read.schema(S.RAW_LOG)
+            if self.source_glob:
+                reader = reader.option("pathGlobFilter", self.source_glob)
+            rows = (reader.parquet(self.source).groupBy("topic_partition")
+                    .agg(F.min("log_offset").alias("first")).collect())
+            self.starts = {r["topic_partition"]: r["first"] for r in rows}
+        return self.starts
+
+    def _receive(self, raw: DataFrame, state: dict[str, DataFrame] | None, everything: bool):
+        """The records that are due, and the new frontiers, waiting records and positions ahead."""
+        spark = self.spark
+        before = {r["topic_partition"]: r for r in state["frontiers"].collect()} if state else {}
+        starts = {p: (r["next_offset"], r["reached_ms"]) for p, r in before.items()}
+        for partition, first in self._known_starts().items():
+            starts.setdefault(partition, (first, None))
+        if self.starts is None:
+            for r in raw.groupBy("topic_partition").agg(F.min("log_offset").alias("first")).collect():
+                starts.setdefault(r["topic_partition"], (r["first"], None))
+        known = spark.createDataFrame([(p, *at) for p, at in starts.items()], _FRONTIER)
+        new = (raw.join(F.broadcast(known), on="topic_partition", how="left")
+               .filter(F.col("next_offset").isNull() | (F.col("log_offset") >= F.col("next_offset")))
+               .select(*_RAW_COLUMNS))
+        if state:
+            new = new.join(state["ahead"].select(*S.POSITION), on=S.POSITION, how="left_anti")
+            new = new.select(*_RAW_COLUMNS).unionByName(state["waiting"])
+        pool = materialize(new.dropDuplicates(S.POSITION), "stream-received")
+
+        held = pool.select(*S.POSITION, "arrival_ms")
+        if state:
+            held = held.unionByName(state["ahead"])
+        followed = held.select("topic_partition", (F.col("log_offset") - 1).alias("log_offset"))
+        ends = held.join(followed.withColumn("_followed", F.lit(True)), on=S.POSITION, how="left")
+        # One row per partition: its first offset held, and where the run of offsets ends.
+        runs = ends.groupBy("topic_partition").agg(
+            F.min("log_offset").alias("first"), F.max("arrival_ms").alias("newest"),
+            F.min(F.when(F.col("_followed").isNull(), F.struct("log_offset", "arrival_ms"))).alias("end"))
+        newest = None
+        for r in runs.collect():
+            newest = max(r["newest"], newest or r["newest"])
+            if r["first"] <= starts.get(r["topic_partition"], (r["first"],))[0]:
+                starts[r["topic_partition"]] = (r["end"]["log_offset"] + 1, r["end"]["arrival_ms"])
+        reached = [at[1] for at in starts.values()]
+        due_before = min(reached) if reached and None not in reached else None
+        if self.max_wait_ms is not None and newest is not None:
+            due_before = max(newest - self.max_wait_ms, due_before or 0)
+        due = F.lit(everything) | F.coalesce(F.col("arrival_ms") < F.lit(due_before).cast("bigint"),
+                                             F.lit(False))
+        frontiers = spark.createDataFrame([(p, *at) for p, at in starts.items()], _FRONTIER)
+        routed_held = pool.filter(due).select(*S.POSITION, "arrival_ms")
+        if state:
+            routed_held = routed_held.unionByName(state["ahead"])
+        ahead = (routed_held.join(F.broadcast(frontiers), on="topic_partition")
+                 .filter(F.col("log_offset") >= F.col("next_offset"))
+                 .select(*S.POSITION, "arrival_ms"))
+        return pool.filter(due), {"frontiers": frontiers, "waiting": pool.filter(~due), "ahead": ahead}
+
     # -- the micro-batch ------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Route what is due after this micro-batch and write all outputs."""
+        self._process(batch.select(*_RAW_COLUMNS), 2 * batch_id)
+        self.batches.append(batch_id)
+
+    def finish(self) -> None:
+        """Route the records that still wait, once the input has ended."""
+        last = max(self._folders("state/waiting").batch_ids(), default=None)
+        if last is None or self._read_state(last + 1)["waiting"].isEmpty():
+            return
+        self._process(self.spark.createDataFrame([], S.RAW_LOG), last + 1 if last % 2 == 0 else last,
+                      everything=True)
+
+    def _process(self, raw: DataFrame, batch_id: int, everything: bool = False) -> None:
         spark, cfg = self.spark, self.config
         state = self._read_state(batch_id)
-        raw = batch.select(*[f.name for f in S.RAW_LOG.fields])
-        if state is not None:
-            # Positions at or below a partition's processed offset were
-            # handled by an earlier batch: this is a redelivery.
-            raw = (raw.join(F.broadcast(state["offsets"]), on="topic_partition", how="left")
-                   .filter(F.col("_high").isNull() | (F.col("log_offset") > F.col("_high")))
-                   .drop("_high"))
+        raw, received = self._receive(raw, state, everything)
         prepared = prepare(raw)
         seen_max = state["seen"].first()["seen_max"] if state is not None else None
         prior = state["admissions"] if state is not None else None
@@ -133,12 +222,7 @@ class StreamJob:
         # Ids whose time-to-live ended by the latest arrival are forgotten; a
         # batch with no new records (only redeliveries) keeps them all.
         live = live.filter(now.isNull() | (F.col("admitted_ms") + F.lit(cfg.ttl_ms) > now))
-        offsets = routed.groupBy("topic_partition").agg(F.max("log_offset").alias("_high"))
-        if state is not None:
-            offsets = (state["offsets"].unionByName(offsets).groupBy("topic_partition")
-                       .agg(F.max("_high").alias("_high")))
-        new_state = {"seen": seen,
-                     "admissions": live, "offsets": offsets, "counters": counters}
+        new_state = {"seen": seen, "admissions": live, "counters": counters, **received}
 
         def write_stats():
             stats = vehicle_stats_lines(
@@ -156,11 +240,12 @@ class StreamJob:
             write_stats)
         run_concurrently(*[(lambda n=n: self._folders(f"state/{n}").write(new_state[n], batch_id))
                            for n in _STATE])
-        self.batches.append(batch_id)
 
     # -- running --------------------------------------------------------------
     def stream(self) -> DataFrame:
-        return stream_raw_log(self.spark, self.source_dir, self.max_files_per_trigger,
+        if not isinstance(self.source, str):
+            return self.source
+        return stream_raw_log(self.spark, self.source, self.max_files_per_trigger,
                               self.source_glob)
 
     def start(self, available_now: bool = True, processing_time: str = "3 seconds") -> StreamingQuery:
@@ -172,10 +257,16 @@ class StreamJob:
             processingTime=processing_time)
         return writer.start()
 
-    def run_available(self) -> "StreamJob":
-        """Process every record available now, then stop."""
+    def run_available(self, finish: bool = True) -> "StreamJob":
+        """Process every record available now, then stop.
+
+        With ``finish`` the input is taken as ended; without, records that
+        other partitions may still precede wait for the next run.
+        """
         query = self.start(available_now=True)
         query.awaitTermination()
+        if finish:
+            self.finish()
         return self
 
     # -- results --------------------------------------------------------------
@@ -204,12 +295,15 @@ _RUNS: dict[tuple, StreamJob] = {}
 
 
 def _run(spark: SparkSession, data_dir: str) -> StreamJob:
-    """One stream run over a data folder's log per session."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """One stream run over each state of a data folder's log per session."""
+    path = table_path(data_dir, "telemetry_log")
+    key = (spark.sparkContext.applicationId, path, signature(spark, path))
     job = _RUNS.get(key)
     if job is None:
-        job = StreamJob(spark, data_dir, [table_path(data_dir, "stored_events")],
-                        scratch_path(spark, "stream"), source_glob="telemetry_log.parquet")
+        # A stream reads folders, so a log in one file is picked out of its folder.
+        source, glob = (path, None) if is_folder(spark, path) else (data_dir, path.rsplit("/", 1)[1])
+        job = StreamJob(spark, source, [table_path(data_dir, "stored_events")],
+                        scratch_path(spark, "stream"), source_glob=glob)
         job.run_available()
         _RUNS[key] = job
     return job

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from conftest import data_dir, data_root
 from fleetstream.plans import reports
+from fleetstream.streaming import jobs
 from fleetstream.streaming.jobs import StreamJob
 
 
@@ -78,12 +79,50 @@ def test_batch_of_only_redeliveries_keeps_the_state(spark, scratch):
     folder = data_dir("sf0.001")
     parts = _split_log(f"{folder}/telemetry_log.parquet", f"{scratch}/log", 2)
     job = _job(spark, f"{scratch}/log", f"{scratch}/out", folder).run_available()
-    before = job._read_state(2)
+    before = job._read_state(4)
     # Every record of this batch was processed already: a redelivery.
     again = pq.read_table(parts[1]).to_pandas()
     job.process_batch(spark.createDataFrame(again, schema=reports.S.RAW_LOG), 2)
-    after = job._read_state(3)
-    for name in ("admissions", "offsets", "counters", "seen"):
+    after = job._read_state(5)
+    for name in ("admissions", "frontiers", "counters", "seen", "waiting", "ahead"):
         assert _rows(after[name]) == _rows(before[name])
     assert _rows(job.store.read()) == _rows(reports.replay_backfill_job(spark, folder))
     assert _rows(job.route_metrics()) == _rows(reports.route_metrics(spark, folder))
+
+
+def _assert_equals_batch(spark, job, folder):
+    assert _rows(job.route_metrics()) == _rows(reports.route_metrics(spark, folder))
+    assert _rows(job.vehicle_counters()) == _rows(reports.vehicle_counters(spark, folder))
+    assert _rows(job.store.read()) == _rows(reports.replay_backfill_job(spark, folder))
+
+
+def _write_parts(table, keys: list[int], dest: str) -> None:
+    """One file, and so one micro-batch, for each different key."""
+    os.makedirs(dest)
+    for number, key in enumerate(sorted(set(keys))):
+        path = f"{dest}/part-{number:03d}.parquet"
+        pq.write_table(table.filter([k == key for k in keys]), path)
+        os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
+
+
+def test_partitions_read_one_after_the_other(spark, scratch):
+    folder = data_dir("sf0.001")
+    table = pq.read_table(f"{folder}/telemetry_log.parquet")
+    _write_parts(table, table.column("topic_partition").to_pylist(), f"{scratch}/log")
+    _assert_equals_batch(spark, _job(spark, f"{scratch}/log", f"{scratch}/out", folder).run_available(), folder)
+
+
+def test_files_with_interleaved_offsets(spark, scratch):
+    folder = data_dir("sf0.001")
+    table = pq.read_table(f"{folder}/telemetry_log.parquet")
+    _write_parts(table, [x % 3 for x in table.column("log_offset").to_pylist()], f"{scratch}/log")
+    _assert_equals_batch(spark, _job(spark, f"{scratch}/log", f"{scratch}/out", folder).run_available(), folder)
+
+
+def test_log_in_a_folder_of_files_and_a_source_passed_in(spark, scratch):
+    folder = data_dir("sf0.001")
+    for name in ("telemetry_log", "stored_events"):
+        spark.read.parquet(f"{folder}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/data/{name}.parquet")
+    assert _rows(jobs.telemetry_stream_job(spark, f"{scratch}/data")) == _rows(reports.replay_backfill_job(spark, folder))
+    source = spark.readStream.schema(reports.S.RAW_LOG).parquet(f"{scratch}/data/telemetry_log.parquet")
+    _assert_equals_batch(spark, StreamJob(spark, source, [f"{folder}/stored_events.parquet"], f"{scratch}/out").run_available(), folder)
