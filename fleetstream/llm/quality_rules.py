@@ -64,12 +64,16 @@ class Limits:
 
 
 def histograms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, counts of character classes (by character) and of common words."""
+    """Per text, counts of character classes and of common words."""
+    return class_counts(texts), _common_words(texts)
+
+
+def class_counts(texts: Texts) -> np.ndarray:
+    """Per text, how many characters of each class it has."""
     n = len(texts)
     chars = np.flatnonzero(_NOT_CONTINUED[texts.data])
     owner = np.repeat(np.arange(n), np.diff(np.searchsorted(chars, texts.offsets)))
-    classes = np.bincount(owner * N_CLASSES + _CLASS_OF[texts.data[chars]], minlength=n * N_CLASSES).reshape(n, N_CLASSES)
-    return classes, _common_words(texts)
+    return np.bincount(owner * N_CLASSES + _CLASS_OF[texts.data[chars]], minlength=n * N_CLASSES).reshape(n, N_CLASSES)
 
 
 def _common_words(texts: Texts) -> np.ndarray:
@@ -95,34 +99,41 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 
 def language_references(documents: DataFrame, limits: Limits = Limits()) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The two summed histograms of each language, over all documents that name one.
+    """The two summed histograms of each language, over its documents that are not unusual themselves.
 
-    Unusual documents blur the sums.  A second pass therefore sums again
-    over the documents that lie within the limits of the first sums.
+    What is usual follows from the median share of each character class
+    among a language's documents, which neither very long nor many odd ones
+    can shift far.  Only short rows, one per language, reach the driver.
     """
-    return _summed(documents, limits, _summed(documents, limits, []))
-
-
-def _summed(documents: DataFrame, limits: Limits, near: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Histograms summed by language; only one short row per language reaches the driver."""
-    schema = "lang string, classes array<bigint>, common array<bigint>"
+    named = documents.where("lang is not null and text is not null").select("lang", "text")
+    centres = _median_classes(named)
 
     def count(rows: pa.RecordBatch) -> pa.RecordBatch:
         languages = rows.column("lang").dictionary_encode()
-        index = languages.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         classes, common = histograms(Texts(rows.column("text")))
-        if near:
-            index = np.where(nearest(classes, common, near)[0] <= limits.max_class_distance, index, -1)
+        usual = np.min([distance(classes, centre) for centre in centres], axis=0) <= limits.max_class_distance
+        index = np.where(usual, languages.indices.to_numpy(zero_copy_only=False), -1)
         summed = [[h[index == i].sum(axis=0) for i in range(len(languages.dictionary))] for h in (classes, common)]
         return pa.record_batch([languages.dictionary.cast(pa.string()), *(pa.array([x.tolist() for x in h], pa.list_(pa.int64())) for h in summed)], ["lang", "classes", "common"])
 
-    parts = documents.where("lang is not null and text is not null").select("lang", "text").mapInArrow(per_pass(count), schema)
-
     def summed(column: str, width: int) -> F.Column:
         return F.array(*(F.sum(F.col(column)[i]) for i in range(width))).alias(column)
 
+    parts = named.mapInArrow(per_pass(count), "lang string, classes array<bigint>, common array<bigint>")
     rows = parts.groupBy("lang").agg(summed("classes", N_CLASSES), summed("common", len(_LISTED) + 1)).orderBy("lang").collect()
-    return [(np.array(row["classes"]), np.array(row["common"])) for row in rows]
+    return [(np.array(row["classes"]), np.array(row["common"])) for row in rows if sum(row["classes"])]
+
+
+def _median_classes(named: DataFrame) -> list[np.ndarray]:
+    """Per language, the median share of each character class among its documents."""
+
+    def shares(rows: pa.RecordBatch) -> pa.RecordBatch:
+        classes = class_counts(Texts(rows.column("text")))
+        return pa.record_batch([rows.column("lang"), *(pa.array(x) for x in (classes / np.maximum(classes.sum(axis=1, keepdims=True), 1)).T)], ["lang", *names])
+
+    names = [f"class_{i}" for i in range(N_CLASSES)]
+    found = named.mapInArrow(per_pass(shares), "lang string, " + ", ".join(f"{name} double" for name in names))
+    return [np.array(row[1:]) for row in found.groupBy("lang").agg(*(F.percentile_approx(name, 0.5) for name in names)).orderBy("lang").collect()]
 
 
 def nearest(classes: np.ndarray, common: np.ndarray, references: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
