@@ -28,11 +28,6 @@ class RouteConfig:
     # Number of range partitions used by ordered scans; None means the
     # session's spark.sql.shuffle.partitions.
     scan_ranges: int | None = None
-    # Ordered scans over inputs the optimizer estimates at or below this
-    # many bytes run as one plain window; 0 always uses the distributed
-    # path; None takes the session setting fleetstream.scan.localBytes
-    # (default 32 MB).
-    scan_local_bytes: int | None = None
     dlq_advances_watermark: bool = False
 
     @property

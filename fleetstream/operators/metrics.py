@@ -22,6 +22,7 @@ from fleetstream.operators.dedup import flag_duplicates
 from fleetstream.operators.routing import late_flag
 from fleetstream.operators.scan import Scan, ordered_scan
 from fleetstream.schema import ARRIVAL_ORDER, DLQ, DUP, LATE, OK, POSITION
+from fleetstream.session import materialize
 
 
 def _count_route(route: str):
@@ -84,8 +85,7 @@ def vehicle_stats_lines(routed: DataFrame, every: int = DEFAULT.stats_every,
                             Scan("duplicates", "_dup", "sum_upto"),
                             Scan("late", "_late", "sum_upto")],
                            segment_cols=["vehicle_id"], keep_cols=["route"],
-                           num_ranges=config.scan_ranges,
-                         local_bytes=config.scan_local_bytes)
+                           num_ranges=config.scan_ranges)
     total = F.col("processed") + F.col("duplicates") + F.col("late")
     hits = counted.filter((F.col("route") == F.lit(OK)) & (total % F.lit(every) == 0))
     return hits.select(*POSITION, "vehicle_id", "processed", "duplicates", "late",
@@ -120,8 +120,7 @@ def metric_series(routed: DataFrame, step_ms: int = 5_000,
                                            Scan("events_duplicate", "_dup", "sum_upto"),
                                            Scan("events_late", "_late", "sum_upto"),
                                            Scan("events_dlq", "_dlq", "sum_upto")],
-                           num_ranges=config.scan_ranges,
-                         local_bytes=config.scan_local_bytes)
+                           num_ranges=config.scan_ranges)
     return running.select(((F.col("k") + 1) * F.lit(step_ms)).alias("window_end_ms"),
                           "events_processed", "events_duplicate", "events_late", "events_dlq")
 
@@ -140,28 +139,28 @@ def watermark_lag(routed: DataFrame, window_ms: int = 60_000) -> DataFrame:
 
 
 def nearest_rank_values(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                        tie_cols: Sequence[str], quantiles: dict[str, Fraction],
+                        quantiles: dict[str, Fraction],
                         config: RouteConfig = DEFAULT) -> DataFrame:
     """Exact nearest-rank percentiles per group, without gathering a group.
 
-    The value at rank ``ceil(q * n)`` in ascending order is found by ranking
-    every row with a segmented ordered scan (ties broken by ``tie_cols``)
-    and keeping the rows whose rank is a target; a group holding most of
-    the rows is spread over many range partitions.
+    Rows are first counted per value, which combines map-side.  A running
+    sum over a group's different values then gives the ranks that each
+    value takes, and the value whose ranks include ``ceil(q * n)`` is kept.
     """
     group_cols = list(group_cols)
-    counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = ordered_scan(df.select(*group_cols, value_col, *tie_cols, F.lit(1).alias("_one")),
-                          [value_col, *tie_cols], [Scan("_rank", "_one", "sum_upto")],
-                          segment_cols=group_cols, num_ranges=config.scan_ranges,
-                         local_bytes=config.scan_local_bytes)
-    joined = ranked.join(counts, on=group_cols)
+    counted = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_count"))
+    counted = materialize(counted, "value-counts")
+    totals = counted.groupBy(*group_cols).agg(F.sum("_count").alias("_n"))
+    ranked = ordered_scan(counted, [value_col], [Scan("_rank", "_count", "sum_upto")],
+                          segment_cols=group_cols, keep_cols=["_count"],
+                          num_ranges=config.scan_ranges)
+    joined = ranked.join(totals, on=group_cols)
     cols = []
     for name, q in quantiles.items():
-        target = (F.col("_n") * F.lit(q.numerator) + F.lit(q.denominator - 1)) \
-            .cast("bigint") / F.lit(q.denominator)
-        target = F.floor(target).cast("bigint")
-        cols.append(F.max(F.when(F.col("_rank") == target, F.col(value_col))).alias(name))
+        target = F.floor((F.col("_n") * F.lit(q.numerator) + F.lit(q.denominator - 1))
+                         .cast("bigint") / F.lit(q.denominator)).cast("bigint")
+        here = (F.col("_rank") >= target) & (F.col("_rank") - F.col("_count") < target)
+        cols.append(F.max(F.when(here, F.col(value_col))).alias(name))
     return joined.groupBy(*group_cols).agg(*cols)
 
 
@@ -182,7 +181,7 @@ def latency_summary(routed: DataFrame, config: RouteConfig = DEFAULT) -> DataFra
     out = counts
     for kind in ("ingest", "arrival"):
         q = {f"{kind}_{k}_ms": v for k, v in _PERCENTILES.items()}
-        out = out.join(nearest_rank_values(delays, ["event_type"], f"{kind}_delay", POSITION, q,
+        out = out.join(nearest_rank_values(delays, ["event_type"], f"{kind}_delay", q,
                                            config), on="event_type", how="left")
     return out
 
@@ -216,7 +215,7 @@ def vehicle_quality_report(routed: DataFrame, config: RouteConfig = DEFAULT) ->
     ok = (rows.filter(F.col("route") == F.lit(OK))
           .select("vehicle_id", *POSITION, (F.col("arrival_ms") - F.col("event_time"))
                   .alias("delay")))
-    median = nearest_rank_values(ok, ["vehicle_id"], "delay", POSITION,
+    median = nearest_rank_values(ok, ["vehicle_id"], "delay",
                                  {"median_delay_ms": Fraction(1, 2)}, config)
     return (counts.join(median, on="vehicle_id", how="left")
             .select("vehicle_id", "records", "ok", "duplicates", "late",
@@ -338,8 +337,7 @@ def end_to_end_latency(routed: DataFrame, writes: DataFrame,
                        F.lit(None).cast("bigint").alias("_neg_done"), "event_type", "event_time")
     scanned = ordered_scan(w_rows.unionByName(r_rows), ["_k", "_kind", "_t1", "_t2"],
                            [Scan("_visible_neg", "_neg_done", "max_upto")],
-                           keep_cols=["event_type", "event_time"], num_ranges=config.scan_ranges,
-                         local_bytes=config.scan_local_bytes)
+                           keep_cols=["event_type", "event_time"], num_ranges=config.scan_ranges)
     records = scanned.filter(F.col("_kind") == 1).select(
         "event_type", F.col("_t1").alias("topic_partition"), F.col("_t2").alias("log_offset"),
         (-F.col("_visible_neg") - F.col("event_time")).alias("latency_ms"))
@@ -349,7 +347,6 @@ def end_to_end_latency(routed: DataFrame, writes: DataFrame,
         F.count(F.col("latency_ms")).alias("visible_records"),
         F.max("latency_ms").alias("max_ms"))
     ranks = nearest_rank_values(visible, ["event_type"], "latency_ms",
-                                ["topic_partition", "log_offset"],
                                 {f"{k}_ms": v for k, v in _PERCENTILES.items()}, config)
     return counts.join(ranks, on="event_type", how="left").select(
         "event_type", "records", "visible_records", "p50_ms", "p95_ms", "p99_ms", "max_ms")
@@ -391,8 +388,7 @@ def vehicle_silence_gaps(routed: DataFrame, gap_ms: int = 300_000,
     """
     ok = routed.filter(F.col("route") == F.lit(OK)).select("vehicle_id", "event_time", *POSITION)
     prev = ordered_scan(ok, ["event_time", *POSITION], [Scan("_prev", "event_time", "max_before")],
-                        segment_cols=["vehicle_id"], num_ranges=config.scan_ranges,
-                         local_bytes=config.scan_local_bytes)
+                        segment_cols=["vehicle_id"], num_ranges=config.scan_ranges)
     gaps = prev.filter(F.col("event_time") - F.col("_prev") > F.lit(gap_ms))
     return gaps.select("vehicle_id", F.col("_prev").alias("silent_from_ms"),
                        F.col("event_time").alias("silent_to_ms"),

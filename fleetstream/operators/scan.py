@@ -67,22 +67,7 @@ def _running_agg(scan: Scan, w):
     return F.max(part).over(w)
 
 
-# Inputs the optimizer estimates at or below this size are scanned with one
-# plain window instead of the distributed path; the session setting
-# LOCAL_BYTES_KEY overrides it (0 always takes the distributed path).
-DEFAULT_LOCAL_BYTES = 32 * 1024 * 1024
-LOCAL_BYTES_KEY = "fleetstream.scan.localBytes"
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (very large when unknown)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 1 << 62
-
-
-def _value(sc: Scan, frame, carried_in=None):
+def _value(sc: Scan, frame, carried_in):
     src = F.col(sc.src)
     if sc.op == "max_before":
         local = F.max(src).over(frame.rowsBetween(Window.unboundedPreceding, -1))
@@ -91,8 +76,6 @@ def _value(sc: Scan, frame, carried_in=None):
     else:
         local = F.coalesce(F.sum(src).over(frame.rowsBetween(Window.unboundedPreceding, 0)),
                            F.lit(0))
-    if carried_in is None:
-        return local.cast("bigint").alias(sc.out)
     if sc.op == "sum_upto":
         return (local + F.coalesce(carried_in, F.lit(0))).cast("bigint").alias(sc.out)
     return F.greatest(local, carried_in).cast("bigint").alias(sc.out)
@@ -100,18 +83,12 @@ def _value(sc: Scan, frame, carried_in=None):
 
 def ordered_scan(df: DataFrame, order_cols: Sequence[str], scans: Sequence[Scan],
                  segment_cols: Sequence[str] = (), keep_cols: Sequence[str] = (),
-                 num_ranges: int | None = None,
-                 local_bytes: int | None = None) -> DataFrame:
+                 num_ranges: int | None = None) -> DataFrame:
     """Running aggregates over ``order_cols`` within each segment.
 
     ``order_cols`` must order the rows of a segment without ties.  The
     result has ``segment_cols``, ``order_cols``, ``keep_cols`` and one
-    column per scan; it holds one row per input row.  Inputs the optimizer
-    estimates at no more than ``local_bytes`` are scanned with one ordinary
-    window, bounded by that size like a broadcast threshold; larger ones
-    take the distributed path.  ``local_bytes`` defaults to the session
-    setting ``fleetstream.scan.localBytes``, else 32 MB; 0 always takes the
-    distributed path.
+    column per scan; it holds one row per input row.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -121,11 +98,6 @@ def ordered_scan(df: DataFrame, order_cols: Sequence[str], scans: Sequence[Scan]
     keep = [c for c in dict.fromkeys(keep_cols) if c not in keys]
     carried = [c for c in srcs if c not in keys and c not in keep]
     narrow = df.select(*keys, *keep, *carried)
-    if local_bytes is None:
-        local_bytes = int(spark.conf.get(LOCAL_BYTES_KEY, str(DEFAULT_LOCAL_BYTES)))
-    if local_bytes and estimated_bytes(narrow) <= local_bytes:
-        frame = (Window.partitionBy(*segment_cols) if segment_cols else Window).orderBy(*order_cols)
-        return narrow.select(*[F.col(c) for c in keys + keep], *[_value(sc, frame) for sc in scans])
     order = [F.col(k).asc_nulls_first() for k in keys]
     # Without a fixed count the range shuffle uses spark.sql.shuffle.partitions
     # and AQE merges neighbouring small ranges, which keeps every range

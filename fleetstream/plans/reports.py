@@ -23,6 +23,7 @@ from fleetstream.operators.watermark import partition_watermarks as _partition_m
 from fleetstream.plans import jobs
 from fleetstream.plans.routed import prepared_log, routed_log
 from fleetstream.sinks import files
+from fleetstream.sinks.state import LatestState
 from fleetstream.sinks.store import EventStore
 from fleetstream.session import scratch_path
 from fleetstream.sources.tables import (read_fault_log, read_offset_commits,
@@ -329,14 +330,17 @@ def storage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest accepted reading per vehicle and event type."""
-    return views.latest_state(routed_log(spark, data_dir))
+    """Latest accepted reading per vehicle and event type, upserted into a state table."""
+    table = LatestState(spark, scratch_path(spark, "latest-state"))
+    return table.upsert(views.latest_state(routed_log(spark, data_dir)), 0)
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows a replay appends to the store: first OK row per absent id."""
-    store = EventStore(spark, scratch_path(spark, "insert"), base_paths=[_stored(data_dir)])
-    return store.new_rows(jobs._ok_rows(routed_log(spark, data_dir))).select(*S.STORED_COLUMNS)
+    """Append to the store the first OK row of each absent id; returns the appended rows."""
+    root = scratch_path(spark, "insert")
+    store = EventStore(spark, root, base_paths=[_stored(data_dir)])
+    store.insert_if_absent(jobs._ok_rows(routed_log(spark, data_dir)), 0, count=False)
+    return EventStore(spark, root).read().select(*S.STORED_COLUMNS)
 
 
 def replay_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,8 +408,10 @@ def replay_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dead letters as JSON envelopes with reason and original bytes."""
-    return files.dead_letters(routed_log(spark, data_dir))
+    """Write dead letters as JSON envelopes with reason and original bytes; returns what was written."""
+    target = scratch_path(spark, "dead-letters")
+    files.write_dead_letters(files.dead_letters(routed_log(spark, data_dir)), target, 0)
+    return files.read_dead_letters(spark, target)
 
 
 def dead_letter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,18 +426,23 @@ def dead_letter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit lines for OK, LATE and DUP records."""
-    return files.audit_lines(routed_log(spark, data_dir))
+    """Write audit lines for OK, LATE and DUP records, one folder per route; returns them with their positions."""
+    lines = files.audit_lines(routed_log(spark, data_dir))
+    files.write_audit_lines(lines, scratch_path(spark, "audit"), 0)
+    return lines
 
 
 def late_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late records with the watermark they missed."""
-    return files.late_events(routed_log(spark, data_dir))
+    """Append late records to their table, with the watermark they missed; returns what was written."""
+    late = files.late_events(routed_log(spark, data_dir))
+    return spark.read.parquet(files.write_late_events(late, scratch_path(spark, "late"), 0))
 
 
 def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored events as keyed JSON records for a backfill."""
-    return files.encode_records(read_stored_events(spark, _stored(data_dir)))
+    """Write stored events as keyed JSON records for a backfill; returns them with their ids."""
+    records = files.encode_records(read_stored_events(spark, _stored(data_dir)))
+    files.write_records(records, scratch_path(spark, "records"), 0)
+    return records
 
 
 def store_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,15 +12,11 @@ import pytest
 
 import model
 from conftest import data_dir, data_root
-from fleetstream.operators.scan import LOCAL_BYTES_KEY
 from fleetstream.plans import reports
 
 FOLDERS = {"odd": lambda: f"{data_root()}/odd", "sf0.001": lambda: data_dir("sf0.001")}
 
 
-# Reports over the odd tables run every ordered scan on the distributed path;
-# those over sf0.001 let small inputs take the single-window path.
-DISTRIBUTED = {"odd": True, "sf0.001": False}
 
 
 @pytest.fixture(scope="module", params=sorted(FOLDERS))
@@ -30,18 +26,6 @@ def case(request):
     return d, raw, model.route(raw), request.param
 
 
-@pytest.fixture(autouse=True)
-def scan_mode(spark, request):
-    if "case" not in request.fixturenames:
-        yield
-        return
-    name = request.getfixturevalue("case")[3]
-    if DISTRIBUTED.get(name):
-        spark.conf.set(LOCAL_BYTES_KEY, "0")
-    yield
-    spark.conf.unset(LOCAL_BYTES_KEY)
-
-
 def _norm(v):
     if isinstance(v, float):
         return round(v, 9)

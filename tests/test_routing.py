@@ -127,15 +127,15 @@ def _compare_with_model(spark, path, config):
     assert not bad, bad[:5]
 
 
-@pytest.mark.parametrize("hot,local", [(256, None), (0, 0)])
-def test_matches_model_on_odd_tables(spark, hot, local):
+@pytest.mark.parametrize("hot", [256, 0])
+def test_matches_model_on_odd_tables(spark, hot):
     _compare_with_model(spark, f"{data_root()}/odd/telemetry_log.parquet",
-                        RouteConfig(hot_group_rows=hot, scan_local_bytes=local))
+                        RouteConfig(hot_group_rows=hot))
 
 
 def test_matches_model_at_smallest_scale_with_other_partitioning(spark):
     _compare_with_model(spark, f"{data_dir('sf0.001')}/telemetry_log.parquet",
-                        RouteConfig(scan_ranges=3, scan_local_bytes=0))
+                        RouteConfig(scan_ranges=3))
 
 
 def test_hot_group_of_copies_matches_the_model(spark):
@@ -152,7 +152,7 @@ def test_hot_group_of_copies_matches_the_model(spark):
         recs.append(record(envelope(event_id=f"n-{i % 200}", vehicle_id="VN", event_time=t), t,
                            10_000 + i, partition=i % 3))
     expected = {(r["topic_partition"], r["log_offset"]): r for r in model.route(recs)}
-    for config in (RouteConfig(hot_group_rows=256, scan_local_bytes=0),
+    for config in (RouteConfig(hot_group_rows=256),
                    RouteConfig(hot_group_rows=100_000)):
         got = route_events(frame(spark, recs), config).collect()
         bad = [(g.route, expected[(g.topic_partition, g.log_offset)]["route"]) for g in got
