@@ -19,8 +19,12 @@ def training_ids(labels: DataFrame, label: str, per_label: int) -> DataFrame:
     document with two labels counts for the smaller.
     """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out()).groupBy("doc_id").agg(F.min(label).alias(label))
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    return known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).drop("place")
+    rank = [F.xxhash64("doc_id"), F.col("doc_id")]
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(64))
+    for group in ([F.col(label), part], [F.col(label)]):  # first in 64 parts, so no task sees all of a frequent label
+        order = Window.partitionBy(*group).orderBy(*rank)
+        known = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).drop("place")
+    return known
 
 
 class Adam:
