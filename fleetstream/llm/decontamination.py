@@ -30,7 +30,7 @@ WINDOW = 10
 GAP = 64
 #: Words of test items that are searched for at once and sent to every task.
 QUERY_WORDS = 100_000
-_PART_BYTES = 8 << 20
+_PART_BYTES = 4 << 20
 
 
 def build_index(documents: DataFrame) -> DataFrame:
