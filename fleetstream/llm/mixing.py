@@ -4,7 +4,9 @@ Each source's share of the mix follows from its weight, whatever its size.
 A source that is larger than its share loses documents, a smaller one
 repeats them: with ``rate`` as target over size, every document is taken
 ``floor(rate)`` times, and once more with the fraction as probability.  The
-draw is a hash of the document's id, so reruns agree.
+draw is a hash of the document's id and a seed, so reruns agree.  A few long
+documents can move a small source far off its target, so several seeds are
+tried for each source and the one that comes nearest is used.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from fleetstream.sources.tables import table_path
 #: A source may be repeated this often at most.
 MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
+#: Seeds that are tried for each source.
+SEEDS = 16
 
 
 def word_count(text: Column | str = "text") -> Column:
@@ -47,28 +51,39 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     return levels.withColumn("level", level).select("source", "source_size", F.when(F.col("full"), F.col("most")).otherwise(F.col("level") * F.col("weight")).alias("target"))
 
 
-def copies(doc_id: Column | str, source_size: Column, target: Column, seed: int = 7) -> Column:
+def copies(doc_id: Column | str, source_size: Column, target: Column, seed: Column) -> Column:
     """How often the mix takes a document; rows with the same id are drawn alike."""
     rate = F.when(source_size > 0, target / source_size).otherwise(0.0)
-    draw = F.xxhash64(doc_id, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    draw = F.xxhash64(doc_id, seed).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
 
 
-def plan_mix(documents: DataFrame) -> DataFrame:
-    """Per document, its size, its source's size and target, and the words that the mix takes from it."""
-    sized = materialize(documents.select("doc_id", "source", word_count().alias("size")), "sizes")
+def source_plan(sized: DataFrame, seeds: int = SEEDS) -> DataFrame:
+    """``of, source_size, target, seed`` per source, from rows of ``doc_id, source, size``."""
     targets = source_targets(sized).withColumnRenamed("source", "of")
     joined = sized.join(targets, F.col("source").eqNullSafe(F.col("of")))
-    taken = F.col("size") * copies("doc_id", F.col("source_size"), F.col("target"))
+    taken = [F.sum(F.col("size") * copies("doc_id", F.col("source_size"), F.col("target"), F.lit(seed))) for seed in range(seeds)]
+    misses = F.array(*(F.struct(F.abs(words - F.col("target")).alias("miss"), F.lit(seed).alias("seed")) for seed, words in enumerate(taken)))
+    return joined.groupBy("of", "source_size", "target").agg(F.array_min(misses)["seed"].alias("seed"))
+
+
+def _sizes(documents: DataFrame) -> DataFrame:
+    return materialize(documents.select("doc_id", "source", word_count().alias("size")), "sizes")
+
+
+def plan_mix(documents: DataFrame) -> DataFrame:
+    """Per document, its size, its source's size and target, and the words that the mix takes from it."""
+    sized = _sizes(documents)
+    joined = sized.join(source_plan(sized), F.col("source").eqNullSafe(F.col("of")))
+    taken = F.col("size") * copies("doc_id", F.col("source_size"), F.col("target"), F.col("seed"))
     return joined.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
 def mix(documents: DataFrame) -> DataFrame:
     """The mixed corpus: every document as often as it is taken, with its columns and ``copy``, counted from 1."""
-    targets = source_targets(documents.select("source", word_count().alias("size")))
     rows = documents.select(F.struct("*").alias("row"))
-    joined = rows.join(targets, F.col("row.source").eqNullSafe(F.col("source")))
-    taken = joined.withColumn("copies", copies("row.doc_id", F.col("source_size"), F.col("target"))).where("copies > 0")
+    joined = rows.join(source_plan(_sizes(documents)), F.col("row.source").eqNullSafe(F.col("of")))
+    taken = joined.withColumn("copies", copies("row.doc_id", F.col("source_size"), F.col("target"), F.col("seed"))).where("copies > 0")
     columns = [F.col("row")[name].alias(name) for name in documents.columns if name != "copy"]
     return taken.select(*columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 

@@ -11,6 +11,8 @@ import numpy as np
 import pytest
 import xxhash
 
+from pyspark.sql import functions as F
+
 from fleetstream.llm import decontamination, license_scan, mixing, quality_rules, repeated_text, simhash
 from fleetstream.llm.components import connected_components
 from fleetstream.llm.run_index import repeated_starts
@@ -221,3 +223,11 @@ def test_mix(documents, nothing, texts):
     taken = Counter(row.doc_id for row in mixing.mix(documents).collect())
     assert all(taken[i] * size == found[i].taken for i, size in enumerate(sizes))
     assert mixing.plan_mix(nothing).count() == mixing.mix(nothing).count() == 0
+
+
+def test_mix_comes_near_its_targets(spark):
+    """Lengths differ by a factor of 200, so a single draw would often be off by more than this."""
+    rows = [(i, "ab"[i % 5 == 0], "word " * (1 + i * i * 37 % 200)) for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    for source in mixing.plan_mix(documents.withColumn("text", F.trim("text"))).groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect():
+        assert source.taken == pytest.approx(source.target, rel=0.03)
