@@ -25,7 +25,7 @@ from __future__ import annotations
 import math
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstream.config import DEFAULT, RouteConfig
@@ -33,6 +33,8 @@ from fleetstream.operators.scan import Scan, ordered_scan
 
 GROUP = ["vehicle_id", "event_id"]
 _ROW = ["arrival_ms", "topic_partition", "log_offset"]
+#: A large group's records are joined in this many shares.
+_SHARES = 32
 
 
 def flag_duplicates(events: DataFrame, ttl_ms: int = DEFAULT.ttl_ms,
@@ -55,12 +57,23 @@ def flag_duplicates(events: DataFrame, ttl_ms: int = DEFAULT.ttl_ms,
         return _fold_small(rows, ttl_ms, group_cols)
     hot_keys = (sizes.filter(F.col("count") > hot_group_rows).select(*group_cols)
                 .checkpoint(eager=True))
-    small = rows.join(hot_keys, on=group_cols, how="left_anti")
-    hot = rows.join(hot_keys, on=group_cols, how="left_semi")
+    dealt, keys = rows.withColumn("_share", _share()), [*group_cols, "_share"]
+    small = dealt.join(_for_every_share(hot_keys), on=keys, how="left_anti").drop("_share")
+    hot = dealt.join(_for_every_share(hot_keys), on=keys, how="left_semi").drop("_share")
     return _fold_small(small, ttl_ms, group_cols).unionByName(
         _hot_groups(hot, ttl_ms, group_cols))
 
 
+def _share() -> Column:
+    """Which share of its group a record belongs to, so that joins split large groups."""
+    return F.pmod(F.xxhash64("topic_partition", "log_offset"), F.lit(_SHARES)).cast("int")
+
+
+def _for_every_share(few: DataFrame) -> DataFrame:
+    """Rows about a group, of which there are few, repeated for each share of it."""
+    return few.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
+
+
 def _fold_small(rows: DataFrame, ttl_ms: int, group_cols: list[str]) -> DataFrame:
     """In-task fold over each group's sorted arrivals."""
     arrivals = F.array_sort(F.collect_list(F.struct(*_ROW)))
@@ -150,8 +163,9 @@ def _hot_groups(rows: DataFrame, ttl_ms: int, group_cols: list[str]) -> DataFram
     own_bucket = F.floor(F.col("a") / ttl).cast("bigint")
     adm_by_bucket = adm.select(*group_cols, "a",
                                F.explode(F.array(own_bucket, own_bucket + 1)).alias("b"))
-    with_b = rows.withColumn("b", F.floor(F.col("arrival_ms") / ttl).cast("bigint"))
-    latest = (with_b.join(adm_by_bucket, on=[*group_cols, "b"], how="left")
+    with_b = (rows.withColumn("b", F.floor(F.col("arrival_ms") / ttl).cast("bigint"))
+              .withColumn("_share", _share()))
+    latest = (with_b.join(_for_every_share(adm_by_bucket), on=[*group_cols, "b", "_share"], how="left")
               .groupBy(*group_cols, *_ROW)
               .agg(F.max(F.when(F.col("a") <= F.col("arrival_ms"), F.col("a"))).alias("latest")))
     flagged = latest.join(adm.select(*group_cols, "topic_partition", "log_offset",
