@@ -91,12 +91,10 @@ _FETCHED = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary())
 def _search(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Over segments sorted by seed: a flag per string, packed into bits, for segments that have a repeated one."""
 
-    def flags(rows: list[dict]) -> pa.RecordBatch:
+    def search(rows: list[dict]) -> pa.RecordBatch:
         # A segment that the corpus has more than once goes in twice, so that it meets itself.
-        strings = [row["bytes"] for row in rows for _ in range(min(row["copies"], 2))]
-        first = np.cumsum([0, *(min(row["copies"], 2) for row in rows)])
-        repeated = repeated_starts(strings, length) if strings else []
-        found = [(row["seed"], row["content"], np.packbits(repeated[i][: len(row["bytes"]) - length + 1]).tobytes()) for row, i in zip(rows, first, strict=False) if repeated[i].any()]
+        repeated = repeated_starts([row["bytes"] for row in rows], length, [min(row["copies"], 2) for row in rows]) if rows else []
+        found = [(row["seed"], row["content"], np.packbits(flags[: len(row["bytes"]) - length + 1]).tobytes()) for row, flags in zip(rows, repeated, strict=True) if flags.any()]
         return pa.record_batch([pa.array([x[i] for x in found], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.binary()))], ["seed", "content", "repeated"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,11 +103,11 @@ def _search(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             rows = list({row["content"]: row for row in group}.values())
             more = sum(2 * len(row["bytes"]) for row in rows)
             if size + more >= _INDEX_BYTES:
-                yield flags(ready)
+                yield search(ready)
                 ready, size = [], 0
             ready += rows
             size += more
-        yield flags(ready)
+        yield search(ready)
 
     return run
 

@@ -29,12 +29,14 @@ def suffix_order(data: np.ndarray, left: np.ndarray) -> np.ndarray:
     if n >= MAX_BYTES:
         raise ValueError(f"an index takes fewer than {MAX_BYTES} bytes")
     bits, low = np.uint64(n.bit_length()), np.uint64((1 << n.bit_length()) - 1)
-    width = (64 - n.bit_length()) // 9  # letters that fit beside a position
+    number = np.cumsum(np.bincount(data, minlength=256) > 0).astype(np.uint64)  # letters that occur, from 1 on
+    letter_bits = int(number[-1]).bit_length()
+    width = (64 - n.bit_length()) // letter_bits  # letters that fit beside a position
     place = np.arange(n, dtype=np.uint64)
-    letters = np.concatenate([data.astype(np.uint64) + np.uint64(1), np.zeros(width, np.uint64)])
+    letters = np.concatenate([number[data], np.zeros(width, np.uint64)])
     key = np.zeros(n, np.uint64)
     for i in range(width):
-        key = key << np.uint64(9) | np.where(left > i, letters[i : i + n], 0)
+        key = key << np.uint64(letter_bits) | np.where(left > i, letters[i : i + n], 0)
     rank = np.zeros(n + 1, np.uint64)
     key = np.sort(key << bits | place)
     order = (key & low).astype(np.int64)
@@ -71,9 +73,8 @@ class RunIndex:
     shared: np.ndarray
 
     @classmethod
-    def build(cls, data: np.ndarray, left: np.ndarray) -> tuple[RunIndex, np.ndarray]:
-        """The index of some strings laid end to end, and their suffix order."""
-        order = suffix_order(data, left)
+    def build(cls, data: np.ndarray, left: np.ndarray, order: np.ndarray) -> RunIndex:
+        """The index of some strings laid end to end, given their suffix order."""
         previous = np.where(order > 0, data[order - 1].astype(np.int16), -1)
         previous[(order > 0) & (left[order - 1] == 1)] = -1  # a string's first byte follows no letter
         head = np.ones(len(order), bool)
@@ -83,7 +84,7 @@ class RunIndex:
         shared = common_bytes(data, heads, before, np.minimum(left[heads], left[before]))
         shared[0] = 0
         by_place = np.argsort(heads)
-        return cls(previous[begins], begins, heads[by_place], shared[by_place]), order
+        return cls(previous[begins], begins, heads[by_place], shared[by_place])
 
     def matches(self, size: int) -> np.ndarray:
         """Per text position, the bytes shared with the string before it in suffix order."""
@@ -105,13 +106,37 @@ def common_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarra
     return np.minimum(length, most)
 
 
-def repeated_starts(strings: list[bytes], length: int) -> list[np.ndarray]:
-    """Per string, whether the ``length`` bytes from each place on stand at another place or in another string too."""
+def copied_order(order: np.ndarray, sizes: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """The suffix order after each string is laid down ``copies`` times in a row.
+
+    Copies of a suffix follow it directly, so none of them has to be sorted.
+    """
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    moved = (np.cumsum(sizes * copies) - sizes * copies - np.cumsum(sizes) + sizes)[owner] + np.arange(len(owner))
+    owner = owner[order]
+    times = copies[owner]
+    number = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    return np.repeat(moved[order], times) + number * np.repeat(sizes[owner], times)
+
+
+def repeated_starts(strings: list[bytes], length: int, copies: list[int] | None = None) -> list[np.ndarray]:
+    """Per string, whether the ``length`` bytes from each place on stand at another place or in another string too.
+
+    ``copies`` tells how often the index holds each string, once by default.
+    """
     sizes = np.array([len(x) for x in strings])
+    times = np.ones(len(strings), np.int64) if copies is None else np.array(copies)
     data = np.frombuffer(b"".join(strings), np.uint8)
-    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data))
-    index, order = RunIndex.build(data, left)
+    order = copied_order(suffix_order(data, _left(sizes)), sizes, times)
+    data = np.frombuffer(b"".join(x * n for x, n in zip(strings, times.tolist(), strict=True)), np.uint8)
+    index = RunIndex.build(data, _left(np.repeat(sizes, times)), order)
     shared = index.matches(len(data))[order] >= length
     repeated = np.zeros(len(data), bool)
     repeated[order] = shared | np.append(shared[1:], False)
-    return np.split(repeated, np.cumsum(sizes)[:-1])
+    ends = np.cumsum(sizes * times)
+    return [repeated[end - size : end] for end, size in zip(ends, sizes, strict=True)]
+
+
+def _left(sizes: np.ndarray) -> np.ndarray:
+    """Per byte of strings laid end to end, the bytes from there to the end of its string."""
+    return np.repeat(np.cumsum(sizes), sizes) - np.arange(sizes.sum())
