@@ -163,9 +163,13 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW,
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents without those that hold a test passage; documents without an id stay."""
-    hit = contamination(documents, items, window).where("n_hit > 0").select(F.col("doc_id").alias("hit_id")).distinct()
-    return documents.join(hit, documents["doc_id"] == F.col("hit_id"), "left_anti")
+    """The documents without those that hold a test passage.
+
+    The text decides, by its hash, so ids may be null or repeated.
+    """
+    text = F.xxhash64(documents["text"])
+    hit = contamination(documents.select(text.alias("doc_id"), "text"), items, window).where("n_hit > 0").select(F.col("doc_id").alias("hit_text")).distinct()
+    return documents.join(hit, text == F.col("hit_text"), "left_anti")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

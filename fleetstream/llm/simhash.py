@@ -152,13 +152,18 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, radius: int =
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """The documents without those that have a near-duplicate with a smaller id.
+    """One document of each group of near-duplicates: that with the smallest id.
 
-    Documents without an id stay, and rows with the same id stay together.
+    Rows are numbered first and judged one by one, so a repeated row goes,
+    and a document never goes because another one has the same id.  A row
+    without an id stays only if its whole group has none.
     """
-    found = near_duplicates(documents, shingle, radius)
-    extra = found.where("doc_id != component_id").select(F.col("doc_id").alias("extra_id")).distinct()
-    return documents.join(extra, documents["doc_id"] == F.col("extra_id"), "left_anti")
+    rows = materialize(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows")
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), shingle, radius)
+    ids = rows.select(F.col("row").alias("doc_id"), F.col("document.doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull(), "id", "doc_id")
+    first = found.join(ids, "doc_id").groupBy("component_id").agg(F.min(order)["doc_id"].alias("row"))
+    return rows.join(first, "row", "left_semi").select("document.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

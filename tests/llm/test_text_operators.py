@@ -101,7 +101,18 @@ def test_fingerprints_and_groups(documents, nothing, texts):
     assert simhash.near_duplicates(nothing).count() == 0
     kept = simhash.drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert {r.doc_id for r in kept.collect()} == set(group)
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
+
+
+def test_stages_tell_rows_with_the_same_id_apart(spark, texts):
+    rows = [(7, texts[1]), (7, texts[1]), (7, texts[2]), (None, texts[2]), (None, texts[3]), (None, texts[3]), (3, texts[1]), (None, None), (None, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in simhash.drop_near_duplicates(documents).collect()]
+    assert Counter(kept[:]) - Counter([(None, None), (None, "")]) == Counter([(3, texts[1]), (7, texts[2]), (None, texts[3])])
+    assert len(kept) == 4  # one of the two without words stays
+    items = spark.createDataFrame([(1, texts[3]), (2, texts[1])], "item_id long, text string")
+    left = [tuple(row) for row in decontamination.drop_contaminated(documents, items).collect()]
+    assert Counter(left) == Counter([(7, texts[2]), (None, texts[2]), (None, None), (None, "")])
 
 
 def test_masks_cover_every_pair():
@@ -129,6 +140,9 @@ def test_repeated_starts():
         count = Counter(s[i : i + length] for s in strings for i in range(len(s) - length + 1))
         for s, found in zip(strings, repeated_starts(strings, length), strict=True):
             assert found.tolist() == [i + length <= len(s) and count[s[i : i + length]] > 1 for i in range(len(s))]
+        once = list(dict.fromkeys(strings))
+        copied = repeated_starts(once, length, [strings.count(s) for s in once])
+        assert [x.tolist() for x in copied] == [dict(zip(strings, map(np.ndarray.tolist, repeated_starts(strings, length)), strict=True))[s] for s in once]
 
 
 def test_repeated_passages(documents, nothing, texts):
