@@ -25,7 +25,7 @@ from fleetstream.config import DEFAULT, RouteConfig
 from fleetstream.operators.decode import decode_events, with_dead_letter_reason
 from fleetstream.operators.dedup import GROUP, flag_duplicates
 from fleetstream.operators.watermark import (epoch_watermark, global_watermark,
-                                             partition_watermarks)
+                                             partition_watermarks, time_step)
 from fleetstream.schema import DLQ, DUP, LATE, OK, POSITION
 from fleetstream.session import materialize as materialize_table
 
@@ -87,10 +87,12 @@ def duplicate_flags(prepared: DataFrame, config: RouteConfig = DEFAULT,
 
 def _assign(prepared: DataFrame, watermarks: DataFrame, flags: DataFrame,
             config: RouteConfig) -> DataFrame:
+    return _assign_marked(prepared.join(watermarks, on=POSITION, how="left"), flags, config)
+
+
+def _assign_marked(marked: DataFrame, flags: DataFrame, config: RouteConfig) -> DataFrame:
     flags = flags.select(*POSITION, "is_duplicate", "admitted_ms")
-    joined = (prepared.join(watermarks, on=POSITION, how="left")
-              .join(flags, on=POSITION, how="left"))
-    return joined.withColumn("route", _route(config))
+    return marked.join(flags, on=POSITION, how="left").withColumn("route", _route(config))
 
 
 def _route(config: RouteConfig) -> Column:
@@ -101,21 +103,29 @@ def _route(config: RouteConfig) -> Column:
             .otherwise(F.lit(OK)))
 
 
-def reroute(routed: DataFrame, watermarks: DataFrame, config: RouteConfig = DEFAULT) -> DataFrame:
-    """Routes of an already routed table under another watermark.
+def reroute(routed: DataFrame, config: RouteConfig = DEFAULT) -> DataFrame:
+    """Routes of an already routed table whose ``watermark`` was replaced.
 
     Dead-letter reasons and dedup flags do not depend on the watermark, so
-    they are kept; only ``watermark`` and ``route`` are replaced.
+    only ``route`` changes.
+    """
+    return routed.withColumn("route", _route(config))
+
+
+def with_epoch_watermark(rows: DataFrame, config: RouteConfig = DEFAULT) -> DataFrame:
+    """The rows with their ``epoch`` and the ``watermark`` held during it.
+
+    The epoch follows from the arrival time, so the rows meet one small
+    table with a row per epoch and are not joined with themselves.
     """
-    joined = routed.drop("watermark", "route").join(watermarks, on=POSITION, how="left")
-    return joined.withColumn("route", _route(config))
+    numbered = rows.drop("watermark").withColumn("epoch", time_step(config.epoch_ms))
+    return numbered.join(epoch_watermark(rows, config), on="epoch", how="left")
 
 
-def epoch_watermarks_per_record(rows: DataFrame, config: RouteConfig = DEFAULT) -> DataFrame:
-    """``topic_partition, log_offset, epoch, watermark`` with the epoch-held watermark."""
-    epoch = F.floor(F.col("arrival_ms") / F.lit(config.epoch_ms)).cast("bigint")
-    marks = epoch_watermark(rows, config)
-    return rows.select(*POSITION, epoch.alias("epoch")).join(marks, on="epoch", how="left")
+def with_partition_watermark(rows: DataFrame, config: RouteConfig = DEFAULT) -> DataFrame:
+    """The rows with the ``watermark`` that per-partition marks give at their tick."""
+    numbered = rows.drop("watermark").withColumn("tick", time_step(config.tick_ms))
+    return numbered.join(partition_watermarks(rows, config), on="tick", how="left").drop("tick")
 
 
 def route_events(raw: DataFrame, config: RouteConfig = DEFAULT, prepared: bool = False) -> DataFrame:
@@ -134,16 +144,14 @@ def route_events_by_epoch(raw: DataFrame, config: RouteConfig = DEFAULT,
                           prepared: bool = False) -> DataFrame:
     """Route as a micro-batch stream would: watermark fixed within each trigger epoch."""
     rows = raw if prepared else prepare(raw)
-    marks = epoch_watermarks_per_record(rows, config)
-    with_epoch = rows.join(marks.select(*POSITION, "epoch"), on=POSITION)
-    return _assign(with_epoch, marks.drop("epoch"), duplicate_flags(rows, config), config)
+    return _assign_marked(with_epoch_watermark(rows, config), duplicate_flags(rows, config), config)
 
 
 def route_events_by_partition_watermark(raw: DataFrame, config: RouteConfig = DEFAULT,
                                         prepared: bool = False) -> DataFrame:
     """Route with per-partition watermarks where idle partitions are ignored."""
     rows = raw if prepared else prepare(raw)
-    return _assign(rows, partition_watermarks(rows, config), duplicate_flags(rows, config), config)
+    return _assign_marked(with_partition_watermark(rows, config), duplicate_flags(rows, config), config)
 
 
 def split_routes(routed: DataFrame) -> dict[str, DataFrame]:

@@ -71,6 +71,11 @@ def global_watermark(routed_input: DataFrame, config: RouteConfig = DEFAULT,
                           .alias("watermark"))
 
 
+def time_step(step_ms: int) -> Column:
+    """The number of the stretch of ``step_ms`` that a record arrived in."""
+    return F.floor(F.col("arrival_ms") / F.lit(step_ms)).cast("bigint")
+
+
 def epoch_watermark(routed_input: DataFrame, config: RouteConfig = DEFAULT) -> DataFrame:
     """``epoch, watermark`` per trigger epoch of ``config.epoch_ms`` arrival time.
 
@@ -78,8 +83,7 @@ def epoch_watermark(routed_input: DataFrame, config: RouteConfig = DEFAULT) -> D
     The table has one row per epoch that holds records, so it grows with
     the time span, not with the data volume.
     """
-    epoch = F.floor(F.col("arrival_ms") / F.lit(config.epoch_ms)).cast("bigint")
-    per_epoch = (routed_input.select(epoch.alias("epoch"), watermark_source(config).alias("_src"))
+    per_epoch = (routed_input.select(time_step(config.epoch_ms).alias("epoch"), watermark_source(config).alias("_src"))
                  .groupBy("epoch").agg(F.max("_src").alias("_epoch_max")))
     scanned = ordered_scan(per_epoch, ["epoch"], [Scan("_seen_max", "_epoch_max", "max_before")],
                            num_ranges=config.scan_ranges)
@@ -88,7 +92,7 @@ def epoch_watermark(routed_input: DataFrame, config: RouteConfig = DEFAULT) -> D
 
 
 def partition_watermarks(routed_input: DataFrame, config: RouteConfig = DEFAULT) -> DataFrame:
-    """``topic_partition, log_offset, watermark`` with per-partition marks and idleness.
+    """``tick, watermark`` with per-partition marks and idleness, for every tick that holds records.
 
     Tick ``t`` covers arrivals ``[t*tick, (t+1)*tick)``.  After tick ``t`` a
     partition's mark is the greatest event time of its watermark-raising
@@ -104,15 +108,13 @@ def partition_watermarks(routed_input: DataFrame, config: RouteConfig = DEFAULT)
     columns of a row.
     """
     tick_ms, idle_ms = config.tick_ms, config.idle_ms
-    tick = F.floor(F.col("arrival_ms") / F.lit(tick_ms)).cast("bigint")
-    per_tick = (routed_input.select("topic_partition", "arrival_ms", tick.alias("tick"),
+    per_tick = (routed_input.select("topic_partition", "arrival_ms", time_step(tick_ms).alias("tick"),
                                     watermark_source(config).alias("_src"))
                 .groupBy("topic_partition", "tick")
                 .agg(F.max("_src").alias("_tick_max"), F.max("arrival_ms").alias("_last")))
     parts = sorted(r[0] for r in per_tick.select("topic_partition").distinct().collect())
-    records = routed_input.select(*POSITION, tick.alias("tick"))
     if not parts:
-        return records.select(*POSITION, F.lit(None).cast("bigint").alias("watermark"))
+        return per_tick.select("tick", F.lit(None).cast("bigint").alias("watermark"))
     wide = (per_tick.groupBy("tick").pivot("topic_partition", parts)
             .agg(F.max("_tick_max").alias("mark"), F.max("_last").alias("last")))
     # A partition with no later record becomes idle at this tick.
@@ -129,6 +131,5 @@ def partition_watermarks(routed_input: DataFrame, config: RouteConfig = DEFAULT)
     active_marks = [F.when(F.col(f"last_{p}") >= window_start, F.col(f"mark_{p}")) for p in parts]
     least = F.least(*active_marks) if len(active_marks) > 1 else active_marks[0]
     candidate = filled.select("tick", (least - F.lit(config.watermark_lag_ms)).alias("_candidate"))
-    seen = ordered_scan(candidate, ["tick"], [Scan("watermark", "_candidate", "max_before")],
-                        num_ranges=config.scan_ranges)
-    return records.join(seen, on="tick", how="left").select(*POSITION, "watermark")
+    return ordered_scan(candidate, ["tick"], [Scan("watermark", "_candidate", "max_before")],
+                        num_ranges=config.scan_ranges).select("tick", "watermark")

@@ -17,9 +17,8 @@ from fleetstream.operators import audits, metrics, payloads, views
 from fleetstream.operators.decode import check_required as _check_required
 from fleetstream.operators.dedup import live_ids as _live_ids
 from fleetstream.operators.dedup import peak_live_ids
-from fleetstream.operators.routing import (ROUTE_COLUMNS, epoch_watermarks_per_record,
-                                           late_flag, reroute)
-from fleetstream.operators.watermark import partition_watermarks as _partition_marks
+from fleetstream.operators.routing import (ROUTE_COLUMNS, late_flag, reroute,
+                                           with_epoch_watermark, with_partition_watermark)
 from fleetstream.plans import jobs
 from fleetstream.plans.routed import prepared_log, routed_log
 from fleetstream.sinks import files
@@ -161,18 +160,14 @@ def route_events_marker_watermark(spark: SparkSession, data_dir: str) -> DataFra
 
 def route_events_by_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes with the watermark held fixed within each three-second epoch."""
-    routed = routed_log(spark, data_dir)
-    marks = epoch_watermarks_per_record(routed, DEFAULT)
-    return (reroute(routed, marks.drop("epoch"), DEFAULT)
-            .join(marks.select(*S.POSITION, "epoch"), on=S.POSITION)
-            .select(*S.POSITION, "epoch", "watermark", "route"))
+    marked = with_epoch_watermark(routed_log(spark, data_dir))
+    return reroute(marked).select(*S.POSITION, "epoch", "watermark", "route")
 
 
 def partition_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes with per-partition watermarks that ignore idle partitions."""
-    routed = routed_log(spark, data_dir)
-    marks = _partition_marks(routed, DEFAULT)
-    return reroute(routed, marks, DEFAULT).select(*S.POSITION, "arrival_ms", "watermark", "route")
+    marked = with_partition_watermark(routed_log(spark, data_dir))
+    return reroute(marked).select(*S.POSITION, "arrival_ms", "watermark", "route")
 
 
 def live_ids(spark: SparkSession, data_dir: str) -> DataFrame:
