@@ -99,8 +99,8 @@ class Archive:
     def find(self, url: str) -> list[tuple[dict[str, str], bytes]]:
         """The captures of one URL: search the directory, then its block, then read the records."""
         key = url_key(url)
-        before = self.directory.where(F.col("first_key") < key).orderBy(F.desc("first_key"), F.desc("file"), F.desc("offset")).limit(1)
-        blocks = before.union(self.directory.where(F.col("first_key") == key)).collect()
+        before = self.directory.where(F.col("first.key") < key).orderBy(F.desc("first")).limit(1)
+        blocks = before.union(self.directory.where(F.col("first.key") == key)).collect()
         found = []
         for block in blocks:
             lines = read_block(self.folder, block["file"], block["offset"], block["length"])
@@ -161,9 +161,15 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:0
 
 
 def index_captures(lines: DataFrame, folder: str) -> DataFrame:
-    """Write sorted index lines in compressed blocks; return the directory, one row per block."""
+    """Write sorted index lines in compressed blocks; return the directory, one row per block.
+
+    ``first`` has all that the first line is sorted by, since a URL with many
+    captures can begin several blocks, in several files.
+    """
     order = ["key", "page_id", "file", "offset"]
     ranges = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), *order).sortWithinPartitions(*order)
+    first = pa.struct([("key", pa.string()), ("page_id", pa.int64()), ("file", pa.string()), ("offset", pa.int64())])
+    schema = pa.schema([("first", first), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, offset, waiting = f"index-{uuid.uuid4().hex}.gz", 0, []
@@ -175,7 +181,7 @@ def index_captures(lines: DataFrame, folder: str) -> DataFrame:
                 data = zlib.compress("\n".join(map(json.dumps, rows)).encode())
                 out.write(data)
                 offset += len(data)
-                return pa.RecordBatch.from_pylist([{"first_key": rows[0]["key"], "file": name, "offset": offset - len(data), "length": len(data)}])
+                return pa.RecordBatch.from_pylist([{"first": {c: rows[0][c] for c in order}, "file": name, "offset": offset - len(data), "length": len(data)}], schema)
 
             for batch in batches:
                 waiting += batch.to_pylist()
@@ -185,7 +191,7 @@ def index_captures(lines: DataFrame, folder: str) -> DataFrame:
             if waiting:
                 yield block(waiting)
 
-    return materialize(ranges.mapInArrow(write, "first_key string, file string, offset bigint, length bigint"), "directory")
+    return materialize(ranges.mapInArrow(write, "first struct<key: string, page_id: bigint, file: string, offset: bigint>, file string, offset bigint, length bigint"), "directory")
 
 
 def read_archive(archive: Archive) -> DataFrame:

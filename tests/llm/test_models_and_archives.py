@@ -97,6 +97,14 @@ def test_archive_round_trip(spark, scratch):
     assert warc.read_archive(warc.write_archive(frame.limit(0), f"file://{scratch}/none")).count() == 0
 
 
+def test_archive_finds_what_follows_a_url_with_many_captures(spark, scratch, monkeypatch):
+    # Made-up pages: each of three addresses fills several index files and has one other address after it.
+    monkeypatch.setattr(warc, "shuffle_partitions", lambda _: 30)
+    pages = spark.range(903).selectExpr("id page_id", "concat('http://example.com/', id div 301, if(id % 301 = 300, 'z', '')) url", "'' html")
+    archive = warc.write_archive(pages, f"file://{scratch}")
+    assert [len(archive.find(f"http://example.com/{i}{end}")) for i in range(3) for end in ("", "z")] == [300, 1] * 3
+
+
 def test_url_keys():
     assert warc.url_key("https://www.Example.com/a?b=1") == "com,example,www)/a?b=1"
     assert warc.url_key("http://example.com") == "com,example)/"
