@@ -13,9 +13,9 @@ is carried from batch to batch in small tables kept next to the outputs:
 * the greatest event time seen so far (the watermark source);
 * the admissions still remembered (``a + ttl`` after the latest arrival);
 * the cumulative per-vehicle counters;
-* per partition, the first offset not yet received and how far its arrival
-  times have got without a gap (its frontier);
-* the records that wait, and the positions routed beyond a gap.
+* per partition, the run of offsets received without a gap and how far its
+  arrival times have got (its frontier);
+* the records that wait, and the positions routed outside that run.
 
 Partitions are read at different speeds, and files may hold offsets in any
 order.  A record is therefore routed only once every partition has reached
@@ -37,7 +37,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,10 +56,15 @@ from fleetstream.sources.tables import stream_raw_log, table_path
 # Tables carried from one micro-batch to the next.
 _STATE = ("seen", "admissions", "counters", "frontiers", "waiting", "ahead")
 _RAW_COLUMNS = [f.name for f in S.RAW_LOG.fields]
-_FRONTIER = "topic_partition int, next_offset bigint, reached_ms bigint"
+_FRONTIER = "topic_partition int, first_offset bigint, next_offset bigint, reached_ms bigint"
 _AHEAD = "topic_partition int, log_offset bigint, arrival_ms bigint"
 
 
+def _outside_run() -> Column:
+    """Whether an offset is outside its partition's run, whose records were all received."""
+    return (F.col("log_offset") < F.col("first_offset")) | (F.col("log_offset") >= F.col("next_offset"))
+
+
 @dataclass
 class StreamJob:
     """One stream job instance: its source, store and output folders.
@@ -68,6 +73,9 @@ class StreamJob:
     DataFrame with its columns, such as ``read_kafka_raw_log`` gives.
     ``starts`` has the first offset of each partition, so the job knows
     which partitions to wait for; for a folder it is read from the files.
+    For a DataFrame without ``starts``, a partition is taken to begin at the
+    first offset received.  Earlier ones that come in a later micro-batch are
+    routed then, after records that they precede in the log.
     """
 
     spark: SparkSession
@@ -117,16 +125,17 @@ class StreamJob:
         """The records that are due, and the new frontiers, waiting records and positions ahead."""
         spark = self.spark
         before = {r["topic_partition"]: r for r in state["frontiers"].collect()} if state else {}
-        starts = {p: (r["next_offset"], r["reached_ms"]) for p, r in before.items()}
+        # State written without a first offset has routed all that precedes the next one.
+        starts = {p: (r["first_offset"] if "first_offset" in r else 0, r["next_offset"], r["reached_ms"])
+                  for p, r in before.items()}
         for partition, first in self._known_starts().items():
-            starts.setdefault(partition, (first, None))
+            starts.setdefault(partition, (first, first, None))
         if self.starts is None:
             for r in raw.groupBy("topic_partition").agg(F.min("log_offset").alias("first")).collect():
-                starts.setdefault(r["topic_partition"], (r["first"], None))
+                starts.setdefault(r["topic_partition"], (r["first"], r["first"], None))
         known = spark.createDataFrame([(p, *at) for p, at in starts.items()], _FRONTIER)
         new = (raw.join(F.broadcast(known), on="topic_partition", how="left")
-               .filter(F.col("next_offset").isNull() | (F.col("log_offset") >= F.col("next_offset")))
-               .select(*_RAW_COLUMNS))
+               .filter(F.col("next_offset").isNull() | _outside_run()).select(*_RAW_COLUMNS))
         if state:
             new = new.join(state["ahead"].select(*S.POSITION), on=S.POSITION, how="left_anti")
             new = new.select(*_RAW_COLUMNS).unionByName(state["waiting"])
@@ -136,17 +145,24 @@ class StreamJob:
         if state:
             held = held.unionByName(state["ahead"])
         followed = held.select("topic_partition", (F.col("log_offset") - 1).alias("log_offset"))
-        ends = held.join(followed.withColumn("_followed", F.lit(True)), on=S.POSITION, how="left")
-        # One row per partition: its first offset held, and where the run of offsets ends.
+        ends = (held.join(followed.withColumn("_followed", F.lit(True)), on=S.POSITION, how="left")
+                .join(F.broadcast(known), on="topic_partition", how="left"))
+        beyond = F.col("next_offset").isNull() | (F.col("log_offset") >= F.col("next_offset"))
+        # One row per partition: its first offset beyond the run, and where the offsets from there end.
         runs = ends.groupBy("topic_partition").agg(
-            F.min("log_offset").alias("first"), F.max("arrival_ms").alias("newest"),
-            F.min(F.when(F.col("_followed").isNull(), F.struct("log_offset", "arrival_ms"))).alias("end"))
-        newest = None
+            F.min("log_offset").alias("lowest"), F.max("arrival_ms").alias("newest"),
+            F.min(F.when(beyond, F.col("log_offset"))).alias("first"),
+            F.min(F.when(beyond & F.col("_followed").isNull(), F.struct("log_offset", "arrival_ms"))).alias("end"))
+        newest, earlier = None, False
         for r in runs.collect():
             newest = max(r["newest"], newest or r["newest"])
-            if r["first"] <= starts.get(r["topic_partition"], (r["first"],))[0]:
-                starts[r["topic_partition"]] = (r["end"]["log_offset"] + 1, r["end"]["arrival_ms"])
-        reached = [at[1] for at in starts.values()]
+            first, following, _ = starts.get(r["topic_partition"], (r["first"], r["first"], None))
+            earlier |= r["lowest"] < first
+            if r["first"] == following:
+                starts[r["topic_partition"]] = (first, r["end"]["log_offset"] + 1, r["end"]["arrival_ms"])
+        if earlier:
+            self._extend_down(held.join(F.broadcast(known), on="topic_partition"), starts)
+        reached = [at[2] for at in starts.values()]
         due_before = min(reached) if reached and None not in reached else None
         if self.max_wait_ms is not None and newest is not None:
             due_before = max(newest - self.max_wait_ms, due_before or 0)
@@ -157,10 +173,21 @@ class StreamJob:
         if state:
             routed_held = routed_held.unionByName(state["ahead"])
         ahead = (routed_held.join(F.broadcast(frontiers), on="topic_partition")
-                 .filter(F.col("log_offset") >= F.col("next_offset"))
-                 .select(*S.POSITION, "arrival_ms"))
+                 .filter(_outside_run()).select(*S.POSITION, "arrival_ms"))
         return pool.filter(due), {"frontiers": frontiers, "waiting": pool.filter(~due), "ahead": ahead}
 
+    @staticmethod
+    def _extend_down(held: DataFrame, starts: dict[int, tuple]) -> None:
+        """Let each partition's run begin with the earlier offsets that lead up to it without a gap."""
+        lower = held.filter(F.col("log_offset") < F.col("first_offset")).select(*S.POSITION)
+        leading = lower.select("topic_partition", (F.col("log_offset") + 1).alias("log_offset"), F.lit(True).alias("_led"))
+        for r in (lower.join(leading, on=S.POSITION, how="left").groupBy("topic_partition")
+                  .agg(F.max("log_offset").alias("last"),
+                       F.max(F.when(F.col("_led").isNull(), F.col("log_offset"))).alias("begin")).collect()):
+            first, *rest = starts[r["topic_partition"]]
+            if r["last"] == first - 1:
+                starts[r["topic_partition"]] = (r["begin"], *rest)
+
     # -- the micro-batch ------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Route what is due after this micro-batch and write all outputs."""

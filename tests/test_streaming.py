@@ -126,3 +126,26 @@ def test_log_in_a_folder_of_files_and_a_source_passed_in(spark, scratch):
     assert _rows(jobs.telemetry_stream_job(spark, f"{scratch}/data")) == _rows(reports.replay_backfill_job(spark, folder))
     source = spark.readStream.schema(reports.S.RAW_LOG).parquet(f"{scratch}/data/telemetry_log.parquet")
     _assert_equals_batch(spark, StreamJob(spark, source, [f"{folder}/stored_events.parquet"], f"{scratch}/out").run_available(), folder)
+
+
+def test_source_passed_in_with_interleaved_offsets(spark, scratch):
+    folder = data_dir("sf0.001")
+    table = pq.read_table(f"{folder}/telemetry_log.parquet")
+    # The files with each partition's first offsets come last.
+    _write_parts(table, [-(x % 3) for x in table.column("log_offset").to_pylist()], f"{scratch}/log")
+
+    def run(name, starts):
+        source = spark.readStream.schema(reports.S.RAW_LOG).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/log")
+        return StreamJob(spark, source, [f"{folder}/stored_events.parquet"], f"{scratch}/{name}", starts=starts).run_available()
+
+    job = run("unknown", None)
+    assert len(job.batches) == 3
+    received = job.route_metrics().first()["events_received"]
+    assert received == reports.route_metrics(spark, folder).first()["events_received"]
+    # Every offset is in its partition's run, so none is kept on its own.
+    state = job._read_state(1000)
+    assert state["ahead"].isEmpty() and state["waiting"].isEmpty()
+    firsts = dict(zip(*(table.group_by("topic_partition").aggregate([("log_offset", "min")]).column(c).to_pylist()
+                        for c in ("topic_partition", "log_offset_min"))))
+    assert {r["topic_partition"]: r["first_offset"] for r in state["frontiers"].collect()} == firsts
+    _assert_equals_batch(spark, run("known", firsts), folder)
