@@ -26,6 +26,7 @@ from fleetstream.llm.words import Texts, per_pass
 from fleetstream.sources.tables import table_path
 
 WINDOW = 256
+MIN_TRAINED = 64
 WIDTHS = (2, 4, 6)
 FILTERS = 8
 N_CODES = 64
@@ -133,15 +134,21 @@ def train(rows: np.ndarray, labels: np.ndarray, languages: list[str], steps: int
 
 
 def learn_languages(documents: DataFrame, per_language: int = 400, per_document: int = 6) -> LanguageModel | None:
-    """Train on at most ``per_language`` documents of each language and ``per_document`` windows of each; None without labels."""
+    """Train on at most ``per_language`` documents of each language and ``per_document`` windows of each; None without labels.
+
+    Windows under ``MIN_TRAINED`` bytes say little and are left out, except
+    where a text has no longer one.
+    """
     chosen = training_ids(documents.where("text is not null").select("doc_id", "lang"), "lang", per_language)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, owner, length = windows(Texts(batch.column("text")))
+        texts = Texts(batch.column("text"))
+        rows, owner, length = windows(texts)
+        shortest = np.minimum(MIN_TRAINED, np.diff(texts.offsets))
         order = np.random.default_rng(len(rows)).permutation(len(rows))
         order = order[np.argsort(owner[order], kind="stable")]
         rank = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
-        order = order[(rank < per_document) & (length[order] >= min(64, WINDOW))]
+        order = order[(rank < per_document) & (length[order] >= shortest[owner[order]])]
         return pa.record_batch([batch.column("lang").take(pa.array(owner[order])), pa.array([x.tobytes() for x in rows[order]], pa.binary())], ["lang", "codes"])
 
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text")

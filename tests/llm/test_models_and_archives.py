@@ -50,6 +50,16 @@ def test_languages_of_held_out_documents(spark):
     assert {row.lang_pred for row in language_id.predict_languages(odd, None).collect()} == {"und"}
 
 
+def test_languages_of_short_texts(spark):
+    # Made-up titles, all shorter than the windows that longer texts are learned from.
+    titles = {"en": "the house with the white door", "fi": "yöllä järven jäällä kävelee"}
+    rows = [(i, f"{titles[lang]} {i}", lang) for i, lang in enumerate(["en", "fi"] * 40)]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    model = language_id.learn_languages(documents)
+    assert model is not None and model.languages == ["en", "fi"]
+    assert {row.doc_id: row.lang_pred for row in language_id.predict_languages(documents, model).collect()} == {i: lang for i, _, lang in rows}
+
+
 def test_quality_of_held_out_documents(spark):
     labels = spark.read.parquet(f"{data_dir('sf0.01')}/labels.parquet")
     found = quality_model.document_quality_scores(spark, data_dir("sf0.01")).where("held_out").join(labels, "doc_id").toPandas()
