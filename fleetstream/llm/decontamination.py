@@ -128,15 +128,16 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = WINDOW, slac
 
     ``place`` is the document's number in its part.  An item with fewer than
     ``window`` words is one window, and one without words never matches.
-    The items go to the tasks in blocks of ``QUERY_WORDS``, so a test set of
-    any size needs little memory.
+    The items go to the tasks in blocks of ``QUERY_WORDS``.  The passages of a
+    block are written before the next one is read, so a test set of any size
+    needs little memory.
     """
     if window + slack >= GAP:
         raise ValueError(f"window and slack must stay below {GAP}")
     found, block, size = None, [], 0
 
     def search(block: list[tuple[str | None, str | None]]) -> DataFrame:
-        return index.mapInArrow(_search(Phrases.of(block, window), slack), "part string, place bigint, item_id string, first bigint, last bigint")
+        return materialize(index.mapInArrow(_search(Phrases.of(block, window), slack), "part string, place bigint, item_id string, first bigint, last bigint"), "passages")
 
     for row in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():
         block.append((row["item_id"], row["text"]))
@@ -154,7 +155,7 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW,
     rows are judged one by one.
     """
     index = build_index(documents)
-    passages = materialize(find_passages(index, items, window, slack), "passages")
+    passages = find_passages(index, items, window, slack)
     words = F.size(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))))
     hit = passages.groupBy("part", "place").agg(words.cast("bigint").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("items"))
     rows = index.select("part", F.posexplode(F.arrays_zip("doc_ids", "n_words")).alias("place", "row")).select("part", F.col("place").cast("bigint"), "row.*")

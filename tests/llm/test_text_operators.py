@@ -192,6 +192,19 @@ def test_phrases_with_slack():
     assert decontamination.phrase_places(places, slack=1).tolist() == [5]
 
 
+def test_passages_of_each_block_are_written(spark, monkeypatch):
+    documents = spark.createDataFrame([(i, f"the quick brown fox {i} jumps") for i in range(6)], "doc_id long, text string")
+    items = spark.createDataFrame([(i, f"brown fox {i}") for i in range(6)], "item_id long, text string")
+    index = decontamination.build_index(documents)
+    whole = decontamination.find_passages(index, items)
+    written, write = [], decontamination.materialize
+    monkeypatch.setattr(decontamination, "QUERY_WORDS", 8)
+    monkeypatch.setattr(decontamination, "materialize", lambda found, name: written.append(name) or write(found, name))
+    blocks = decontamination.find_passages(index, items)
+    assert len(written) == 4  # three blocks of two items, and what is left
+    assert whole.count() == 6 and sorted(blocks.collect()) == sorted(whole.collect())
+
+
 def test_licenses(documents, nothing, texts):
     phrases = {tuple(k.split()): v for k, v in license_scan.PHRASES.items()}
     found = by_id(license_scan.scan_licenses(documents))
