@@ -216,6 +216,14 @@ def test_licenses(documents, nothing, texts):
     assert license_scan.scan_licenses(nothing).count() == 0
 
 
+def test_each_notice_has_its_own_label():
+    import pyarrow as pa
+
+    _, _, spans = license_scan.LicenseScanner().scan(pa.array([text for _, text in license_scan.NOTICES]))
+    assert [{s.label for s in found} for found in spans] == [{label} for label, _ in license_scan.NOTICES]
+    assert {"isc", "zlib", "bsl-1.0", "unlicense", "epl", "agpl"} <= {label for label, _ in license_scan.NOTICES}
+
+
 def test_notice_with_a_change_is_still_found():
     import pyarrow as pa
 
