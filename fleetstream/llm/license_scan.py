@@ -10,6 +10,7 @@ part of the same automaton and count wherever they stand in full.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -165,31 +166,32 @@ class LicenseScanner:
         yield from found.items()
 
     def _chain(self, matches: list[tuple[int, int, int]]) -> list[Span]:
-        chains: dict[int, list[int]] = {}  # notice: first and last word of the text, place in the notice, words covered
-        spans = []
-
-        def close(notice: int) -> None:
-            first, last, _, covered = chains.pop(notice)
-            if covered >= self.min_covered * self.lengths[notice]:
-                spans.append(Span(self.labels[notice], first, last, covered / self.lengths[notice]))
-
+        found: dict[int, list[tuple[int, int, int]]] = {}  # notice: where runs end in the text, their length, where they end in the notice
         for end, length, state in matches:
             for notice, ends in self.automaton.states[state].ends.items():
-                if notice < self.n_phrases:
-                    continue
-                if notice in chains:
-                    first, last, reached, covered = chains[notice]
-                    later = [e for e in ends if e > reached]
-                    if later and end - length - last <= self.max_gap:
-                        chains[notice] = [first, end - 1, min(later), covered + min(length, min(later) - reached)]
-                        continue
-                    if length < covered and end - length - last <= self.max_gap:
-                        continue  # a stray run inside a longer notice
-                    close(notice)
-                chains[notice] = [end - length, end - 1, min(ends), length]
-        for notice in list(chains):
-            close(notice)
-        return sorted(spans, key=lambda s: (s.first, s.label))
+                if notice >= self.n_phrases:
+                    found.setdefault(notice, []).extend((end, length, place) for place in ends)
+        return sorted((span for notice, runs in found.items() for span in self._best_chains(notice, runs)), key=lambda s: (s.first, s.label))
+
+    def _best_chains(self, notice: int, runs: list[tuple[int, int, int]]) -> list[Span]:
+        """The chains that cover most of a notice, longest first, without those that overlap a longer one."""
+        best: list[tuple[int, int]] = []  # of the chains that end with each run: words covered, and first word of the text
+        for i, (end, length, place) in enumerate(runs):
+            longest = (length, end - length)
+            for j in range(i - 1, -1, -1):
+                before, _, reached = runs[j]
+                if end - length - before >= self.max_gap:
+                    break
+                if before < end and reached < place:
+                    longest = max(longest, (best[j][0] + min(length, place - reached, end - before), best[j][1]))
+            best.append(longest)
+        enough = self.min_covered * self.lengths[notice]
+        taken: list[tuple[int, int, int]] = []
+        for covered, first, end in sorted(((covered, first, run[0]) for (covered, first), run in zip(best, runs, strict=True) if covered >= enough), key=lambda x: (-x[0], x[2] - x[1])):
+            at = bisect(taken, (first, end))
+            if (at == 0 or taken[at - 1][1] <= first) and (at == len(taken) or taken[at][0] >= end):
+                taken.insert(at, (first, end, covered))
+        return [Span(self.labels[notice], first, end - 1, covered / self.lengths[notice]) for first, end, covered in taken]
 
 
 _SCHEMA = """doc_id bigint, n_words bigint, places array<struct<label: string, first: bigint>>,

@@ -233,6 +233,17 @@ def test_notice_with_a_change_is_still_found():
     assert [s.label for s in spans[0]] == ["mit"] and not spans[1]
 
 
+def test_stray_words_of_a_notice_do_not_hide_its_rest():
+    import pyarrow as pa
+
+    # A made-up insertion that repeats the notice's last words.
+    notice = next(text for _, text in license_scan.NOTICES if text.startswith("Permission is hereby granted"))
+    text = notice.replace("to deal in the Software", "to deal in the Software (and in copies of the Software)")
+    _, _, [found, twice] = license_scan.LicenseScanner().scan(pa.array([text, f"{text}. {text}"]))
+    assert [(s.label, s.first, s.covered) for s in found] == [("mit", 0, 1)]
+    assert [(s.label, s.first) for s in twice] == [("mit", 0), ("mit", len(words(text)))]
+
+
 def test_mix(documents, nothing, texts):
     sizes = [len(re.findall(SPACED, text or "")) for text in texts]
     names = sorted({["a", None, "b", "ü"][i % 4] for i in range(len(texts))}, key=lambda x: (x is None, x))
