@@ -19,8 +19,9 @@ such running aggregates as a parallel prefix scan instead:
 
 Supported aggregates, all ignoring nulls: ``max_before`` (greatest value of
 strictly earlier rows of the segment), ``max_upto`` (including the row) and
-``sum_upto`` (running sum including the row, nulls counting 0).  Values must
-fit in a bigint.
+``sum_upto`` (running sum including the row, nulls counting 0) over values
+that fit in a bigint; ``last_before`` and ``last_upto`` carry the latest
+value of any type forward, such as a struct with a whole reading.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from fleetstream.session import ensure_checkpoint_dir, materialize
 
 _RANGE = "_scan_range"
-_OPS = ("max_before", "max_upto", "sum_upto")
+_OPS = ("max_before", "max_upto", "sum_upto", "last_before", "last_upto")
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,10 @@ def _carry_name(scan: Scan) -> str:
     return f"_carry_{scan.out}"
 
 
-def _partial_agg(scan: Scan):
+def _partial_agg(scan: Scan, order_cols: Sequence[str]):
+    if scan.op.startswith("last"):
+        order = F.when(F.col(scan.src).isNotNull(), F.struct(*order_cols))
+        return F.max_by(F.col(scan.src), order).alias(f"_part_{scan.out}")
     if scan.op == "sum_upto":
         return F.sum(F.col(scan.src)).alias(f"_part_{scan.out}")
     return F.max(F.col(scan.src)).alias(f"_part_{scan.out}")
@@ -64,11 +68,17 @@ def _running_agg(scan: Scan, w):
     part = F.col(f"_part_{scan.out}")
     if scan.op == "sum_upto":
         return F.sum(part).over(w)
+    if scan.op.startswith("last"):
+        return F.last(part, ignorenulls=True).over(w)
     return F.max(part).over(w)
 
 
 def _value(sc: Scan, frame, carried_in):
     src = F.col(sc.src)
+    if sc.op.startswith("last"):
+        end = -1 if sc.op == "last_before" else 0
+        local = F.last(src, ignorenulls=True).over(frame.rowsBetween(Window.unboundedPreceding, end))
+        return F.coalesce(local, carried_in).alias(sc.out)
     if sc.op == "max_before":
         local = F.max(src).over(frame.rowsBetween(Window.unboundedPreceding, -1))
     elif sc.op == "max_upto":
@@ -109,7 +119,7 @@ def ordered_scan(df: DataFrame, order_cols: Sequence[str], scans: Sequence[Scan]
               .withColumn(_RANGE, F.spark_partition_id()))
     ranged = materialize(ranged, "ranges")
 
-    partial = ranged.groupBy(_RANGE, *segment_cols).agg(*[_partial_agg(s) for s in scans])
+    partial = ranged.groupBy(_RANGE, *segment_cols).agg(*[_partial_agg(s, order_cols) for s in scans])
     if segment_cols:
         w = Window.partitionBy(*segment_cols).orderBy(_RANGE).rowsBetween(
             Window.unboundedPreceding, -1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetstream import schema as S
 from fleetstream.config import DEFAULT
-from fleetstream.operators import audits, metrics, payloads, views
+from fleetstream.operators import audits, history, metrics, payloads, views
 from fleetstream.operators.decode import check_required as _check_required
 from fleetstream.operators.dedup import live_ids as _live_ids
 from fleetstream.operators.dedup import peak_live_ids
@@ -317,6 +317,23 @@ def typed_diagnostic(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.typed_diagnostic(routed_log(spark, data_dir))
 
 
+# -- vehicles over time ----------------------------------------------------------
+
+def vehicle_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted event with its vehicle's last position, charge and speed at that moment."""
+    return history.vehicle_state_history(routed_log(spark, data_dir))
+
+
+def charging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's charging sessions, with their duration and the charge gained."""
+    return history.charging_sessions(routed_log(spark, data_dir))
+
+
+def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's trips, with times, distance and top speed."""
+    return history.vehicle_trips(routed_log(spark, data_dir))
+
+
 # -- store and side outputs ------------------------------------------------------
 
 def storage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
