@@ -92,6 +92,15 @@ def _variant_unshredded(spark: SparkSession):
                 spark.conf.set(_SHREDDING, before)
 
 
+def write_parquet(df, path: str) -> None:
+    """Write a new Parquet folder; VARIANT columns come back exactly as they were."""
+    if any(field.dataType.typeName() == "variant" for field in df.schema):
+        with _variant_unshredded(df.sparkSession):
+            df.write.mode("errorifexists").parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
+
+
 def materialize(df, name: str):
     """Write ``df`` as Parquet into a new folder below the checkpoint folder and read it back.
 
@@ -101,6 +110,5 @@ def materialize(df, name: str):
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    with _variant_unshredded(spark):
-        df.write.mode("errorifexists").parquet(path)
+    write_parquet(df, path)
     return spark.read.parquet(path)

@@ -13,9 +13,12 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetstream.session import write_parquet
+
 _BATCH = "batch="
 _ATTEMPT = "attempt="
 _COMMIT = "_commit="
@@ -58,22 +61,44 @@ class BatchFolders:
         self.commit(path)
         return path
 
+    def write_tables(self, tables: dict[str, DataFrame], batch_id: int) -> None:
+        """Write several tables as one attempt, side by side, and commit them together."""
+        path = self.new_attempt(batch_id)
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            list(pool.map(lambda name: write_parquet(tables[name], f"{path}/{name}"), tables))
+        self.commit(path)
+
+    def latest(self, before: int) -> tuple[int, str] | None:
+        """The newest committed batch below ``before`` and its folder.
+
+        The root is listed once and then only the newest batches are looked
+        into, so the cost hardly grows with the number of batches.
+        """
+        fs, root, _ = _jvm_fs(self.spark, self.root)
+        if not fs.exists(root):
+            return None
+        names = [status.getPath().getName() for status in fs.listStatus(root)]
+        for batch_id in sorted((int(n[len(_BATCH):]) for n in names if n.startswith(_BATCH)), reverse=True):
+            path = self._newest_attempt(fs, batch_id) if batch_id < before else None
+            if path:
+                return batch_id, path
+        return None
+
+    def _newest_attempt(self, fs, batch_id: int) -> str | None:
+        folder = self.batch_dir(batch_id)
+        names = [s.getPath().getName() for s in fs.listStatus(_jvm_fs(self.spark, folder)[1])]
+        stamps = [name[len(_COMMIT):] for name in names if name.startswith(_COMMIT)]
+        return f"{folder}/{_ATTEMPT}{max(stamps)}" if stamps else None
+
     def committed(self) -> dict[int, str]:
         """Per batch id, the folder of its newest committed attempt."""
-        fs, root, jvm = _jvm_fs(self.spark, self.root)
+        fs, root, _ = _jvm_fs(self.spark, self.root)
         if not fs.exists(root):
             return {}
-        out = {}
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if not (status.isDirectory() and name.startswith(_BATCH)):
-                continue
-            batch_id = int(name[len(_BATCH):])
-            stamps = [s.getPath().getName()[len(_COMMIT):] for s in fs.listStatus(status.getPath())
-                      if s.getPath().getName().startswith(_COMMIT)]
-            if stamps:
-                out[batch_id] = f"{self.root}/{name}/{_ATTEMPT}{max(stamps)}"
-        return out
+        names = [status.getPath().getName() for status in fs.listStatus(root)]
+        found = {int(name[len(_BATCH):]): None for name in names if name.startswith(_BATCH)}
+        found = {batch_id: self._newest_attempt(fs, batch_id) for batch_id in found}
+        return {batch_id: path for batch_id, path in found.items() if path}
 
     def paths(self, exclude: int | None = None) -> list[str]:
         return [p for b, p in sorted(self.committed().items()) if b != exclude]

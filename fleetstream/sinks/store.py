@@ -62,6 +62,10 @@ class EventStore:
             return self.spark.createDataFrame([], S.STORED)
         return self.spark.read.schema(S.STORED).parquet(*paths)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch appended."""
+        return self.spark.read.schema(S.STORED).parquet(self.batches.latest(batch_id + 1)[1])
+
     def new_rows(self, rows: DataFrame, exclude_batch: int | None = None) -> DataFrame:
         """The rows a batch would append: first row per absent key."""
         existing = self.read(exclude_batch).select(self.key)

@@ -13,15 +13,17 @@ is carried from batch to batch in small tables kept next to the outputs:
 * the greatest event time seen so far (the watermark source);
 * the admissions still remembered (``a + ttl`` after the latest arrival);
 * the cumulative per-vehicle counters;
-* per partition, the run of offsets received without a gap and how far its
-  arrival times have got (its frontier);
-* the records that wait, and the positions routed outside that run.
+* per partition, how far it was received, and the offsets missing so far;
+* the records that wait.
 
 Partitions are read at different speeds, and files may hold offsets in any
 order.  A record is therefore routed only once every partition has reached
-a later arrival time; until then it waits.  ``finish`` routes what still
-waits when the input has ended, and ``max_wait_ms`` bounds the wait for a
-partition that has gone silent.
+a later arrival time; until then it waits.  What will never come doesn't
+hold up the others: offsets that the source doesn't have are no gaps, a
+partition that is silent while others get ``idle_ms`` further is ignored,
+and so is a missing offset once its own partition is that much further.  If
+such a record comes after all, it is routed then.  ``finish`` routes what
+still waits when the input has ended.
 
 Batch ``n`` reads the state committed by the latest finished batch before
 it and commits its own state and outputs as attempts of batch id ``n``
@@ -35,15 +37,18 @@ after it under ``2 n + 1``.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetstream import schema as S
 from fleetstream.config import DEFAULT, RouteConfig
 from fleetstream.operators.metrics import vehicle_stats_lines
+from fleetstream.operators.offsets import RANGES, inside_ranges, without_positions
 from fleetstream.operators.routing import _assign, duplicate_flags, prepare
 from fleetstream.operators.watermark import global_watermark, watermark_source
 from fleetstream.plans.jobs import _ok_rows, run_concurrently, side_output_tasks
@@ -53,16 +58,20 @@ from fleetstream.sinks.batches import BatchFolders
 from fleetstream.sinks.store import EventStore
 from fleetstream.sources.tables import stream_raw_log, table_path
 
-# Tables carried from one micro-batch to the next.
-_STATE = ("seen", "admissions", "counters", "frontiers", "waiting", "ahead")
 _RAW_COLUMNS = [f.name for f in S.RAW_LOG.fields]
-_FRONTIER = "topic_partition int, first_offset bigint, next_offset bigint, reached_ms bigint"
-_AHEAD = "topic_partition int, log_offset bigint, arrival_ms bigint"
+_NO_END = (1 << 63) - 1
+#: Tables carried from one micro-batch to the next.
+STATE = ("seen", "admissions", "counters", "progress", "gaps", "waiting")
 
 
-def _outside_run() -> Column:
-    """Whether an offset is outside its partition's run, whose records were all received."""
-    return (F.col("log_offset") < F.col("first_offset")) | (F.col("log_offset") >= F.col("next_offset"))
+@dataclass
+class Progress:
+    """How far a partition was received: its next offset is one after the greatest received."""
+
+    next_offset: int
+    newest_ms: int | None = None
+    #: Its last offset in the source when the job started, if that is known.
+    last_known: int | None = None
 
 
 @dataclass
@@ -70,12 +79,16 @@ class StreamJob:
     """One stream job instance: its source, store and output folders.
 
     The source is a folder with files of the raw log, or any streaming
-    DataFrame with its columns, such as ``read_kafka_raw_log`` gives.
-    ``starts`` has the first offset of each partition, so the job knows
-    which partitions to wait for; for a folder it is read from the files.
-    For a DataFrame without ``starts``, a partition is taken to begin at the
-    first offset received.  Earlier ones that come in a later micro-batch are
-    routed then, after records that they precede in the log.
+    DataFrame with its columns, such as ``read_kafka_raw_log`` gives.  A
+    folder is looked through at the start, so the job knows which offsets
+    there are to wait for.  For a DataFrame, ``starts`` may have the first
+    offset of each partition.  Without, a partition is taken to begin at the
+    first offset received, and earlier ones are routed when they come.
+
+    ``idle_ms`` is in arrival time; ``None`` waits for silent partitions and
+    missing offsets for ever, as a source without any order needs.
+    ``consumers`` get each routed batch, the rows that it added to the store
+    and its number; they must replace what an earlier run of the number left.
     """
 
     spark: SparkSession
@@ -86,7 +99,9 @@ class StreamJob:
     source_glob: str | None = None
     max_files_per_trigger: int | None = None
     starts: dict[int, int] | None = None
-    max_wait_ms: int | None = None
+    idle_ms: int | None = DEFAULT.idle_ms
+    side_outputs: bool = True
+    consumers: Sequence[Callable[[DataFrame, DataFrame, int], object]] = ()
     batches: list[int] = field(default_factory=list)
 
     # -- folders ------------------------------------------------------------
@@ -97,96 +112,96 @@ class StreamJob:
     def _folders(self, name: str) -> BatchFolders:
         return BatchFolders(self.spark, f"{self.out_root}/{name}")
 
-    def _read_state(self, batch_id: int):
+    def _read_state(self, batch_id: int) -> dict[str, DataFrame] | None:
         """The state committed by the latest finished batch before ``batch_id``."""
-        committed = {name: self._folders(f"state/{name}").committed() for name in _STATE}
-        finished = set.intersection(*[set(c) for c in committed.values()])
-        earlier = sorted(b for b in finished if b < batch_id)
-        if not earlier:
-            return None
-        last = earlier[-1]
-        return {name: self.spark.read.parquet(committed[name][last]) for name in _STATE}
+        latest = self._folders("state").latest(batch_id)
+        return latest and {name: self.spark.read.parquet(f"{latest[1]}/{name}") for name in STATE}
 
     # -- which records are due --------------------------------------------------
-    def _known_starts(self) -> dict[int, int]:
-        """The first offset of each partition; one row per partition reaches the driver."""
-        if self.starts is None:
-            if not isinstance(self.source, str):
-                return {}
-            reader = self.spark.read.schema(S.RAW_LOG)
-            if self.source_glob:
-                reader = reader.option("pathGlobFilter", self.source_glob)
-            rows = (reader.parquet(self.source).groupBy("topic_partition")
-                    .agg(F.min("log_offset").alias("first")).collect())
-            self.starts = {r["topic_partition"]: r["first"] for r in rows}
-        return self.starts
-
-    def _receive(self, raw: DataFrame, state: dict[str, DataFrame] | None, everything: bool):
-        """The records that are due, and the new frontiers, waiting records and positions ahead."""
-        spark = self.spark
-        before = {r["topic_partition"]: r for r in state["frontiers"].collect()} if state else {}
-        # State written without a first offset has routed all that precedes the next one.
-        starts = {p: (r["first_offset"] if "first_offset" in r else 0, r["next_offset"], r["reached_ms"])
-                  for p, r in before.items()}
-        for partition, first in self._known_starts().items():
-            starts.setdefault(partition, (first, first, None))
-        if self.starts is None:
-            for r in raw.groupBy("topic_partition").agg(F.min("log_offset").alias("first")).collect():
-                starts.setdefault(r["topic_partition"], (r["first"], r["first"], None))
-        known = spark.createDataFrame([(p, *at) for p, at in starts.items()], _FRONTIER)
-        new = (raw.join(F.broadcast(known), on="topic_partition", how="left")
-               .filter(F.col("next_offset").isNull() | _outside_run()).select(*_RAW_COLUMNS))
-        if state:
-            new = new.join(state["ahead"].select(*S.POSITION), on=S.POSITION, how="left_anti")
-            new = new.select(*_RAW_COLUMNS).unionByName(state["waiting"])
-        pool = materialize(new.dropDuplicates(S.POSITION), "stream-received")
-
-        held = pool.select(*S.POSITION, "arrival_ms")
-        if state:
-            held = held.unionByName(state["ahead"])
-        followed = held.select("topic_partition", (F.col("log_offset") - 1).alias("log_offset"))
-        ends = (held.join(followed.withColumn("_followed", F.lit(True)), on=S.POSITION, how="left")
-                .join(F.broadcast(known), on="topic_partition", how="left"))
-        beyond = F.col("next_offset").isNull() | (F.col("log_offset") >= F.col("next_offset"))
-        # One row per partition: its first offset beyond the run, and where the offsets from there end.
-        runs = ends.groupBy("topic_partition").agg(
-            F.min("log_offset").alias("lowest"), F.max("arrival_ms").alias("newest"),
-            F.min(F.when(beyond, F.col("log_offset"))).alias("first"),
-            F.min(F.when(beyond & F.col("_followed").isNull(), F.struct("log_offset", "arrival_ms"))).alias("end"))
-        newest, earlier = None, False
-        for r in runs.collect():
-            newest = max(r["newest"], newest or r["newest"])
-            first, following, _ = starts.get(r["topic_partition"], (r["first"], r["first"], None))
-            earlier |= r["lowest"] < first
-            if r["first"] == following:
-                starts[r["topic_partition"]] = (first, r["end"]["log_offset"] + 1, r["end"]["arrival_ms"])
-        if earlier:
-            self._extend_down(held.join(F.broadcast(known), on="topic_partition"), starts)
-        reached = [at[2] for at in starts.values()]
-        due_before = min(reached) if reached and None not in reached else None
-        if self.max_wait_ms is not None and newest is not None:
-            due_before = max(newest - self.max_wait_ms, due_before or 0)
-        due = F.lit(everything) | F.coalesce(F.col("arrival_ms") < F.lit(due_before).cast("bigint"),
-                                             F.lit(False))
-        frontiers = spark.createDataFrame([(p, *at) for p, at in starts.items()], _FRONTIER)
-        routed_held = pool.filter(due).select(*S.POSITION, "arrival_ms")
-        if state:
-            routed_held = routed_held.unionByName(state["ahead"])
-        ahead = (routed_held.join(F.broadcast(frontiers), on="topic_partition")
-                 .filter(_outside_run()).select(*S.POSITION, "arrival_ms"))
-        return pool.filter(due), {"frontiers": frontiers, "waiting": pool.filter(~due), "ahead": ahead}
-
-    @staticmethod
-    def _extend_down(held: DataFrame, starts: dict[int, tuple]) -> None:
-        """Let each partition's run begin with the earlier offsets that lead up to it without a gap."""
-        lower = held.filter(F.col("log_offset") < F.col("first_offset")).select(*S.POSITION)
-        leading = lower.select("topic_partition", (F.col("log_offset") + 1).alias("log_offset"), F.lit(True).alias("_led"))
-        for r in (lower.join(leading, on=S.POSITION, how="left").groupBy("topic_partition")
-                  .agg(F.max("log_offset").alias("last"),
-                       F.max(F.when(F.col("_led").isNull(), F.col("log_offset"))).alias("begin")).collect()):
-            first, *rest = starts[r["topic_partition"]]
-            if r["last"] == first - 1:
-                starts[r["topic_partition"]] = (r["begin"], *rest)
+    @cached_property
+    def _in_source(self) -> dict[int, tuple[int, int | None, int]]:
+        """Per partition of the source: its first and last offset, and how many are missing between."""
+        if not isinstance(self.source, str):
+            return {partition: (first, None, 0) for partition, first in (self.starts or {}).items()}
+        rows = self._source_positions().groupBy("topic_partition").agg(
+            F.min("log_offset"), F.max("log_offset"), F.count_distinct("log_offset")).collect()
+        return {partition: (first, last, last - first + 1 - n) for partition, first, last, n in rows}
+
+    def _source_positions(self) -> DataFrame:
+        reader = self.spark.read.schema(S.RAW_LOG)
+        if self.source_glob:
+            reader = reader.option("pathGlobFilter", self.source_glob)
+        return reader.parquet(self.source).select(*S.POSITION, "arrival_ms")
+
+    @cached_property
+    def _never_written(self) -> DataFrame | None:
+        """Ranges of offsets that the source lacks between others."""
+        whole = [(partition, first, last, None) for partition, (first, last, missing) in self._in_source.items() if missing]
+        if not whole:
+            return None
+        ranges = self.spark.createDataFrame(whole, RANGES)
+        return materialize(without_positions(ranges, self._source_positions().dropDuplicates(S.POSITION)), "never-written")
+
+    def _receive(self, raw: DataFrame, state: dict[str, DataFrame] | None) -> tuple[DataFrame, dict[int, Progress], DataFrame]:
+        """New records, decoded and with those that waited; each partition's progress; the missing offsets."""
+        progress = {partition: Progress(first, None, last) for partition, (first, last, _) in self._in_source.items()}
+        for r in state["progress"].collect() if state else []:
+            at = progress.setdefault(r["topic_partition"], Progress(0))
+            at.next_offset, at.newest_ms = r["next_offset"], r["newest_ms"]
+        gaps = state["gaps"] if state and not state["gaps"].isEmpty() else None
+        ranges = self.spark.createDataFrame([(p, at.next_offset, _NO_END, at.newest_ms) for p, at in progress.items()], RANGES)
+        starts = F.broadcast(ranges.select("topic_partition", F.col("from_offset").alias("next_offset")))
+        raw = raw.join(starts, on="topic_partition", how="left").withColumn("next_offset", F.coalesce("next_offset", F.lit(0)))
+        new = raw.filter("log_offset >= next_offset").select(*_RAW_COLUMNS)
+        if gaps is not None:
+            older = raw.filter("log_offset < next_offset").select(*_RAW_COLUMNS).dropDuplicates(S.POSITION)
+            if not older.isEmpty():
+                new = new.unionByName(older.join(inside_ranges(older, gaps).select(*S.POSITION), on=S.POSITION, how="left_semi"))
+        received = prepare(new)
+
+        dense, oldest = True, None
+        for r in received.groupBy("topic_partition").agg(
+                F.count(F.lit(1)).alias("n"), F.min("log_offset").alias("first"), F.max("log_offset").alias("last"),
+                F.min("arrival_ms").alias("oldest_ms"), F.max("arrival_ms").alias("newest_ms")).collect():
+            if r["topic_partition"] not in progress:
+                progress[r["topic_partition"]] = Progress(0)
+                ranges = ranges.union(self.spark.createDataFrame([(r["topic_partition"], 0, _NO_END, None)], RANGES))
+            at = progress[r["topic_partition"]]
+            dense &= r["first"] == at.next_offset and r["last"] - r["first"] + 1 == r["n"]
+            at.next_offset = max(at.next_offset, r["last"] + 1)
+            at.newest_ms = max(r["newest_ms"], at.newest_ms or r["newest_ms"])
+            oldest = min(r["oldest_ms"], oldest or r["oldest_ms"])
+        for at in progress.values():  # a partition without records so far is where the first of the others began
+            at.newest_ms = oldest if at.newest_ms is None else at.newest_ms
+        if not dense:
+            open_ranges = ranges if gaps is None else ranges.unionByName(gaps)
+            gaps = materialize(without_positions(open_ranges, received).filter(F.col("to_offset") < _NO_END), "gaps")
+        waiting = [state["waiting"]] if state else []
+        return reduce(DataFrame.unionByName, waiting, received), progress, self.spark.createDataFrame([], RANGES) if gaps is None else gaps
+
+    def _due_before(self, progress: dict[int, Progress], gaps: DataFrame) -> int | None:
+        """All records that arrived before this time have been received, or won't come."""
+        newest = max((at.newest_ms for at in progress.values() if at.newest_ms is not None), default=None)
+        if newest is None:
+            return None
+        if self._never_written is not None:
+            gaps = gaps.join(self._never_written, on=["topic_partition", "from_offset", "to_offset"], how="left_anti")
+        known = [(p, at.last_known, at.newest_ms) for p, at in progress.items()]
+        marks = F.broadcast(self.spark.createDataFrame(known, "topic_partition int, last_known bigint, newest_ms bigint"))
+        unread = F.coalesce(F.col("to_offset") <= F.col("last_known"), F.lit(False))
+        # Without a known start, what precedes the first record received is not waited for.
+        recent = F.lit(self.idle_ms is None) | (F.col("newest_ms") - F.col("before_ms") <= F.lit(self.idle_ms or 0))
+        begun = F.col("before_ms").isNotNull() | F.col("topic_partition").isin(list(self._in_source))
+        held = {r["topic_partition"]: r for r in gaps.join(marks, on="topic_partition").filter(begun & (unread | recent))
+                .groupBy("topic_partition").agg(F.min(F.coalesce("before_ms", F.lit(0))).alias("ms"), F.max(unread).alias("unread")).collect()}
+        reached = []
+        for partition, at in progress.items():
+            gap = held.get(partition)
+            more = (gap and gap["unread"]) or (at.last_known is not None and at.next_offset <= at.last_known)
+            ms = gap["ms"] if gap else at.newest_ms
+            if more or self.idle_ms is None or at.newest_ms >= newest - self.idle_ms:
+                reached.append(ms)
+        return min(reached)
 
     # -- the micro-batch ------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -196,17 +211,18 @@ class StreamJob:
 
     def finish(self) -> None:
         """Route the records that still wait, once the input has ended."""
-        last = max(self._folders("state/waiting").batch_ids(), default=None)
-        if last is None or self._read_state(last + 1)["waiting"].isEmpty():
+        latest = self._folders("state").latest(_NO_END)
+        if latest is None or self._read_state(_NO_END)["waiting"].isEmpty():
             return
-        self._process(self.spark.createDataFrame([], S.RAW_LOG), last + 1 if last % 2 == 0 else last,
-                      everything=True)
+        self._process(self.spark.createDataFrame([], S.RAW_LOG), latest[0] | 1, everything=True)
 
     def _process(self, raw: DataFrame, batch_id: int, everything: bool = False) -> None:
         spark, cfg = self.spark, self.config
         state = self._read_state(batch_id)
-        raw, received = self._receive(raw, state, everything)
-        prepared = prepare(raw)
+        received, progress, gaps = self._receive(raw, state)
+        due_before = None if everything else self._due_before(progress, gaps)
+        due = F.lit(everything) | F.coalesce(F.col("arrival_ms") < F.lit(due_before).cast("bigint"), F.lit(False))
+        prepared = received.filter(due)
         seen_max = state["seen"].first()["seen_max"] if state is not None else None
         prior = state["admissions"] if state is not None else None
         routed = _assign(prepared, global_watermark(prepared, cfg, initial_max=seen_max),
@@ -249,7 +265,9 @@ class StreamJob:
         # Ids whose time-to-live ended by the latest arrival are forgotten; a
         # batch with no new records (only redeliveries) keeps them all.
         live = live.filter(now.isNull() | (F.col("admitted_ms") + F.lit(cfg.ttl_ms) > now))
-        new_state = {"seen": seen, "admissions": live, "counters": counters, **received}
+        reached = [(p, at.next_offset, at.newest_ms) for p, at in progress.items()]
+        new_state = {"seen": seen, "admissions": live, "counters": counters, "waiting": received.filter(~due), "gaps": gaps,
+                     "progress": spark.createDataFrame(reached, "topic_partition int, next_offset bigint, newest_ms bigint")}
 
         def write_stats():
             stats = vehicle_stats_lines(
@@ -257,16 +275,19 @@ class StreamJob:
                 prior_counts=state["counters"] if state is not None else None)
             return self._folders("stats_lines").write(stats, batch_id)
 
+        def store():
+            self.store.insert_if_absent(_ok_rows(routed), batch_id, count=False)
+            if self.consumers:
+                added = EventStore(spark, self.store.root).read_batch(batch_id)
+                run_concurrently(*[lambda c=consumer: c(routed, added, batch_id) for consumer in self.consumers])
+
         # Outputs first, state last: a batch whose state is committed has
         # committed every output, so a restart never skips a half-written one.
-        run_concurrently(
-            lambda: self.store.insert_if_absent(_ok_rows(routed), batch_id, count=False),
-            *side_output_tasks(routed, self.out_root, batch_id),
-            lambda: self._folders("route_metrics").write(increments, batch_id),
-            lambda: self._folders("vehicle_counters").write(changed, batch_id),
-            write_stats)
-        run_concurrently(*[(lambda n=n: self._folders(f"state/{n}").write(new_state[n], batch_id))
-                           for n in _STATE])
+        outputs = [*side_output_tasks(routed, self.out_root, batch_id),
+                   lambda: self._folders("route_metrics").write(increments, batch_id),
+                   lambda: self._folders("vehicle_counters").write(changed, batch_id), write_stats]
+        run_concurrently(store, *(outputs if self.side_outputs else []))
+        self._folders("state").write_tables(new_state, batch_id)
 
     # -- running --------------------------------------------------------------
     def stream(self) -> DataFrame:

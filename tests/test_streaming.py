@@ -11,6 +11,7 @@ from conftest import data_dir, data_root
 from fleetstream.plans import reports
 from fleetstream.streaming import jobs
 from fleetstream.streaming.jobs import StreamJob
+from rows import BASE_MS, envelope, frame, record
 
 
 def _split_log(src: str, dest: str, parts: int) -> list[str]:
@@ -84,8 +85,9 @@ def test_batch_of_only_redeliveries_keeps_the_state(spark, scratch):
     again = pq.read_table(parts[1]).to_pandas()
     job.process_batch(spark.createDataFrame(again, schema=reports.S.RAW_LOG), 2)
     after = job._read_state(5)
-    for name in ("admissions", "frontiers", "counters", "seen", "waiting", "ahead"):
+    for name in ("admissions", "progress", "counters", "seen", "gaps"):
         assert _rows(after[name]) == _rows(before[name])
+    assert before["waiting"].isEmpty() and after["waiting"].isEmpty()
     assert _rows(job.store.read()) == _rows(reports.replay_backfill_job(spark, folder))
     assert _rows(job.route_metrics()) == _rows(reports.route_metrics(spark, folder))
 
@@ -134,18 +136,58 @@ def test_source_passed_in_with_interleaved_offsets(spark, scratch):
     # The files with each partition's first offsets come last.
     _write_parts(table, [-(x % 3) for x in table.column("log_offset").to_pylist()], f"{scratch}/log")
 
-    def run(name, starts):
+    def run(name, starts, **options):
         source = spark.readStream.schema(reports.S.RAW_LOG).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/log")
-        return StreamJob(spark, source, [f"{folder}/stored_events.parquet"], f"{scratch}/{name}", starts=starts).run_available()
+        return StreamJob(spark, source, [f"{folder}/stored_events.parquet"], f"{scratch}/{name}", starts=starts, **options).run_available()
 
     job = run("unknown", None)
     assert len(job.batches) == 3
     received = job.route_metrics().first()["events_received"]
     assert received == reports.route_metrics(spark, folder).first()["events_received"]
-    # Every offset is in its partition's run, so none is kept on its own.
+    # Only what precedes the log's first offsets counts as missing.
     state = job._read_state(1000)
-    assert state["ahead"].isEmpty() and state["waiting"].isEmpty()
+    assert state["waiting"].isEmpty()
     firsts = dict(zip(*(table.group_by("topic_partition").aggregate([("log_offset", "min")]).column(c).to_pylist()
                         for c in ("topic_partition", "log_offset_min"))))
-    assert {r["topic_partition"]: r["first_offset"] for r in state["frontiers"].collect()} == firsts
-    _assert_equals_batch(spark, run("known", firsts), folder)
+    gaps = {(r["topic_partition"], r["from_offset"]): r["to_offset"] for r in state["gaps"].collect()}
+    assert gaps == {(partition, 0): first - 1 for partition, first in firsts.items() if first}
+    _assert_equals_batch(spark, run("known", firsts, idle_ms=None), folder)
+
+
+def _live_rows(partitions, seconds, start=0, skip=()):
+    """Made-up records, one per partition and second, without those of ``skip``."""
+    return [record(envelope(event_id=f"{p}-{i}", vehicle_id=f"V{p}", event_time=BASE_MS + 1000 * i), BASE_MS + 1000 * i + p, i, partition=p)
+            for i in range(start, start + seconds) for p in partitions if (p, i) not in skip]
+
+
+def test_missing_offset_and_silent_partition_hold_up_nothing(spark, scratch):
+    """A stream that never ends: partition 2 falls silent, and partition 0 lacks an offset."""
+    job = StreamJob(spark, spark.readStream.schema(reports.S.RAW_LOG).parquet(scratch), [], f"{scratch}/out")
+    waits = []
+    for batch_id in range(4):
+        partitions = [0, 1, 2] if batch_id == 0 else [0, 1]
+        job.process_batch(frame(spark, _live_rows(partitions, 30, 30 * batch_id, skip={(0, 35)})), batch_id)
+        waits.append(job._read_state(1000)["waiting"].count())
+    routed = job.route_metrics().first()["events_received"]
+    assert routed + waits[-1] == 3 * 30 + 2 * 90 - 1
+    assert max(waits) <= 2 * 11  # never more than ten seconds of records
+    # The missing record and the silent partition come back, and old records again.
+    late = _live_rows([0], 1, 35) + _live_rows([2], 3, 120) + _live_rows([0, 1], 30, 20, skip={(0, 35)})
+    job.process_batch(frame(spark, late), 4)
+    job.finish()
+    assert job.route_metrics().first()["events_received"] == 3 * 30 + 2 * 90 + 3
+    assert job._read_state(1000)["gaps"].filter("before_ms IS NOT NULL").collect() == [(2, 30, 119, BASE_MS + 29_002)]
+
+
+def test_folder_that_lacks_offsets(spark, scratch):
+    """Offsets that no file has are known from the start and not waited for, however the files are cut."""
+    rows = _live_rows([0, 1], 60, skip={(0, 1), (0, 20), (0, 21), (1, 40)})
+    for number in range(3):
+        os.makedirs(f"{scratch}/log", exist_ok=True)
+        path = f"{scratch}/log/{number}.parquet"
+        frame(spark, [r for r in rows if r["log_offset"] % 3 == number]).toPandas().to_parquet(path)
+        os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
+    job = StreamJob(spark, f"{scratch}/log", [], f"{scratch}/out", max_files_per_trigger=1).run_available(finish=False)
+    assert job._read_state(1000)["waiting"].count() <= 2
+    assert job.finish() is None and job.store.read().count() == len(rows)
+    assert job.route_metrics().first()["events_processed"] == len(rows)
