@@ -46,7 +46,7 @@ def run_concurrently(*tasks: Callable[[], object]) -> list:
     Each task is a separate Spark job; submitting them together lets the
     scheduler overlap small writes instead of running them one by one.
     """
-    with ThreadPoolExecutor(max_workers=max(1, min(len(tasks), 4))) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tasks), 8))) as pool:
         return [f.result() for f in [pool.submit(t) for t in tasks]]
 
 

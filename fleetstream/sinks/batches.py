@@ -13,12 +13,9 @@ from __future__ import annotations
 
 import time
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetstream.session import write_parquet
-
 _BATCH = "batch="
 _ATTEMPT = "attempt="
 _COMMIT = "_commit="
@@ -61,13 +58,6 @@ class BatchFolders:
         self.commit(path)
         return path
 
-    def write_tables(self, tables: dict[str, DataFrame], batch_id: int) -> None:
-        """Write several tables as one attempt, side by side, and commit them together."""
-        path = self.new_attempt(batch_id)
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            list(pool.map(lambda name: write_parquet(tables[name], f"{path}/{name}"), tables))
-        self.commit(path)
-
     def latest(self, before: int) -> tuple[int, str] | None:
         """The newest committed batch below ``before`` and its folder.
 

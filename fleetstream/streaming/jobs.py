@@ -41,7 +41,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,7 +53,7 @@ from fleetstream.operators.routing import _assign, duplicate_flags, prepare
 from fleetstream.operators.watermark import global_watermark, watermark_source
 from fleetstream.plans.jobs import _ok_rows, run_concurrently, side_output_tasks
 from fleetstream.plans.routed import is_folder, signature
-from fleetstream.session import ensure_checkpoint_dir, materialize, scratch_path
+from fleetstream.session import ensure_checkpoint_dir, materialize, scratch_path, write_parquet
 from fleetstream.sinks.batches import BatchFolders
 from fleetstream.sinks.store import EventStore
 from fleetstream.sources.tables import stream_raw_log, table_path
@@ -61,7 +61,14 @@ from fleetstream.sources.tables import stream_raw_log, table_path
 _RAW_COLUMNS = [f.name for f in S.RAW_LOG.fields]
 _NO_END = (1 << 63) - 1
 #: Tables carried from one micro-batch to the next.
-STATE = ("seen", "admissions", "counters", "progress", "gaps", "waiting")
+STATE = {
+    "seen": "seen_max bigint",
+    "admissions": "vehicle_id string, event_id string, admitted_ms bigint",
+    "counters": "vehicle_id string, processed bigint, duplicates bigint, late bigint",
+    "progress": "topic_partition int, next_offset bigint, newest_ms bigint",
+    "gaps": RANGES,
+    "waiting": None,  # decoded records, with the columns of ``prepare``
+}
 
 
 @dataclass
@@ -115,7 +122,10 @@ class StreamJob:
     def _read_state(self, batch_id: int) -> dict[str, DataFrame] | None:
         """The state committed by the latest finished batch before ``batch_id``."""
         latest = self._folders("state").latest(batch_id)
-        return latest and {name: self.spark.read.parquet(f"{latest[1]}/{name}") for name in STATE}
+        if latest is None:
+            return None
+        readers = {name: self.spark.read.schema(schema) if schema else self.spark.read for name, schema in STATE.items()}
+        return {name: reader.parquet(f"{latest[1]}/{name}") for name, reader in readers.items()}
 
     # -- which records are due --------------------------------------------------
     @cached_property
@@ -142,8 +152,8 @@ class StreamJob:
         ranges = self.spark.createDataFrame(whole, RANGES)
         return materialize(without_positions(ranges, self._source_positions().dropDuplicates(S.POSITION)), "never-written")
 
-    def _receive(self, raw: DataFrame, state: dict[str, DataFrame] | None) -> tuple[DataFrame, dict[int, Progress], DataFrame]:
-        """New records, decoded and with those that waited; each partition's progress; the missing offsets."""
+    def _receive(self, raw: DataFrame, state: dict[str, DataFrame] | None) -> tuple[DataFrame, dict[int, Progress], DataFrame | None]:
+        """New records, decoded and with those that waited; each partition's progress; the missing offsets, if any."""
         progress = {partition: Progress(first, None, last) for partition, (first, last, _) in self._in_source.items()}
         for r in state["progress"].collect() if state else []:
             at = progress.setdefault(r["topic_partition"], Progress(0))
@@ -177,13 +187,10 @@ class StreamJob:
             open_ranges = ranges if gaps is None else ranges.unionByName(gaps)
             gaps = materialize(without_positions(open_ranges, received).filter(F.col("to_offset") < _NO_END), "gaps")
         waiting = [state["waiting"]] if state else []
-        return reduce(DataFrame.unionByName, waiting, received), progress, self.spark.createDataFrame([], RANGES) if gaps is None else gaps
+        return reduce(DataFrame.unionByName, waiting, received), progress, gaps
 
-    def _due_before(self, progress: dict[int, Progress], gaps: DataFrame) -> int | None:
-        """All records that arrived before this time have been received, or won't come."""
-        newest = max((at.newest_ms for at in progress.values() if at.newest_ms is not None), default=None)
-        if newest is None:
-            return None
+    def _held_up(self, progress: dict[int, Progress], gaps: DataFrame) -> dict[int, Row]:
+        """Per partition with missing offsets that may still come: the time before them, and whether the source has them."""
         if self._never_written is not None:
             gaps = gaps.join(self._never_written, on=["topic_partition", "from_offset", "to_offset"], how="left_anti")
         known = [(p, at.last_known, at.newest_ms) for p, at in progress.items()]
@@ -192,9 +199,15 @@ class StreamJob:
         # Without a known start, what precedes the first record received is not waited for.
         recent = F.lit(self.idle_ms is None) | (F.col("newest_ms") - F.col("before_ms") <= F.lit(self.idle_ms or 0))
         begun = F.col("before_ms").isNotNull() | F.col("topic_partition").isin(list(self._in_source))
-        held = {r["topic_partition"]: r for r in gaps.join(marks, on="topic_partition").filter(begun & (unread | recent))
+        return {r["topic_partition"]: r for r in gaps.join(marks, on="topic_partition").filter(begun & (unread | recent))
                 .groupBy("topic_partition").agg(F.min(F.coalesce("before_ms", F.lit(0))).alias("ms"), F.max(unread).alias("unread")).collect()}
-        reached = []
+
+    def _due_before(self, progress: dict[int, Progress], gaps: DataFrame | None) -> int | None:
+        """All records that arrived before this time have been received, or won't come."""
+        newest = max((at.newest_ms for at in progress.values() if at.newest_ms is not None), default=None)
+        if newest is None:
+            return None
+        held, reached = self._held_up(progress, gaps) if gaps is not None else {}, []
         for partition, at in progress.items():
             gap = held.get(partition)
             more = (gap and gap["unread"]) or (at.last_known is not None and at.next_offset <= at.last_known)
@@ -225,8 +238,9 @@ class StreamJob:
         prepared = received.filter(due)
         seen_max = state["seen"].first()["seen_max"] if state is not None else None
         prior = state["admissions"] if state is not None else None
-        routed = _assign(prepared, global_watermark(prepared, cfg, initial_max=seen_max),
-                         duplicate_flags(prepared, cfg, prior_admissions=prior), cfg)
+        watermarks, flags = run_concurrently(lambda: global_watermark(prepared, cfg, initial_max=seen_max),
+                                             lambda: duplicate_flags(prepared, cfg, prior_admissions=prior))
+        routed = _assign(prepared, watermarks, flags, cfg)
         routed = materialize(routed, f"stream-batch-{batch_id}")
 
         increments = routed.agg(
@@ -266,7 +280,8 @@ class StreamJob:
         # batch with no new records (only redeliveries) keeps them all.
         live = live.filter(now.isNull() | (F.col("admitted_ms") + F.lit(cfg.ttl_ms) > now))
         reached = [(p, at.next_offset, at.newest_ms) for p, at in progress.items()]
-        new_state = {"seen": seen, "admissions": live, "counters": counters, "waiting": received.filter(~due), "gaps": gaps,
+        new_state = {"seen": seen, "admissions": live, "counters": counters, "waiting": received.filter(~due),
+                     "gaps": spark.createDataFrame([], RANGES) if gaps is None else gaps,
                      "progress": spark.createDataFrame(reached, "topic_partition int, next_offset bigint, newest_ms bigint")}
 
         def write_stats():
@@ -281,13 +296,16 @@ class StreamJob:
                 added = EventStore(spark, self.store.root).read_batch(batch_id)
                 run_concurrently(*[lambda c=consumer: c(routed, added, batch_id) for consumer in self.consumers])
 
-        # Outputs first, state last: a batch whose state is committed has
+        # The state is committed last: a batch whose state is committed has
         # committed every output, so a restart never skips a half-written one.
         outputs = [*side_output_tasks(routed, self.out_root, batch_id),
                    lambda: self._folders("route_metrics").write(increments, batch_id),
                    lambda: self._folders("vehicle_counters").write(changed, batch_id), write_stats]
-        run_concurrently(store, *(outputs if self.side_outputs else []))
-        self._folders("state").write_tables(new_state, batch_id)
+        folders = self._folders("state")
+        attempt = folders.new_attempt(batch_id)
+        tables = [lambda n=name: write_parquet(new_state[n], f"{attempt}/{n}") for name in STATE]
+        run_concurrently(store, *(outputs if self.side_outputs else []), *tables)
+        folders.commit(attempt)
 
     # -- running --------------------------------------------------------------
     def stream(self) -> DataFrame:
