@@ -54,6 +54,19 @@ def text_field(v: Column, t: Column | None = None) -> tuple[Column, Column]:
     return value, bad
 
 
+def as_spelled(value: Column, t: Column, json_text: Column, name: str) -> Column:
+    """A text field's value; a fraction as it is written in the JSON text (``7.10``, not ``7.1``).
+
+    Parsing keeps a number's value but not its spelling, so two ids could
+    become one.  Of several members of that name, the last with the parsed
+    value counts.
+    """
+    written = F.regexp_extract_all(json_text, F.lit(f'"{name}"\\s*:\\s*(-?\\d[\\d.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda text: text.try_cast("double") == value.try_cast("double"))
+    fraction = t.isin(*_FLOAT_TYPES) | t.startswith("DECIMAL")
+    return F.when(fraction, F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
+
+
 def epoch_field(v: Column, t: Column | None = None) -> tuple[Column, Column]:
     """An epoch-millisecond field.
 

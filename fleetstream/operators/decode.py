@@ -54,33 +54,55 @@ ENVELOPE_COLUMNS = ["event_id", "vehicle_id", "event_time", "ingest_time",
                     "schema_version", "event_type", "payload"]
 
 
-def decode_events(raw: DataFrame) -> DataFrame:
+def _only_object_of_array(text: Column) -> Column:
+    """The text of the object that a JSON array holds and nothing else; null for all other texts."""
+    options = {name: value for name, value in JSON_OPTIONS.items() if name != "columnNameOfCorruptRecord"}
+    # Elements other than objects (strings that look like one, too) can't be read as structs.
+    objects = F.from_json(text, "array<struct<event_id:string>>", options)
+    single = (F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull()
+    return F.when(single, F.get(F.from_json(text, "array<string>", options), F.lit(0)))
+
+
+def _unwrap_payload(payload: Column) -> Column:
+    """The object in an array payload that holds just one; any other payload as it is."""
+    items = F.try_variant_get(payload, "$", "array<variant>")
+    only = F.get(items, F.lit(0))
+    return F.when((F.size(items) == 1) & F.to_json(only).startswith("{"), only).otherwise(payload)
+
+
+def decode_events(raw: DataFrame, unwrap_arrays: bool = False) -> DataFrame:
     """Add the decoded envelope to each raw record.
 
     Keeps every input column and adds ``decoded``, the seven envelope
-    fields (``payload`` as VARIANT) and ``payload_json``.
+    fields (``payload`` as VARIANT) and ``payload_json``.  With
+    ``unwrap_arrays``, an array with exactly one object counts as that
+    object, both as the whole value and as the payload.
     """
     text = F.when(F.expr("is_valid_utf8(cast(record_value as string))"),
                   F.col("record_value").cast("string"))
+    if unwrap_arrays:
+        text = F.coalesce(_only_object_of_array(text), text)
     # One projection parses the JSON once; a second one derives every field
     # from it.  Building the columns in single selects keeps plan analysis
     # cheap (chained withColumn calls re-analyse the whole tree each time).
-    parsed = raw.select("*", F.from_json(text, ENVELOPE_SCHEMA, JSON_OPTIONS).alias("_env"))
+    parsed = raw.select("*", text.alias("_text")).select("*", F.from_json("_text", ENVELOPE_SCHEMA, JSON_OPTIONS).alias("_env"))
     env = F.col("_env")
+    payload = _unwrap_payload(env["payload"]) if unwrap_arrays else env["payload"]
     # Each field's JSON type is computed once, in its own projection, and
     # shared by the checks and the value extraction below.
     typed = parsed.select("*", *[V.variant_type(env[n]).alias(f"_t_{n}") for n in _SCALAR_FIELDS],
-                          F.to_json(env["payload"]).alias("_payload_text"))
+                          payload.alias("_payload"), F.to_json(payload).alias("_payload_text"))
 
     def t(name: str) -> Column:
         return F.col(f"_t_{name}")
 
     fields: dict[str, tuple[Column, Column]] = {}
     for name in _TEXT_FIELDS:
-        fields[name] = V.text_field(env[name], t(name))
+        value, bad = V.text_field(env[name], t(name))
+        fields[name] = V.as_spelled(value, t(name), F.col("_text"), name), bad
     for name in _TIME_FIELDS:
         fields[name] = V.epoch_field(env[name], t(name))
-    fields["payload"] = V.object_field(env["payload"], F.col("_payload_text"))
+    fields["payload"] = V.object_field(F.col("_payload"), F.col("_payload_text"))
 
     any_bad = F.lit(False)
     for _, bad in fields.values():

@@ -154,6 +154,18 @@ def route_events_by_partition_watermark(raw: DataFrame, config: RouteConfig = DE
     return _assign_marked(with_partition_watermark(rows, config), duplicate_flags(rows, config), config)
 
 
-def split_routes(routed: DataFrame) -> dict[str, DataFrame]:
-    """The four disjoint route outputs of one routed table."""
-    return {r: routed.filter(F.col("route") == F.lit(r)) for r in (DLQ, DUP, LATE, OK)}
+def reroute_dead_letters(letters: DataFrame, routed: DataFrame, config: RouteConfig = DEFAULT) -> DataFrame:
+    """Routes of dead letters that were decoded again, each as if it had decoded when it arrived.
+
+    ``letters`` are decoded records with their ``reason``, ``routed`` is the
+    log that they come from.  Only what the repaired letters can depend on is
+    computed anew: their own groups of copies, and a watermark raised by
+    earlier repaired letters.
+    """
+    repaired = letters.filter(F.col("reason").isNull())
+    copies = routed.filter(F.col("reason").isNull()).join(repaired.select(*GROUP).distinct(), on=GROUP, how="left_semi")
+    columns = [*GROUP, "arrival_ms", *POSITION, "reason"]
+    flags = duplicate_flags(repaired.select(*columns).unionByName(copies.select(*columns)), config)
+    before = routed.filter(F.col("route") == F.lit(DLQ)).select(*POSITION, F.col("watermark").alias("_before"))
+    raised = letters.join(global_watermark(letters, config), on=POSITION, how="left").join(before, on=POSITION, how="left")
+    return _assign_marked(raised.withColumn("watermark", F.greatest("watermark", "_before")).drop("_before"), flags, config)

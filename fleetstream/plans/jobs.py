@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.operators.audits import resume_offsets
-from fleetstream.schema import OK, POSITION
+from fleetstream.operators.decode import decode_events, with_dead_letter_reason
+from fleetstream.operators.routing import reroute_dead_letters
+from fleetstream.schema import DLQ, OK, POSITION
 from fleetstream.sinks import files
 from fleetstream.sinks.store import EventStore
-from fleetstream.session import scratch_path
+from fleetstream.session import materialize, scratch_path
 
 
 @dataclass
@@ -111,3 +113,21 @@ def restart_resume_job(spark: SparkSession, raw: DataFrame, routed: DataFrame, c
     store = EventStore(spark, f"{out_root}/store", base_paths=[stored_path])
     store.insert_if_absent(_ok_rows(history), batch_id=0, count=False)
     return replay_into_store(spark, pending, store, out_root, batch_id=1)
+
+
+def replay_dead_letters(spark: SparkSession, routed: DataFrame, letters_path: str, store: EventStore,
+                        out_root: str) -> DataFrame:
+    """Decode published dead letters again with arrays unwrapped, and route and store those that now decode.
+
+    Returns every letter with its new ``route``.  Accepted ones are inserted
+    into ``store`` unless their key is there; those that still fail are
+    published again below ``out_root``.
+    """
+    letters = files.read_dead_letters(spark, letters_path)
+    raw = letters.select(*POSITION, "arrival_ms", F.unbase64("raw_value_base64").alias("record_value"))
+    decoded = materialize(with_dead_letter_reason(decode_events(raw, unwrap_arrays=True)), "letters")
+    replayed = materialize(reroute_dead_letters(decoded, routed), "replayed")
+    store.insert_if_absent(_ok_rows(replayed), store.next_batch_id(), count=False)
+    failed = letters.join(replayed.filter(F.col("route") == F.lit(DLQ)), on=POSITION, how="left_semi")
+    files.write_dead_letters(failed, f"{out_root}/dead_letters", 0)
+    return replayed

@@ -437,6 +437,15 @@ def dead_letter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.count_distinct("topic_partition", "log_offset").alias("positions"))
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published dead letters decoded again after a decoder fix, with the routes they now get."""
+    routed = routed_log(spark, data_dir)
+    root = scratch_path(spark, "replay")
+    store = jobs.replay_backfill_job(spark, routed, _stored(data_dir), root).store
+    replayed = jobs.replay_dead_letters(spark, routed, f"{root}/dead_letters", store, scratch_path(spark, "letters-again"))
+    return replayed.select(*S.POSITION, "arrival_ms", "event_id", "vehicle_id", "event_type", "event_time", "route")
+
+
 def audit_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write audit lines for OK, LATE and DUP records, one folder per route; returns them with their positions."""
     lines = files.audit_lines(routed_log(spark, data_dir))

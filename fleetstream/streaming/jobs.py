@@ -57,6 +57,7 @@ from fleetstream.session import ensure_checkpoint_dir, materialize, scratch_path
 from fleetstream.sinks.batches import BatchFolders
 from fleetstream.sinks.store import EventStore
 from fleetstream.sources.tables import stream_raw_log, table_path
+from fleetstream.streaming.hourly import DelayHours, VehicleHours
 
 _RAW_COLUMNS = [f.name for f in S.RAW_LOG.fields]
 _NO_END = (1 << 63) - 1
@@ -360,16 +361,25 @@ class StreamJob:
 _RUNS: dict[tuple, StreamJob] = {}
 
 
-def _run(spark: SparkSession, data_dir: str) -> StreamJob:
-    """One stream run over each state of a data folder's log per session."""
+def _run(spark: SparkSession, data_dir: str, kind: str = "store") -> StreamJob:
+    """One stream run of each kind over each state of a data folder's log per session.
+
+    ``store`` runs the whole job on top of the stored events.  ``hours``
+    starts from an empty store, so that it counts every accepted event, and
+    keeps the hourly tables.
+    """
     path = table_path(data_dir, "telemetry_log")
-    key = (spark.sparkContext.applicationId, path, signature(spark, path))
+    key = (spark.sparkContext.applicationId, path, signature(spark, path), kind)
     job = _RUNS.get(key)
     if job is None:
         # A stream reads folders, so a log in one file is picked out of its folder.
         source, glob = (path, None) if is_folder(spark, path) else (data_dir, path.rsplit("/", 1)[1])
-        job = StreamJob(spark, source, [table_path(data_dir, "stored_events")],
-                        scratch_path(spark, "stream"), source_glob=glob)
+        root = scratch_path(spark, f"stream-{kind}")
+        if kind == "store":
+            job = StreamJob(spark, source, [table_path(data_dir, "stored_events")], root, source_glob=glob)
+        else:
+            tables = [VehicleHours(spark, f"{root}/vehicle_hours"), DelayHours(spark, f"{root}/delay_hours")]
+            job = StreamJob(spark, source, [], root, source_glob=glob, side_outputs=False, consumers=tables)
         job.run_available()
         _RUNS[key] = job
     return job
@@ -393,3 +403,13 @@ def stream_vehicle_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_vehicle_stats_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stats lines emitted by the stream job."""
     return _run(spark, data_dir).stats_lines()
+
+
+def vehicle_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's driving and battery readings per hour, kept by the stream job."""
+    return _run(spark, data_dir, "hours").consumers[0].read()
+
+
+def latency_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay percentiles of the last hour, six hours and day at every full hour, kept by the stream job."""
+    return _run(spark, data_dir, "hours").consumers[1].percentiles()

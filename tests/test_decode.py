@@ -13,7 +13,7 @@ from rows import BASE_MS, envelope, frame, record
 CASES = [
     ("plain", json.dumps(envelope()), True),
     ("trailing text", json.dumps(envelope()) + "\n#", True),
-    ("broken", "{broken json!!}", False),
+    ("broken", "{'no' json", False),
     ("json string", json.dumps(json.dumps(envelope())), False),
     ("top-level array", json.dumps([envelope()]), False),
     ("empty", "", False),
@@ -71,6 +71,14 @@ def test_field_coercion(decoded):
     assert json.loads(by_name["plain"].payload_json) == {"latitude": 52.1, "longitude": 4.3}
 
 
+def test_numeric_ids_keep_their_spelling(spark):
+    """Two ids that are equal as numbers stay two; texts made up for the test."""
+    spelled = ["7.10", "7.1", "1.0", "1e5", "-0.50", "12345678901234567890123", "42"]
+    values = [f'{{"x": {{"event_id": 3.5}}, "event_id": 9, "event_id" :{number}, "vehicle_id": "7.1", "event_type": "SPEED"}} 8.1' for number in spelled]
+    rows = decode_events(frame(spark, [record(value, BASE_MS + i, i) for i, value in enumerate(values)])).collect()
+    assert {r.log_offset: r.event_id for r in rows} == dict(enumerate(spelled))
+
+
 def test_required_fields_and_reasons(spark):
     recs = [record(envelope(event_id=None), BASE_MS, 0),
             record({"vehicle_id": "v", "event_type": "SPEED"}, BASE_MS + 1, 1),

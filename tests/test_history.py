@@ -103,11 +103,15 @@ def trip_rows(records):
             yield trip[0][0], vehicle, start, end, len(trip), km, max((s for s in speeds if s is not None), default=None)
 
 
+def close(found, expected):
+    return all(a == b or isinstance(b, float) and a == pytest.approx(b, abs=1e-6) for a, b in zip(found, expected, strict=True))
+
+
 def same(found, expected):
     found, expected = {row[0]: tuple(row) for row in found.collect()}, {row[0]: row for row in expected}
     assert found.keys() == expected.keys() and len(expected) > 0
     for key, row in expected.items():
-        assert all(a == b or isinstance(b, float) and a == pytest.approx(b, abs=1e-6) for a, b in zip(found[key], row, strict=True)), (found[key], row)
+        assert close(found[key], row), (found[key], row)
 
 
 REPORTS = [(history.vehicle_state_history, state_rows), (history.charging_sessions, session_rows), (history.vehicle_trips, trip_rows)]
