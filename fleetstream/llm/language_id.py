@@ -21,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstream.llm.training import Adam, held_out, training_ids
-from fleetstream.llm.words import Texts, per_pass
+from fleetstream.llm.training import Adam, held_out, training_ids, training_rows
+from fleetstream.llm.words import Texts, mix, per_pass
 from fleetstream.sources.tables import table_path
 
 WINDOW = 256
@@ -145,13 +145,15 @@ def learn_languages(documents: DataFrame, per_language: int = 400, per_document:
         texts = Texts(batch.column("text"))
         rows, owner, length = windows(texts)
         shortest = np.minimum(MIN_TRAINED, np.diff(texts.offsets))
-        order = np.random.default_rng(len(rows)).permutation(len(rows))
-        order = order[np.argsort(owner[order], kind="stable")]
+        # A draw by content: the same windows, whatever other texts are in the batch.
+        draw = mix((rows.astype(np.int64) @ np.arange(1, 2 * WINDOW, 2) ** 3).view(np.uint64))
+        order = np.lexsort((draw, owner))
         rank = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
         order = order[(rank < per_document) & (length[order] >= shortest[owner[order]])]
         return pa.record_batch([batch.column("lang").take(pa.array(owner[order])), pa.array([x.tobytes() for x in rows[order]], pa.binary())], ["lang", "codes"])
 
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text")
+    labelled = documents.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    sample = training_rows(labelled, chosen.select("doc_id"), ["text", "lang"]).select("lang", "text")
     found = sample.mapInArrow(per_pass(cut), "lang string, codes binary").toPandas().sort_values(["lang", "codes"])
     if not len(found):
         return None

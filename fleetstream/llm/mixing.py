@@ -4,7 +4,8 @@ Each source's share of the mix follows from its weight, whatever its size.
 A source that is larger than its share loses documents, a smaller one
 repeats them: with ``rate`` as target over size, every document is taken
 ``floor(rate)`` times, and once more with the fraction as probability.  The
-draw is a hash of the document's id and a seed, so reruns agree.  A few long
+draw is a hash of the document's id and text, its number among equal rows and
+a seed, so reruns agree.  A few long
 documents can move a small source far off its target, so several seeds are
 tried for each source and the one that comes nearest is used.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetstream.operators.scan import Scan, ordered_scan
 from fleetstream.session import materialize
 from fleetstream.sources.tables import table_path
 
@@ -51,39 +53,61 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     return levels.withColumn("level", level).select("source", "source_size", F.when(F.col("full"), F.col("most")).otherwise(F.col("level") * F.col("weight")).alias("target"))
 
 
-def copies(doc_id: Column | str, source_size: Column, target: Column, seed: Column) -> Column:
-    """How often the mix takes a document; rows with the same id are drawn alike."""
+def copies(source_size: Column, target: Column, seed: Column) -> Column:
+    """How often the mix takes a document, from its ``key`` and ``nth``."""
     rate = F.when(source_size > 0, target / source_size).otherwise(0.0)
-    draw = F.xxhash64(doc_id, seed).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    draw = F.xxhash64("key", "nth", seed).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
 
 
 def source_plan(sized: DataFrame, seeds: int = SEEDS) -> DataFrame:
-    """``of, source_size, target, seed`` per source, from rows of ``doc_id, source, size``."""
+    """``of, source_size, target, seed`` per source, from rows of ``key, nth, source, size``."""
     targets = source_targets(sized).withColumnRenamed("source", "of")
     joined = sized.join(targets, F.col("source").eqNullSafe(F.col("of")))
-    taken = [F.sum(F.col("size") * copies("doc_id", F.col("source_size"), F.col("target"), F.lit(seed))) for seed in range(seeds)]
+    taken = [F.sum(F.col("size") * copies(F.col("source_size"), F.col("target"), F.lit(seed))) for seed in range(seeds)]
     misses = F.array(*(F.struct(F.abs(words - F.col("target")).alias("miss"), F.lit(seed).alias("seed")) for seed, words in enumerate(taken)))
     return joined.groupBy("of", "source_size", "target").agg(F.array_min(misses)["seed"].alias("seed"))
 
 
-def _sizes(documents: DataFrame) -> DataFrame:
-    return materialize(documents.select("doc_id", "source", word_count().alias("size")), "sizes")
+def _keyed(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("key", F.xxhash64("doc_id", "text", "source"))
+
+
+def _sizes(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each document's size, and the keys that several rows have."""
+    sized = materialize(_keyed(documents.select("doc_id", "text", "source")).select("key", "doc_id", "source", word_count().alias("size")), "sizes")
+    return sized, materialize(sized.groupBy("key").count().where("count > 1").select("key", F.lit(True).alias("repeated")), "repeated")
+
+
+def _numbered(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The rows with ``nth``, their number among rows with the same key, in any order.
+
+    Only repeated rows are sorted for it, spread over all tasks.
+    """
+    if repeated.isEmpty():
+        return rows.withColumn("nth", F.lit(1).cast("bigint"))
+    marked = rows.join(repeated, "key", "left")
+    single = marked.where("repeated IS NULL").drop("repeated").withColumn("nth", F.lit(1).cast("bigint"))
+    several = marked.where("repeated").withColumn("place", F.monotonically_increasing_id()).withColumn("one", F.lit(1))
+    counted = ordered_scan(several, ["place"], [Scan("nth", "one", "sum_upto")], segment_cols=["key"], keep_cols=rows.columns)
+    return single.unionByName(counted.select(single.columns))
 
 
 def plan_mix(documents: DataFrame) -> DataFrame:
     """Per document, its size, its source's size and target, and the words that the mix takes from it."""
-    sized = _sizes(documents)
+    sized, repeated = _sizes(documents)
+    sized = _numbered(sized, repeated)
     joined = sized.join(source_plan(sized), F.col("source").eqNullSafe(F.col("of")))
-    taken = F.col("size") * copies("doc_id", F.col("source_size"), F.col("target"), F.col("seed"))
+    taken = F.col("size") * copies(F.col("source_size"), F.col("target"), F.col("seed"))
     return joined.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
 def mix(documents: DataFrame) -> DataFrame:
     """The mixed corpus: every document as often as it is taken, with its columns and ``copy``, counted from 1."""
-    rows = documents.select(F.struct("*").alias("row"))
-    joined = rows.join(source_plan(_sizes(documents)), F.col("row.source").eqNullSafe(F.col("of")))
-    taken = joined.withColumn("copies", copies("row.doc_id", F.col("source_size"), F.col("target"), F.col("seed"))).where("copies > 0")
+    sized, repeated = _sizes(documents)
+    rows = _numbered(_keyed(documents.select("doc_id", "text", "source", F.struct("*").alias("row"))).select("key", "row"), repeated)
+    joined = rows.join(source_plan(_numbered(sized, repeated)), F.col("row.source").eqNullSafe(F.col("of")))
+    taken = joined.withColumn("copies", copies(F.col("source_size"), F.col("target"), F.col("seed"))).where("copies > 0")
     columns = [F.col("row")[name].alias(name) for name in documents.columns if name != "copy"]
     return taken.select(*columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 

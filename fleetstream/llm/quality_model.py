@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstream.llm.training import Adam, held_out, training_ids
+from fleetstream.llm.training import Adam, held_out, training_ids, training_rows
 from fleetstream.llm.words import SPACED, Texts, mix, per_pass
 from fleetstream.sources.tables import table_path
 
@@ -140,7 +140,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, per_label: int = 1000
         rows = [features[np.unique(np.linspace(a, b - 1, max_passages).round().astype(int))] for a, b in zip(first, first[1:], strict=False)]
         return pa.record_batch([batch.column("doc_id"), batch.column("quality"), pa.array([x.tobytes() for x in rows], pa.binary())], ["doc_id", "quality", "features"])
 
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").selectExpr("cast(doc_id as bigint) doc_id", "cast(quality as int) quality", "text")
+    sample = training_rows(documents.select("doc_id", "text"), chosen, ["quality", "text"]).selectExpr("cast(doc_id as bigint) doc_id", "cast(quality as int) quality", "text")
     found = sample.mapInArrow(per_pass(encode), "doc_id bigint, quality int, features binary").toPandas().sort_values(["doc_id", "features"])
     if found["quality"].nunique() < 2:
         return None

@@ -3,9 +3,10 @@
 Two histograms describe a text: its character classes, and its common words
 (function words such as "the" or "und", with one bin for all other words).
 A reference for each language is the sum of both histograms over all of its
-documents.  A document is compared with every reference by Jensen-Shannon
-distance and judged against the nearest, so a wrong or missing language tag
-does no harm.  Short texts have noisy histograms, so each distance counts
+documents; a language with only a few documents has none, as odd ones among
+them would set their own standard.  A document is compared with every
+reference by Jensen-Shannon distance and judged against the nearest, so a
+wrong or missing language tag does no harm.  Short texts have noisy histograms, so each distance counts
 only from a minimum number of words on.
 """
 
@@ -61,6 +62,8 @@ class Limits:
     max_class_distance: float = 0.15
     min_common_words: int = 150
     max_common_distance: float = 0.45
+    #: Documents that a language needs to have a reference.
+    min_documents: int = 20
 
 
 def histograms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -106,12 +109,12 @@ def language_references(documents: DataFrame, limits: Limits = Limits()) -> list
     can shift far.  Only short rows, one per language, reach the driver.
     """
     named = documents.where("lang is not null and text is not null").select("lang", "text")
-    centres = _median_classes(named)
+    centres = _median_classes(named, limits.min_documents)
 
     def count(rows: pa.RecordBatch) -> pa.RecordBatch:
         languages = rows.column("lang").dictionary_encode()
         classes, common = histograms(Texts(rows.column("text")))
-        usual = np.min([distance(classes, centre) for centre in centres], axis=0) <= limits.max_class_distance
+        usual = np.min([distance(classes, centre) for centre in centres.values()], axis=0) <= limits.max_class_distance if centres else np.zeros(len(classes), bool)
         index = np.where(usual, languages.indices.to_numpy(zero_copy_only=False), -1)
         summed = [[h[index == i].sum(axis=0) for i in range(len(languages.dictionary))] for h in (classes, common)]
         return pa.record_batch([languages.dictionary.cast(pa.string()), *(pa.array([x.tolist() for x in h], pa.list_(pa.int64())) for h in summed)], ["lang", "classes", "common"])
@@ -121,11 +124,11 @@ def language_references(documents: DataFrame, limits: Limits = Limits()) -> list
 
     parts = named.mapInArrow(per_pass(count), "lang string, classes array<bigint>, common array<bigint>")
     rows = parts.groupBy("lang").agg(summed("classes", N_CLASSES), summed("common", len(_LISTED) + 1)).orderBy("lang").collect()
-    return [(np.array(row["classes"]), np.array(row["common"])) for row in rows if sum(row["classes"])]
+    return [(np.array(row["classes"]), np.array(row["common"])) for row in rows if row["lang"] in centres and sum(row["classes"])]
 
 
-def _median_classes(named: DataFrame) -> list[np.ndarray]:
-    """Per language, the median share of each character class among its documents."""
+def _median_classes(named: DataFrame, min_documents: int) -> dict[str, np.ndarray]:
+    """Per language with enough documents, the median share of each character class among them."""
 
     def shares(rows: pa.RecordBatch) -> pa.RecordBatch:
         classes = class_counts(Texts(rows.column("text")))
@@ -133,7 +136,8 @@ def _median_classes(named: DataFrame) -> list[np.ndarray]:
 
     names = [f"class_{i}" for i in range(N_CLASSES)]
     found = named.mapInArrow(per_pass(shares), "lang string, " + ", ".join(f"{name} double" for name in names))
-    return [np.array(row[1:]) for row in found.groupBy("lang").agg(*(F.percentile_approx(name, 0.5) for name in names)).orderBy("lang").collect()]
+    medians = found.groupBy("lang").agg(F.count("*").alias("n"), *(F.percentile_approx(name, 0.5) for name in names)).where(F.col("n") >= min_documents)
+    return {row["lang"]: np.array(row[2:]) for row in medians.orderBy("lang").collect()}
 
 
 def nearest(classes: np.ndarray, common: np.ndarray, references: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

@@ -34,17 +34,18 @@ CROWD = 2800
 
 
 def segments(texts: Texts, length: int = LENGTH) -> dict[str, np.ndarray]:
-    """All strings of ``length`` bytes, as runs with the same seed.
+    """All strings of ``length`` bytes, as runs with equal seeds.
 
     Per run: its text, where in the text it starts, how many strings start
-    in it, the hash of its seed and the hash of all of its bytes.
+    in it, at how many places it has its seed, the hash of the seed and the
+    hash of all of its bytes.
     """
     size, wide = len(texts.data), length - _SEED + 1
     sizes = np.diff(texts.offsets)
     left = np.repeat(texts.offsets[1:], sizes) - np.arange(size)
     begin = np.flatnonzero(left >= length)
     if not len(begin):
-        return {name: np.zeros(0, np.int64) for name in ("text", "start", "strings", "seed", "content")}
+        return {name: np.zeros(0, np.int64) for name in ("text", "start", "strings", "places", "seed", "content")}
     place = np.arange(size - _SEED + 1)
     hashes = texts.hashes(place, place + _SEED)
     lowest = hashes & ~np.uint64(0xFFFFFFFF) | place.astype(np.uint64)
@@ -55,13 +56,15 @@ def segments(texts: Texts, length: int = LENGTH) -> dict[str, np.ndarray]:
     if reach < wide:
         lowest = np.minimum(lowest[: reach - wide], lowest[wide - reach :])
     seed = (lowest[begin] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    new = np.flatnonzero(np.append(True, (seed[1:] != seed[:-1]) | (begin[1:] != begin[:-1] + 1)))
+    seeds = hashes[seed]  # by content, so a long run of one character is one segment although its seeds move on
+    new = np.flatnonzero(np.append(True, (seeds[1:] != seeds[:-1]) | (begin[1:] != begin[:-1] + 1)))
     strings = np.diff(np.append(new, len(begin)))
+    places = np.add.reduceat(np.append(True, seed[1:] != seed[:-1]).astype(np.int64), new)
     start = begin[new]
     text = np.searchsorted(texts.offsets, start, "right") - 1
     return {
-        "text": text, "start": start - texts.offsets[text], "strings": strings,
-        "seed": hashes[seed[new]].view(np.int64), "content": texts.hashes(start, start + strings + length - 1).view(np.int64),
+        "text": text, "start": start - texts.offsets[text], "strings": strings, "places": places,
+        "seed": seeds[new].view(np.int64), "content": texts.hashes(start, start + strings + length - 1).view(np.int64),
     }
 
 
@@ -150,9 +153,9 @@ def find_repeats(documents: DataFrame, length: int = LENGTH, crowd: int = CROWD)
     A mark has the place of a segment and a bit for each string in it.
     """
     long = _keyed(documents.select("doc_id", "text")).where(F.octet_length("text") >= length).select("row", "text")
-    seeds = long.mapInArrow(per_pass(_list_segments(length, ["seed"])), "seed bigint")
+    seeds = long.mapInArrow(per_pass(_list_segments(length, ["seed", "places"])), "seed bigint, places bigint")
     # Written first, so that the join below reads plain shuffles, which Spark can split where a seed is frequent.
-    often = materialize(seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "seeds")
+    often = materialize(seeds.groupBy("seed").agg(F.sum("places").alias("n")).where("n > 1").select("seed"), "seeds")
     columns = "row bigint, start bigint, strings bigint, seed bigint, content bigint"
     listed = long.mapInArrow(per_pass(_list_segments(length, ["row", "start", "strings", "seed", "content"])), columns)
     found = materialize(listed.join(often, "seed"), "segments")
@@ -168,8 +171,9 @@ def find_repeats(documents: DataFrame, length: int = LENGTH, crowd: int = CROWD)
     repeated = fetched.where("not crowded").repartition("seed").sortWithinPartitions("seed").mapInArrow(_search(length), "seed bigint, content bigint, repeated binary")
     if some_crowded:
         repeated = repeated.union(_count_strings(fetched.where("crowded"), length))
-    marks = found.join(repeated, ["seed", "content"]).select("row", F.struct("start", "repeated").alias("mark"))
-    return marks.groupBy("row").agg(F.collect_list("mark").alias("marks"))
+    # Equal rows share their marks, so each place is kept once.
+    marks = found.join(repeated, ["seed", "content"]).groupBy("row", "start").agg(F.first("repeated").alias("repeated"))
+    return marks.groupBy("row").agg(F.collect_list(F.struct("start", "repeated")).alias("marks"))
 
 
 def removed_bytes(size: int, marks: list[dict] | None, length: int = LENGTH) -> np.ndarray:

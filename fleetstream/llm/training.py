@@ -27,6 +27,17 @@ def training_ids(labels: DataFrame, label: str, per_label: int) -> DataFrame:
     return known
 
 
+def training_rows(rows: DataFrame, chosen: DataFrame, columns: list[str]) -> DataFrame:
+    """One row of each chosen document, with ``columns``, however many rows have its id.
+
+    Each task reduces its rows first, so the sample never exceeds the number
+    of chosen documents.
+    """
+    order = F.struct(F.xxhash64(*columns), *columns)
+    picked = rows.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min_by(F.struct(*columns), order).alias("row"))
+    return picked.select("doc_id", "row.*")
+
+
 class Adam:
     """Adam over named arrays, changed in place."""
 
