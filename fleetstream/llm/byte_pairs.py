@@ -1,8 +1,9 @@
 """Byte-level BPE: texts to token ids and back, by an index of pair occurrences.
 
-The texts that a task holds at one time are cut into words, and each
-different word is encoded once.  An index maps every mergeable pair of
-neighbouring tokens to all the places where it stands.  The merges that have
+The texts that a task holds at one time are cut into words, and each word
+that is new to the task is encoded once; a 64-bit hash tells words apart.  An
+index maps every mergeable pair of neighbouring tokens in the new words to all
+the places where it stands.  The merges that have
 places are applied in ascending rank, each at all its places at once; every
 merge adds the pairs that it forms to their lists.  A merge can only form
 pairs of higher rank, so the result is that of merging each word by itself.
@@ -12,8 +13,6 @@ from __future__ import annotations
 
 import json
 import os
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -24,13 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from fleetstream.llm.words import per_pass
+from fleetstream.llm.words import Texts, per_pass
 from fleetstream.sources.tables import table_path
 
-#: How byte-level tokenizers cut texts into words before they merge bytes.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Bytes of text whose different words share one index.
+_SPACE, _LETTER, _NUMBER, _SYMBOL = range(4)
+#: Endings that are words of their own after an apostrophe.
+ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
+#: Bytes of text whose new words share one index.
 PASS_BYTES = 8 << 20
+#: Tokens of known words that a task keeps; beyond, it starts anew.
+KEPT_TOKENS = 16 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -40,27 +42,54 @@ def byte_letters() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
-def letters_without_class() -> str:
-    """Letters and digits so new that the tokenizers library takes them for symbols.
+def character_kinds() -> np.ndarray:
+    """Per code point, whether it is a space, letter, number or symbol to the tokenizers library.
 
-    Its tables of characters are older than those of the ``regex`` module.
+    Its tables are older than those of the ``regex`` module, so it takes the
+    newest letters and numbers for symbols.
     """
+    kinds = np.full(0x110000, _SYMBOL, np.uint8)
+    characters = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
     split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
-    characters = "".join(chr(code) for code in range(0x80, 0x110000) if not 0xD800 <= code < 0xE000)
-    found = []
-    for kind, sample in ((r"\p{L}", "a"), (r"\p{N}", "1")):
-        probe = " ".join(sample + character for character in regex.findall(kind, characters))
-        found += [probe[a] for _, (a, b) in split(probe) if b - a == 1 and probe[a] != sample]
-    return "".join(found)
+    for kind, pattern, sample in ((_SPACE, r"\s", ""), (_LETTER, r"\p{L}", "a"), (_NUMBER, r"\p{N}", "1")):
+        members = regex.findall(pattern, characters)
+        kinds[list(map(ord, members))] = kind
+        if sample:
+            probe = " ".join(sample + member for member in members)
+            kinds[[ord(probe[a]) for _, (a, b) in split(probe) if b - a == 1 and probe[a] != sample]] = _SYMBOL
+    return kinds
+
+
+def word_starts(text: str, kinds: np.ndarray) -> np.ndarray:
+    """Where a text's words start, as byte-level tokenizers cut it before they merge bytes.
+
+    Words are runs of one kind; a blank before one belongs to it.  Of longer
+    white space, the last character stands apart.
+    """
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    kind = kinds[codes]
+    space = kind == _SPACE
+    starts = np.append(True, kind[1:] != kind[:-1])
+    starts[1:] &= space[1:] | (codes[:-1] != 0x20)
+    starts[:-1] |= space[:-1] & ~space[1:]
+    quotes = np.flatnonzero(starts & (codes == 0x27))
+    for ending in ENDINGS:
+        at = quotes[quotes + len(ending) < len(codes)]
+        for i, letter in enumerate(ending, 1):
+            at = at[codes[at + i] == ord(letter)]
+        starts[at + 1] = False
+        after = at + len(ending) + 1
+        after = after[after < len(codes)]
+        starts[after[kind[after] == _LETTER]] = True
+    return np.flatnonzero(starts)
 
 
 class BytePairs:
     """Encodes and decodes with a byte-level BPE file of the tokenizers library, given as its JSON text."""
 
-    def __init__(self, definition: str, symbols: str | None = None):
-        """``symbols``: letters to take for symbols, by default those that the library doesn't know."""
+    def __init__(self, definition: str, kinds: np.ndarray | None = None):
         self.definition = definition
-        self.symbols = letters_without_class() if symbols is None else symbols
+        self.kinds = character_kinds() if kinds is None else kinds
         settings = json.loads(definition)
         model, splitter = settings["model"], settings["pre_tokenizer"] or {}
         plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
@@ -83,35 +112,60 @@ class BytePairs:
             raise ValueError("special tokens that depend on what surrounds them are not supported")
         self.special = {token["content"]: token["id"] for token in added}
         self.tokens |= {number: content.encode() for content, number in self.special.items()}
+        self._forget()
         longest_first = sorted(map(regex.escape, self.special), key=len, reverse=True)
         self.cuts = regex.compile(f"({'|'.join(longest_first)})" if longest_first else r"(?!)()")
-        self.stand_ins = dict.fromkeys(map(ord, self.symbols), "!")
 
     def __reduce__(self):
-        return BytePairs, (self.definition, self.symbols)
+        return BytePairs, (self.definition, self.kinds)
 
-    def _words(self, text: str) -> Iterator[str]:
-        """The words of a text and its special tokens, in order; nothing is left out."""
+    def _starts(self, text: str) -> np.ndarray:
+        """Where each word and special token of a text starts, in bytes of UTF-8."""
+        found, at = [np.zeros(0, np.int64)], 0
         for i, part in enumerate(self.cuts.split(text)):
-            if i % 2:
-                yield part
-            elif part.isascii() or (known := part.translate(self.stand_ins)) == part:
-                yield from _WORD.findall(part)
-            else:
-                yield from (part[word.start() : word.end()] for word in _WORD.finditer(known))
-
-    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+            if part:
+                found.append(at + (word_starts(part, self.kinds) if i % 2 == 0 else np.zeros(1, np.int64)))
+            at += len(part)
+        starts = np.concatenate(found)
+        if text.isascii():
+            return starts
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        width = 1 + (codes > 0x7F) + (codes > 0x7FF).astype(np.int64) + (codes > 0xFFFF)
+        return (np.cumsum(width) - width)[starts]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
-        seen: defaultdict[str, int] = defaultdict()
-        seen.default_factory = seen.__len__  # a new word gets the next number
-        texts = [np.fromiter(map(seen.__getitem__, self._words(text)), np.int64) for text in texts]
-        ids, first = self._merge(list(seen))
-        out = []
-        for words in texts:
-            sizes = first[words + 1] - first[words]
-            ends = np.cumsum(sizes)
-            out.append(ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[words] - ends + sizes, sizes)])
-        return out
+        if len(self.ids) > KEPT_TOKENS:
+            self._forget()
+        column = Texts(pa.array(texts, pa.string()))
+        starts = [self._starts(text) for text in texts]
+        counts = np.array([len(x) for x in starts], np.int64)
+        begin = np.concatenate([np.zeros(0, np.int64), *starts]) + np.repeat(column.offsets[:-1], counts)
+        end = np.append(begin[1:], column.offsets[-1])[: len(begin)]
+        hashes, index, word = np.unique(column.hashes(begin, end), return_index=True, return_inverse=True)
+        place = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[place] != hashes) if len(self.known) else np.arange(len(hashes))
+        self._learn(hashes[new], [column.data[begin[i] : end[i]].tobytes().decode() for i in index[new]])
+        entry = self.entry[np.searchsorted(self.known, hashes)][word]
+        first, size = self.first[entry], self.first[entry + 1] - self.first[entry]
+        ends = np.cumsum(size)
+        ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + size, size)]
+        return np.split(ids, np.append(0, ends)[np.cumsum(counts)][:-1]) if len(counts) else []
+
+    def _forget(self) -> None:
+        """Start without known words: their sorted hashes, each one's entry, and the ids of all entries in a row."""
+        self.known, self.entry = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.first, self.ids = np.zeros(1, np.int64), np.zeros(0, "<u4")
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode new words and keep them for the task's next texts."""
+        ids, first = self._merge(words)
+        entries = np.arange(len(words)) + len(self.first) - 1
+        self.first = np.append(self.first, first[1:] + len(self.ids))
+        self.ids = np.append(self.ids, ids)
+        known, entry = np.append(self.known, hashes), np.append(self.entry, entries)
+        order = np.argsort(known, kind="stable")
+        self.known, self.entry = known[order], entry[order]
 
     def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and where each word's ids begin."""
@@ -180,7 +234,7 @@ def encode_texts(documents: DataFrame, tokenizer: BytePairs) -> DataFrame:
     """
 
     def encode(rows: pa.RecordBatch) -> pa.RecordBatch:
-        found = tokenizer.encode(text or "" for text in rows.column("text").to_pylist())
+        found = tokenizer.encode([text or "" for text in rows.column("text").to_pylist()])
         counts = pa.array([len(ids) for ids in found], pa.int64())
         return pa.record_batch([rows.column("doc_id"), counts, pa.array([ids.tobytes() for ids in found], pa.binary())], ["doc_id", "n_tokens", "token_ids"])
 
