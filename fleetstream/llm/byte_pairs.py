@@ -30,9 +30,9 @@ _SPACE, _LETTER, _NUMBER, _SYMBOL = range(4)
 #: Endings that are words of their own after an apostrophe.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Bytes of text whose new words share one index.
-PASS_BYTES = 8 << 20
+PASS_BYTES = 3 << 20
 #: Tokens of known words that a task keeps; beyond, it starts anew.
-KEPT_TOKENS = 16 << 20
+KEPT_TOKENS = 4 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -130,8 +130,11 @@ class BytePairs:
         if text.isascii():
             return starts
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        width = 1 + (codes > 0x7F) + (codes > 0x7FF).astype(np.int64) + (codes > 0xFFFF)
-        return (np.cumsum(width) - width)[starts]
+        width = np.ones(len(codes), np.uint8)
+        for limit in (0x7F, 0x7FF, 0xFFFF):
+            width += codes > limit
+        sizes = np.add.reduceat(width, starts, dtype=np.int64)
+        return np.cumsum(sizes) - sizes
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
