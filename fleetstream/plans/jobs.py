@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from fleetstream.operators.audits import resume_offsets
 from fleetstream.operators.decode import decode_events, with_dead_letter_reason
 from fleetstream.operators.routing import reroute_dead_letters
-from fleetstream.schema import DLQ, OK, POSITION
+from fleetstream.operators.verification import restated_hours
+from fleetstream.schema import DLQ, LATE, OK, POSITION
 from fleetstream.sinks import files
 from fleetstream.sinks.store import EventStore
 from fleetstream.session import materialize, scratch_path
@@ -36,8 +37,8 @@ class JobOutputs:
     appended: int | None
 
 
-def _ok_rows(routed: DataFrame) -> DataFrame:
-    return routed.filter(F.col("route") == F.lit(OK)).select(
+def _ok_rows(routed: DataFrame, route: str = OK) -> DataFrame:
+    return routed.filter(F.col("route") == F.lit(route)).select(
         "event_id", "vehicle_id", "event_time", "ingest_time", "event_type", "payload_json",
         "arrival_ms", *POSITION)
 
@@ -131,3 +132,14 @@ def replay_dead_letters(spark: SparkSession, routed: DataFrame, letters_path: st
     failed = letters.join(replayed.filter(F.col("route") == F.lit(DLQ)), on=POSITION, how="left_semi")
     files.write_dead_letters(failed, f"{out_root}/dead_letters", 0)
     return replayed
+
+
+def recover_late_events(routed: DataFrame, store: EventStore) -> DataFrame:
+    """Append late events that the store lacks, and publish the hours that this changes.
+
+    The first late record of each absent id is stored.  A second run finds
+    nothing to recover and returns no hours.
+    """
+    batch_id = store.next_batch_id()
+    store.insert_if_absent(_ok_rows(routed, LATE), batch_id, count=False)
+    return materialize(restated_hours(store.read(exclude_batch=batch_id), store.read_batch(batch_id)), "restated-hours")

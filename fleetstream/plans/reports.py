@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetstream import schema as S
 from fleetstream.config import DEFAULT
-from fleetstream.operators import audits, history, metrics, payloads, views
+from fleetstream.operators import audits, history, metrics, payloads, verification, views
 from fleetstream.operators.decode import check_required as _check_required
 from fleetstream.operators.dedup import live_ids as _live_ids
 from fleetstream.operators.dedup import peak_live_ids
@@ -459,6 +459,17 @@ def late_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(files.write_late_events(late, scratch_path(spark, "late"), 0))
 
 
+def late_event_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly figures restated after late events that were never stored were brought into the store."""
+    routed = routed_log(spark, data_dir)
+    return jobs.recover_late_events(routed, jobs.replay_backfill_job(spark, routed, _stored(data_dir)).store)
+
+
+def store_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored event checked against the log."""
+    return verification.verify_store(read_stored_events(spark, _stored(data_dir)), routed_log(spark, data_dir))
+
+
 def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write stored events as keyed JSON records for a backfill; returns them with their ids."""
     records = files.encode_records(read_stored_events(spark, _stored(data_dir)))
