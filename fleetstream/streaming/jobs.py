@@ -111,6 +111,8 @@ class StreamJob:
     side_outputs: bool = True
     consumers: Sequence[Callable[[DataFrame, DataFrame, int], object]] = ()
     batches: list[int] = field(default_factory=list)
+    #: Whether the input ends with what the source folder has now.
+    _ending: bool = False
 
     # -- folders ------------------------------------------------------------
     @property
@@ -217,6 +219,12 @@ class StreamJob:
                 reached.append(ms)
         return min(reached)
 
+    def _all_read(self, progress: dict[int, Progress], gaps: DataFrame | None) -> bool:
+        """Whether everything that the source folder had at the start was received."""
+        if not isinstance(self.source, str) or any(at.next_offset <= (at.last_known or -1) for at in progress.values()):
+            return False
+        return gaps is None or not any(r["unread"] for r in self._held_up(progress, gaps).values())
+
     # -- the micro-batch ------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Route what is due after this micro-batch and write all outputs."""
@@ -234,6 +242,8 @@ class StreamJob:
         spark, cfg = self.spark, self.config
         state = self._read_state(batch_id)
         received, progress, gaps = self._receive(raw, state)
+        # With the end of the input, nothing is left to wait for.
+        everything = everything or (self._ending and self._all_read(progress, gaps))
         due_before = None if everything else self._due_before(progress, gaps)
         due = F.lit(everything) | F.coalesce(F.col("arrival_ms") < F.lit(due_before).cast("bigint"), F.lit(False))
         prepared = received.filter(due)
@@ -330,8 +340,10 @@ class StreamJob:
         With ``finish`` the input is taken as ended; without, records that
         other partitions may still precede wait for the next run.
         """
+        self._ending = finish
         query = self.start(available_now=True)
         query.awaitTermination()
+        self._ending = False
         if finish:
             self.finish()
         return self
