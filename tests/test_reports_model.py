@@ -12,7 +12,11 @@ import pytest
 
 import model
 from conftest import data_dir, data_root
+from pyspark.sql import functions as F
+
+from fleetstream.operators.watermark import with_event_time
 from fleetstream.plans import reports
+from fleetstream.plans.routed import routed_log
 
 FOLDERS = {"odd": lambda: f"{data_root()}/odd", "sf0.001": lambda: data_dir("sf0.001")}
 
@@ -372,3 +376,47 @@ def test_end_to_end_latency(spark, case):
         exp.append((t, len(rows), len(vals), pick(1, 2), pick(95, 100), pick(99, 100),
                     max(vals) if vals else None))
     _same(reports.end_to_end_latency(spark, d), exp)
+
+
+def _faults(d):
+    return {(r["topic_partition"], r["log_offset"]): r["fault"] for r in pq.read_table(f"{d}/fault_log.parquet").to_pylist()}
+
+
+def test_faults_against_routes(spark, case):
+    d, _, routed, _ = case
+    faults = _faults(d)
+    routes = {(r["topic_partition"], r["log_offset"]): r["route"] for r in routed}
+    pairs = Counter((faults.get(at), routes.get(at)) for at in faults.keys() | routes.keys())
+    _same(reports.reconcile_faults(spark, d), [(*pair, n) for pair, n in pairs.items()])
+    expected = []
+    for fault, route in (("MALFORMED", "DLQ"), ("DUP", "DUP"), ("LATE", "LATE")):
+        injected = [routes[at] for at, name in faults.items() if name == fault and at in routes]
+        caught, all_routed = injected.count(route), sum(r == route for r in routes.values())
+        expected.append((fault, route, len(injected), caught, caught / len(injected) if injected else None, all_routed, all_routed - caught))
+    _same(reports.fault_recall(spark, d), expected)
+
+
+def test_descriptions_and_schema_timeline(spark, case):
+    d, _, routed, _ = case
+    decoded = [r for r in routed if r["decoded"]]
+    found = {(r.topic_partition, r.log_offset): r for r in reports.describe_events(spark, d).collect()}
+    assert len(found) == len(decoded)
+    groups = defaultdict(list)
+    for r in decoded:
+        row = found[r["topic_partition"], r["log_offset"]]
+        shown = {name: "null" if r[name] is None else r[name] for name in ("event_id", "vehicle_id", "event_type", "schema_version")}
+        assert row.head == (f"[{shown['event_id'][:8]}] vehicle={shown['vehicle_id']} type={shown['event_type']} "
+                            f"version={shown['schema_version']} time={r['event_time']}")
+        assert model.payload_equal(row.payload_json, json.dumps(r["payload"]))
+        groups[r["event_type"], r["schema_version"]].append(r)
+    _same(reports.schema_version_timeline(spark, d),
+          [(*key, len(rows), len({r["vehicle_id"] for r in rows} - {None}), min(r["arrival_ms"] for r in rows), max(r["arrival_ms"] for r in rows))
+           for key, rows in groups.items()])
+
+
+def test_event_times_fit_sparks_own_windows(spark, case):
+    d, _, routed, _ = case
+    ok = with_event_time(routed_log(spark, d).filter("route = 'OK'"))
+    hours = ok.groupBy(F.window("event_ts", "1 hour"), "event_type").count()
+    _same(hours.select(F.unix_millis("window.start"), "event_type", "count"),
+          [(*key, n) for key, n in Counter((r["event_time"] // 3_600_000 * 3_600_000, r["event_type"]) for r in routed if r["route"] == "OK").items()])
