@@ -30,9 +30,9 @@ _SPACE, _LETTER, _NUMBER, _SYMBOL = range(4)
 #: Endings that are words of their own after an apostrophe.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Bytes of text whose new words share one index.
-PASS_BYTES = 3 << 20
+PASS_BYTES = 1 << 20
 #: Tokens of known words that a task keeps; beyond, it starts anew.
-KEPT_TOKENS = 4 << 20
+KEPT_TOKENS = 2 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -166,9 +166,8 @@ class BytePairs:
         entries = np.arange(len(words)) + len(self.first) - 1
         self.first = np.append(self.first, first[1:] + len(self.ids))
         self.ids = np.append(self.ids, ids)
-        known, entry = np.append(self.known, hashes), np.append(self.entry, entries)
-        order = np.argsort(known, kind="stable")
-        self.known, self.entry = known[order], entry[order]
+        place = np.searchsorted(self.known, hashes)
+        self.known, self.entry = np.insert(self.known, place, hashes), np.insert(self.entry, place, entries)
 
     def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and where each word's ids begin."""
