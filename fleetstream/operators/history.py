@@ -17,10 +17,10 @@ from fleetstream.operators.scan import Scan, ordered_scan
 from fleetstream.schema import OK
 from fleetstream.sinks.store import first_per_key
 
-_ARRIVAL = ["arrival_ms", "topic_partition", "log_offset"]
+ARRIVAL = ["arrival_ms", "topic_partition", "log_offset"]
 #: Order of one vehicle's events.
-_ORDER = ["event_time", *_ARRIVAL]
-_EARTH_RADIUS_KM = 6371.0
+_ORDER = ["event_time", *ARRIVAL]
+EARTH_RADIUS_KM = 6371.0
 
 
 def _number(name: str) -> Column:
@@ -36,8 +36,8 @@ def _reading(event_type: str, *fields: Column) -> Column:
     return F.when(F.col("event_type") == F.lit(event_type), F.struct(*fields))
 
 
-def accepted_readings(routed: DataFrame) -> DataFrame:
-    """Each accepted event once, with its ``location``, ``battery`` or ``speed`` reading.
+def accepted_readings(routed: DataFrame, *more: Column) -> DataFrame:
+    """Each accepted event once, with its ``location``, ``battery`` or ``speed`` reading and ``more`` columns.
 
     The readings are taken before the first record of each id is picked, so
     whole payloads are not shuffled.
@@ -48,7 +48,7 @@ def accepted_readings(routed: DataFrame) -> DataFrame:
         _reading("LOCATION", _number("latitude"), _number("longitude"), time).alias("location"),
         _reading("BATTERY", _number("soc_percent"), V.boolean_at(F.col("payload"), "$.charging").alias("charging"),
                  _number("temperature_c"), time).alias("battery"),
-        _reading("SPEED", _number("speed_kmh"), time).alias("speed"))
+        _reading("SPEED", _number("speed_kmh"), time).alias("speed"), *more)
     return first_per_key(rows, columns=rows.columns)
 
 
@@ -88,7 +88,13 @@ def great_circle_km(latitude_a: Column, longitude_a: Column, latitude_b: Column,
     """Distance between two places in degrees, on a sphere (haversine formula)."""
     a, b = F.radians(latitude_a), F.radians(latitude_b)
     half_chord = F.sin((b - a) / 2) ** 2 + F.cos(a) * F.cos(b) * F.sin(F.radians(longitude_b - longitude_a) / 2) ** 2
-    return 2 * _EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half_chord, F.lit(1.0))))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half_chord, F.lit(1.0))))
+
+
+def place_on_globe() -> Column:
+    """The ``location`` reading, or null where its coordinates are missing or impossible."""
+    on_globe = F.col("location.latitude").between(-90, 90) & F.col("location.longitude").between(-180, 180)
+    return F.when(on_globe, F.col("location"))
 
 
 def vehicle_trips(routed: DataFrame, pause_ms: int = 300_000, config: RouteConfig = DEFAULT) -> DataFrame:
@@ -98,11 +104,9 @@ def vehicle_trips(routed: DataFrame, pause_ms: int = 300_000, config: RouteConfi
     scans: each gets the number of the trip that began last, at its own time
     at the latest, and counts if that trip lasted until then.
     """
-    on_globe = F.col("location.latitude").between(-90, 90) & F.col("location.longitude").between(-180, 180)
-    rows = accepted_readings(routed).select(
-        "event_id", "vehicle_id", *_ORDER, F.when(on_globe, F.col("location")).alias("place"), "speed.speed_kmh")
+    rows = accepted_readings(routed).select("event_id", "vehicle_id", *_ORDER, place_on_globe().alias("place"), "speed.speed_kmh")
     rows = rows.filter("place IS NOT NULL OR speed_kmh IS NOT NULL").withColumn("kind", F.when(F.col("place").isNull(), 1).otherwise(0))
-    order = ["event_time", "kind", *_ARRIVAL]  # speeds follow the positions of the same time
+    order = ["event_time", "kind", *ARRIVAL]  # speeds follow the positions of the same time
     kept = ["event_id", "place", "speed_kmh"]
     rows = ordered_scan(rows, order, [Scan("before", "place", "last_before")], segment_cols=["vehicle_id"],
                         keep_cols=kept, num_ranges=config.scan_ranges)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetstream import schema as S
 from fleetstream.config import DEFAULT
-from fleetstream.operators import audits, history, metrics, payloads, verification, views
+from fleetstream.operators import audits, breakdowns, history, metrics, payloads, verification, views
 from fleetstream.operators.decode import check_required as _check_required
 from fleetstream.operators.dedup import live_ids as _live_ids
 from fleetstream.operators.dedup import peak_live_ids
@@ -334,6 +334,11 @@ def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.vehicle_trips(routed_log(spark, data_dir))
 
 
+def breakdown_helpers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three vehicles nearest to each serious fault when it happened."""
+    return breakdowns.breakdown_helpers(routed_log(spark, data_dir))
+
+
 # -- store and side outputs ------------------------------------------------------
 
 def storage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
