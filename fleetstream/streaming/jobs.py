@@ -57,6 +57,7 @@ from fleetstream.session import ensure_checkpoint_dir, materialize, scratch_path
 from fleetstream.sinks.batches import BatchFolders
 from fleetstream.sinks.store import EventStore
 from fleetstream.sources.tables import stream_raw_log, table_path
+from fleetstream.streaming.feed import EventFeed
 from fleetstream.streaming.hourly import DelayHours, VehicleHours
 
 _RAW_COLUMNS = [f.name for f in S.RAW_LOG.fields]
@@ -376,9 +377,9 @@ _RUNS: dict[tuple, StreamJob] = {}
 def _run(spark: SparkSession, data_dir: str, kind: str = "store") -> StreamJob:
     """One stream run of each kind over each state of a data folder's log per session.
 
-    ``store`` runs the whole job on top of the stored events.  ``hours``
-    starts from an empty store, so that it counts every accepted event, and
-    keeps the hourly tables.
+    ``store`` runs the whole job on top of the stored events.  The others
+    start from an empty store, so that they see every accepted event:
+    ``hours`` keeps the hourly tables, and ``feed`` the ordered feed.
     """
     path = table_path(data_dir, "telemetry_log")
     key = (spark.sparkContext.applicationId, path, signature(spark, path), kind)
@@ -390,7 +391,8 @@ def _run(spark: SparkSession, data_dir: str, kind: str = "store") -> StreamJob:
         if kind == "store":
             job = StreamJob(spark, source, [table_path(data_dir, "stored_events")], root, source_glob=glob)
         else:
-            tables = [VehicleHours(spark, f"{root}/vehicle_hours"), DelayHours(spark, f"{root}/delay_hours")]
+            tables = [EventFeed(spark, f"{root}/feed")] if kind == "feed" else [
+                VehicleHours(spark, f"{root}/vehicle_hours"), DelayHours(spark, f"{root}/delay_hours")]
             job = StreamJob(spark, source, [], root, source_glob=glob, side_outputs=False, consumers=tables)
         job.run_available()
         _RUNS[key] = job
@@ -425,3 +427,8 @@ def vehicle_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def latency_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay percentiles of the last hour, six hours and day at every full hour, kept by the stream job."""
     return _run(spark, data_dir, "hours").consumers[1].percentiles()
+
+
+def ordered_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's accepted events in order of event time, and when the stream job released them."""
+    return _run(spark, data_dir, "feed").consumers[0].read()
