@@ -3,9 +3,10 @@
 Pages are written as WARC records, each compressed on its own so that it can
 be read alone.  The index has one line per capture, sorted by the URL with
 its host reversed (``com,example)/path``), which keeps a site's pages
-together.  Its lines lie in compressed blocks, and a sparse directory holds
-the first line of each block.  A search halves the directory, reads one
-block, halves that, and reads just the bytes of the record.
+together.  Its lines lie in compressed blocks, and a sparse directory beside
+each index file holds the first key of each block.  A search halves the list
+of files, the directory of one file and one block, and then reads just the
+bytes of the record.
 
 A page whose payload another page already has in full is written as a short
 *revisit* record that refers to it.
@@ -19,13 +20,16 @@ import json
 import uuid
 import zlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from operator import itemgetter
+from typing import Any
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.session import materialize, scratch_path, shuffle_partitions
@@ -35,7 +39,10 @@ from fleetstream.sources.tables import table_path
 MIN_REVISIT_BYTES = 1000
 #: Lines in a block of the index.
 BLOCK_LINES = 1000
+#: Added to the name of an index file for the directory of its blocks.
+_DIRECTORY = ".blocks"
 _END = b"\r\n"
+_KEY = itemgetter("key")
 
 
 def url_key(url: str | None) -> str:
@@ -96,17 +103,40 @@ class Archive:
     folder: str
     directory: DataFrame
 
-    def find(self, url: str) -> list[tuple[dict[str, str], bytes]]:
-        """The captures of one URL: search the directory, then its block, then read the records."""
+    @cached_property
+    def _files(self) -> list[Row]:
+        """The index files in order of their first line; there is one per range that the index was sorted in."""
+        return self.directory.groupBy("file").agg(F.min("first").alias("first")).orderBy("first").collect()
+
+    def captures(self, url: str) -> Iterator[tuple[dict[str, str], bytes]]:
+        """The captures of one URL, read one by one.
+
+        A lookup needs no Spark job, but for the list of index files, which is
+        kept.  It searches that list, the directory of one file and one block;
+        only a URL whose captures go on into further blocks needs those too.
+        """
         key = url_key(url)
-        before = self.directory.where(F.col("first.key") < key).orderBy(F.desc("first")).limit(1)
-        blocks = before.union(self.directory.where(F.col("first.key") == key)).collect()
-        found = []
-        for block in blocks:
-            lines = read_block(self.folder, block["file"], block["offset"], block["length"])
-            keys = [line["key"] for line in lines]
-            found += lines[bisect_left(keys, key) : bisect_right(keys, key)]
-        return [parse_record(data) for data in read_records(self.folder, found)]
+        for file in _may_hold(self._files, key, lambda row: row["first"]["key"]):
+            for block in _may_hold(read_directory(self.folder, file["file"]), key, _KEY):
+                lines = read_block(self.folder, file["file"], block["offset"], block["length"])
+                found = lines[bisect_left(lines, key, key=_KEY) : bisect_right(lines, key, key=_KEY)]
+                yield from map(parse_record, read_records(self.folder, found))
+
+    def find(self, url: str) -> list[tuple[dict[str, str], bytes]]:
+        """All captures of one URL."""
+        return list(self.captures(url))
+
+
+def _may_hold(parts: list, key: str, first_key: Callable[[Any], str]) -> list:
+    """The sorted parts that can have lines of ``key``: those that begin with it, and the one before them."""
+    return parts[max(bisect_left(parts, key, key=first_key) - 1, 0) : bisect_right(parts, key, key=first_key)]
+
+
+def read_directory(folder: str, file: str) -> list[dict]:
+    """The first key and the place of each block of an index file, in order."""
+    system, path = _open(f"{folder}/{file}{_DIRECTORY}")
+    with system.open_input_file(path) as source:
+        return [json.loads(line) for line in zlib.decompress(source.read()).splitlines()]
 
 
 def read_block(folder: str, file: str, offset: int, length: int) -> list[dict]:
@@ -172,7 +202,7 @@ def index_captures(lines: DataFrame, folder: str) -> DataFrame:
     schema = pa.schema([("first", first), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, offset, waiting = f"index-{uuid.uuid4().hex}.gz", 0, []
+        name, offset, waiting, directory = f"index-{uuid.uuid4().hex}.gz", 0, [], []
         system, path = _open(f"{folder}/{name}")
         with system.open_output_stream(path, compression=None) as out:
 
@@ -180,6 +210,7 @@ def index_captures(lines: DataFrame, folder: str) -> DataFrame:
                 nonlocal offset
                 data = zlib.compress("\n".join(map(json.dumps, rows)).encode())
                 out.write(data)
+                directory.append({"key": rows[0]["key"], "offset": offset, "length": len(data)})
                 offset += len(data)
                 return pa.RecordBatch.from_pylist([{"first": {c: rows[0][c] for c in order}, "file": name, "offset": offset - len(data), "length": len(data)}], schema)
 
@@ -190,6 +221,8 @@ def index_captures(lines: DataFrame, folder: str) -> DataFrame:
                     waiting = waiting[BLOCK_LINES:]
             if waiting:
                 yield block(waiting)
+        with system.open_output_stream(path + _DIRECTORY, compression=None) as out:
+            out.write(zlib.compress("\n".join(map(json.dumps, directory)).encode()))
 
     return materialize(ranges.mapInArrow(write, "first struct<key: string, page_id: bigint, file: string, offset: bigint>, file string, offset bigint, length bigint"), "directory")
 

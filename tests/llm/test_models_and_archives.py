@@ -112,7 +112,15 @@ def test_archive_finds_what_follows_a_url_with_many_captures(spark, scratch, mon
     monkeypatch.setattr(warc, "shuffle_partitions", lambda _: 30)
     pages = spark.range(903).selectExpr("id page_id", "concat('http://example.com/', id div 301, if(id % 301 = 300, 'z', '')) url", "'' html")
     archive = warc.write_archive(pages, f"file://{scratch}")
+    archive_blocks = archive.directory.count()
     assert [len(archive.find(f"http://example.com/{i}{end}")) for i in range(3) for end in ("", "z")] == [300, 1] * 3
+    # A lookup reads the directory of one or two files and a few of the blocks, and starts no further Spark job.
+    blocks, read_block = [], warc.read_block
+    monkeypatch.setattr(warc, "read_block", lambda *place: blocks.append(place) or read_block(*place))
+    monkeypatch.setattr(type(archive.directory), "collect", None)
+    first = next(archive.captures("http://example.com/1"))
+    assert first[0]["WARC-Target-URI"] == "http://example.com/1" and len(blocks) <= 2 < archive_blocks
+    assert archive.find("http://example.com/") == [] and archive.find("zz") == []
 
 
 def test_url_keys():
