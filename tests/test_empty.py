@@ -36,3 +36,7 @@ def test_report_on_empty_tables(spark, empty_dir, name):
 
 def test_stream_job_on_empty_log(spark, empty_dir):
     assert stream_jobs.telemetry_stream_job(spark, empty_dir).collect() == []
+
+
+def test_event_feed_on_empty_log(spark, empty_dir):
+    assert stream_jobs.ordered_event_feed(spark, empty_dir).collect() == []
