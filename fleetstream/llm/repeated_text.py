@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstream.llm.run_index import repeated_starts
+from fleetstream.llm.run_index import MAX_BYTES, repeated_starts
 from fleetstream.llm.words import Texts, per_pass
 from fleetstream.session import materialize
 from fleetstream.sources.tables import table_path
@@ -29,7 +29,7 @@ LENGTH = 200
 _SEED = 32
 #: Bytes of segments that share an index, unless one seed has more.
 _INDEX_BYTES = 1 << 19
-#: A seed with more different segments than this wouldn't fit into one index and is counted string by string.
+#: A seed with more different segments than this is counted string by string, as is one whose segments wouldn't fit into one index.
 CROWD = 2800
 
 
@@ -161,7 +161,9 @@ def find_repeats(documents: DataFrame, length: int = LENGTH, crowd: int = CROWD)
     found = materialize(listed.join(often, "seed"), "segments")
 
     different = found.groupBy("seed", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "strings")).alias("at"))
-    crowds = materialize(different.groupBy("seed").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("seed", F.lit(True).alias("crowded")), "crowds")
+    # Few segments can be many bytes, as a passage that repeats itself is one segment however long it is.
+    sizes = different.groupBy("seed").agg(F.count("*").alias("n"), F.sum(F.col("at.strings") + (length - 1)).alias("bytes"))
+    crowds = materialize(sizes.where((F.col("n") > crowd) | (F.col("bytes") >= MAX_BYTES)).select("seed", F.lit(True).alias("crowded")), "crowds")
     wanted = different.join(crowds, "seed", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
     wanted = wanted.groupBy("at.row").agg(F.collect_list(F.struct("seed", "content", "copies", "crowded", "at.start", "at.strings")).alias("wanted"))
     fetched = long.join(wanted, "row").select("text", "wanted").mapInArrow(per_pass(_fetch(length)), "seed bigint, content bigint, copies bigint, crowded boolean, bytes binary")

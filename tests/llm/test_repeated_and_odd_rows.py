@@ -89,6 +89,14 @@ def test_cost_of_equal_rows_and_long_runs_is_linear(spark):
     assert repeated_text.repeat_report(run).first().n_removed == 2_000_000
 
 
+def test_long_runs_that_share_a_seed_may_exceed_one_index(spark):
+    rng = random.Random(8)
+    rows = [(i, "x" * (30_000 + i)) for i in range(80)] + [(80, prose(rng, 200)), (81, "y" * 2_200_000)]
+    found = {r.doc_id: r for r in repeated_text.repeat_report(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()}
+    assert all(found[i].n_removed == found[i].n_bytes == len(text) and found[i].n_spans == 1 for i, text in rows if i != 80)
+    assert found[80].n_removed == 0
+
+
 def test_training_sample_is_bounded_and_keeps_its_labels(spark):
     rows = [(1, f"text {i}", "xx") for i in range(500)] + [(1, "unlabelled", None)] + [(i, f"other {i}", "yy") for i in range(2, 40)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(5)
