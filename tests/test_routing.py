@@ -191,3 +191,17 @@ def test_stats_line_skipped_when_hundredth_record_is_not_ok(spark):
     lines = vehicle_stats_lines(route_events(frame(spark, recs))).collect()
     assert [(r.processed, r.duplicates, r.late) for r in lines] == [(199, 1, 0)]
     assert lines[0].line == "[STATS] vehicle=VIN-A processed=199 duplicates=1 late=0"
+
+
+def test_routing_sorts_no_records_with_their_payloads(spark):
+    recs = [record(envelope(event_id=f"s-{i % 5}", event_time=BASE_MS + i), BASE_MS + i, i) for i in range(10)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a log too large to broadcast
+    try:
+        routed = route_events(frame(spark, recs))
+        assert [r.route for r in routed.orderBy("log_offset").collect()] == ["OK"] * 5 + ["DUP"] * 5
+        plan = routed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "ObjectHashAggregate" not in plan
