@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the test-data folders."""
+"""Shared fixtures: one local Spark session and new scratch folders."""
 
 from __future__ import annotations
 
@@ -12,14 +12,6 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(data_root(), scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

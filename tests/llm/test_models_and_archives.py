@@ -9,7 +9,7 @@ import random
 import numpy as np
 import pytest
 
-from conftest import data_dir
+from folders import data_dir
 from fleetstream.llm import language_id, quality_model, token_counts, warc
 
 MODEL = "piece_bpe_32k.model"

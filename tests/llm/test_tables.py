@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 import corpus_pipeline
-from conftest import data_dir
+from folders import data_dir
 from fleetstream.llm import decontamination, license_scan, quality_rules, simhash, warc
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

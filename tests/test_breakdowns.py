@@ -7,7 +7,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir, data_root
+from folders import data_dir, data_root
 from fleetstream.config import DEFAULT
 from fleetstream.operators.breakdowns import breakdown_helpers
 from fleetstream.operators.routing import route_events

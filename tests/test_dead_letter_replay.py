@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import model
-from conftest import data_dir, data_root
+from folders import data_dir, data_root
 from fleetstream.operators.routing import route_events
 from fleetstream.plans import jobs, reports
 from fleetstream.sinks.files import read_dead_letters

@@ -103,7 +103,7 @@ def test_decoding_matches_the_model_on_the_odd_tables(spark):
     import pyarrow.parquet as pq
 
     import model
-    from conftest import data_root
+    from folders import data_root
     path = f"{data_root()}/odd/telemetry_log.parquet"
     raw = pq.read_table(path).to_pylist()
     from fleetstream.sources import read_raw_log

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_root
+from folders import data_root
 from pyspark.sql import functions as F
 from rows import BASE_MS, envelope, frame, record
 

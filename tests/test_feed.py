@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import model
-from conftest import data_dir, data_root
+from folders import data_dir, data_root
 from fleetstream import schema as S
 from fleetstream.streaming import jobs
 from fleetstream.streaming.feed import EventFeed

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import model
-from conftest import data_dir, data_root
+from folders import data_dir, data_root
 from fleetstream.config import DEFAULT
 from fleetstream.operators import history
 from fleetstream.operators.routing import route_events

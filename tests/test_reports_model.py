@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import model
-from conftest import data_dir, data_root
+from folders import data_dir, data_root
 from pyspark.sql import functions as F
 
 from fleetstream.operators.watermark import with_event_time

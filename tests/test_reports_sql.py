@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from conftest import data_dir, data_root
+from folders import data_dir, data_root
 from fleetstream.plans import reports
 from fleetstream.plans.oracle import ORACLE_SQL
 

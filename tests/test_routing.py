@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import model
-from conftest import data_dir, data_root
+from folders import data_dir, data_root
 from fleetstream.config import RouteConfig
 from fleetstream.operators.routing import route_events
 from fleetstream.sources import read_raw_log

@@ -7,7 +7,7 @@ import json
 import pyarrow.parquet as pq
 
 import model
-from conftest import data_dir
+from folders import data_dir
 from fleetstream.plans import jobs, reports
 from fleetstream.plans.routed import routed_log
 from fleetstream.sinks import files

@@ -7,7 +7,7 @@ import shutil
 
 import pyarrow.parquet as pq
 
-from conftest import data_dir, data_root
+from folders import data_dir, data_root
 from fleetstream.plans import reports
 from fleetstream.streaming import jobs
 from fleetstream.streaming.jobs import StreamJob
