@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetstream.config import DEFAULT, RouteConfig
 from fleetstream.functions import variant as V
 from fleetstream.operators.scan import Scan, ordered_scan
-from fleetstream.schema import OK
+from fleetstream.schema import OK, UNIQUE_ID
 from fleetstream.sinks.store import first_per_key
 
 ARRIVAL = ["arrival_ms", "topic_partition", "log_offset"]
@@ -48,7 +48,7 @@ def accepted_readings(routed: DataFrame, *more: Column) -> DataFrame:
         _reading("LOCATION", _number("latitude"), _number("longitude"), time).alias("location"),
         _reading("BATTERY", _number("soc_percent"), V.boolean_at(F.col("payload"), "$.charging").alias("charging"),
                  _number("temperature_c"), time).alias("battery"),
-        _reading("SPEED", _number("speed_kmh"), time).alias("speed"), *more)
+        _reading("SPEED", _number("speed_kmh"), time).alias("speed"), *more, UNIQUE_ID)
     return first_per_key(rows, columns=rows.columns)
 
 

@@ -20,7 +20,7 @@ from fleetstream.operators.audits import resume_offsets
 from fleetstream.operators.decode import decode_events, with_dead_letter_reason
 from fleetstream.operators.routing import reroute_dead_letters
 from fleetstream.operators.verification import restated_hours
-from fleetstream.schema import DLQ, LATE, OK, POSITION
+from fleetstream.schema import DLQ, LATE, OK, POSITION, UNIQUE_ID
 from fleetstream.sinks import files
 from fleetstream.sinks.store import EventStore
 from fleetstream.session import materialize, scratch_path
@@ -40,7 +40,7 @@ class JobOutputs:
 def _ok_rows(routed: DataFrame, route: str = OK) -> DataFrame:
     return routed.filter(F.col("route") == F.lit(route)).select(
         "event_id", "vehicle_id", "event_time", "ingest_time", "event_type", "payload_json",
-        "arrival_ms", *POSITION)
+        "arrival_ms", *POSITION, *[c for c in routed.columns if c == UNIQUE_ID])
 
 
 def run_concurrently(*tasks: Callable[[], object]) -> list:

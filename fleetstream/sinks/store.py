@@ -16,6 +16,7 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetstream import schema as S
 from fleetstream.sinks.batches import BatchFolders
@@ -28,10 +29,16 @@ def first_per_key(rows: DataFrame, key: str = "event_id",
                   order_cols: Sequence[str] = _ORDER) -> DataFrame:
     """One row per key: the first in ``order_cols`` order.
 
-    ``min_by`` combines map-side, so a key repeated very many times is
-    reduced in each task before the shuffle.
+    Rows of a routed log say whether their event id is unique; those are taken
+    as they are, so only copies are sorted and shuffled.  ``min_by`` combines
+    map-side, so a key repeated very many times is reduced in each task before
+    the shuffle.
     """
-    others = [c for c in columns if c != key]
+    others = [c for c in columns if c not in (key, S.UNIQUE_ID)]
+    if key == "event_id" and S.UNIQUE_ID in rows.columns:
+        unique = F.coalesce(F.col(S.UNIQUE_ID), F.lit(False))
+        copies = rows.filter(~unique).drop(S.UNIQUE_ID)
+        return rows.filter(unique).select(key, *others).unionByName(first_per_key(copies, key, columns, order_cols))
     order = F.struct(*[F.col(c) for c in order_cols])
     picked = rows.groupBy(key).agg(F.min_by(F.struct(*[F.col(c) for c in others]), order)
                                    .alias("_row"))
@@ -62,23 +69,29 @@ class EventStore:
             return self.spark.createDataFrame([], S.STORED)
         return self.spark.read.schema(S.STORED).parquet(*paths)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch appended."""
-        return self.spark.read.schema(S.STORED).parquet(self.batches.latest(batch_id + 1)[1])
+    def read_batch(self, batch_id: int, arrival: bool = False) -> DataFrame:
+        """The rows that one batch appended; with ``arrival`` also when and where each arrived, if that was kept."""
+        more = [field for field in S.RAW_LOG.fields if arrival and field.name in _ORDER]
+        return self.spark.read.schema(StructType([*S.STORED.fields, *more])).parquet(self.batches.latest(batch_id + 1)[1])
 
-    def new_rows(self, rows: DataFrame, exclude_batch: int | None = None) -> DataFrame:
+    def new_rows(self, rows: DataFrame, exclude_batch: int | None = None, arrival: bool = False) -> DataFrame:
         """The rows a batch would append: first row per absent key."""
+        first = first_per_key(rows, self.key, [*S.STORED_COLUMNS, *(_ORDER if arrival else [])])
+        if not self.base_paths and not self.batches.paths(exclude=exclude_batch):
+            return first
         existing = self.read(exclude_batch).select(self.key)
-        return first_per_key(rows, self.key).join(existing, on=self.key, how="left_anti")
+        # The keys are looked up in memory; a merge join would sort the rows with their payloads.
+        return first.join(existing.hint("shuffle_hash"), on=self.key, how="left_anti")
 
-    def insert_if_absent(self, rows: DataFrame, batch_id: int, count: bool = True) -> int | None:
+    def insert_if_absent(self, rows: DataFrame, batch_id: int, count: bool = True, arrival: bool = False) -> int | None:
         """Append the batch's rows whose key is absent; returns the rows written.
 
         ``rows`` carries the six stored columns plus the arrival-order
         columns used to pick the first row per key.  With ``count`` false
-        the written rows are not counted (one job less).
+        the written rows are not counted (one job less).  With ``arrival``
+        the arrival-order columns are kept for ``read_batch``.
         """
-        out = self.new_rows(rows, exclude_batch=batch_id)
+        out = self.new_rows(rows, exclude_batch=batch_id, arrival=arrival)
         path = self.batches.write(out, batch_id)
         return self.spark.read.schema(S.STORED).parquet(path).count() if count else None
 

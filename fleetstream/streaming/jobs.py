@@ -49,7 +49,7 @@ from fleetstream import schema as S
 from fleetstream.config import DEFAULT, RouteConfig
 from fleetstream.operators.metrics import vehicle_stats_lines
 from fleetstream.operators.offsets import RANGES, inside_ranges, without_positions
-from fleetstream.operators.routing import _assign, duplicate_flags, prepare
+from fleetstream.operators.routing import _assign, duplicate_flags, materialize_events, prepare
 from fleetstream.operators.watermark import global_watermark, watermark_source
 from fleetstream.plans.jobs import _ok_rows, run_concurrently, side_output_tasks
 from fleetstream.plans.routed import is_folder, signature
@@ -253,7 +253,7 @@ class StreamJob:
         watermarks, flags = run_concurrently(lambda: global_watermark(prepared, cfg, initial_max=seen_max),
                                              lambda: duplicate_flags(prepared, cfg, prior_admissions=prior))
         routed = _assign(prepared, watermarks, flags, cfg)
-        routed = materialize(routed, f"stream-batch-{batch_id}")
+        routed = materialize_events(routed, f"stream-batch-{batch_id}")
 
         increments = routed.agg(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
@@ -286,11 +286,11 @@ class StreamJob:
             "vehicle_id", "event_id", F.col("arrival_ms").alias("admitted_ms"))
         if prior is not None:
             admitted = admitted.unionByName(prior)
-        live = (admitted.groupBy("vehicle_id", "event_id")
-                .agg(F.max("admitted_ms").alias("admitted_ms")))
-        # Ids whose time-to-live ended by the latest arrival are forgotten; a
-        # batch with no new records (only redeliveries) keeps them all.
-        live = live.filter(now.isNull() | (F.col("admitted_ms") + F.lit(cfg.ttl_ms) > now))
+        # Ids whose time-to-live ended by the latest arrival are forgotten,
+        # before the others are grouped; a batch with no new records (only
+        # redeliveries) keeps them all.
+        live = (admitted.filter(now.isNull() | (F.col("admitted_ms") + F.lit(cfg.ttl_ms) > now))
+                .groupBy("vehicle_id", "event_id").agg(F.max("admitted_ms").alias("admitted_ms")))
         reached = [(p, at.next_offset, at.newest_ms) for p, at in progress.items()]
         new_state = {"seen": seen, "admissions": live, "counters": counters, "waiting": received.filter(~due),
                      "gaps": spark.createDataFrame([], RANGES) if gaps is None else gaps,
@@ -303,9 +303,9 @@ class StreamJob:
             return self._folders("stats_lines").write(stats, batch_id)
 
         def store():
-            self.store.insert_if_absent(_ok_rows(routed), batch_id, count=False)
+            self.store.insert_if_absent(_ok_rows(routed), batch_id, count=False, arrival=bool(self.consumers))
             if self.consumers:
-                added = EventStore(spark, self.store.root).read_batch(batch_id)
+                added = EventStore(spark, self.store.root).read_batch(batch_id, arrival=True)
                 run_concurrently(*[lambda c=consumer: c(routed, added, batch_id) for consumer in self.consumers])
 
         # The state is committed last: a batch whose state is committed has

@@ -8,7 +8,8 @@ import pytest
 import model
 from folders import data_dir, data_root
 from fleetstream.config import RouteConfig
-from fleetstream.operators.routing import route_events
+from fleetstream.operators.routing import materialize_events, route_events
+from fleetstream.sinks.store import first_per_key
 from fleetstream.sources import read_raw_log
 from rows import BASE_MS, envelope, frame, record
 
@@ -205,3 +206,16 @@ def test_routing_sorts_no_records_with_their_payloads(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "ShuffledHashJoin" in plan
     assert "SortMergeJoin" not in plan and "ObjectHashAggregate" not in plan
+
+
+def test_records_that_share_no_id(spark):
+    """Only copies are compared for the first record of an id, and payloads are stored once."""
+    ids = ["alone", "twice", "twice", "other"]
+    recs = [record(envelope(event_id=name, vehicle_id=f"V{i}"), BASE_MS + i, i) for i, name in enumerate(ids)]
+    routed = materialize_events(route_events(frame(spark, recs + [record("{broken", BASE_MS + 9, 9)])), "routed")
+    assert {r.log_offset: r.unique_id for r in routed.collect()} == {0: True, 1: None, 2: None, 3: True, 9: None}
+    assert "payload_json" not in spark.read.parquet(*routed.inputFiles()).columns
+    ok = routed.filter("route = 'OK'")
+    first = {(r.event_id, r.vehicle_id, r.payload_json) for r in first_per_key(ok).collect()}
+    assert first == {(r.event_id, r.vehicle_id, r.payload_json) for r in first_per_key(ok.drop("unique_id")).collect()}
+    assert {(event, vehicle) for event, vehicle, _ in first} == {("alone", "V0"), ("twice", "V1"), ("other", "V3")}
