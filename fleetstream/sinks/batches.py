@@ -52,6 +52,8 @@ class BatchFolders:
         """Write ``df`` as a new attempt of ``batch_id`` and commit it."""
         path = self.new_attempt(batch_id)
         writer = df.write.mode("errorifexists").format(fmt)
+        if fmt == "parquet":
+            writer = writer.option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)

@@ -11,6 +11,7 @@ from folders import data_dir
 from fleetstream.plans import jobs, reports
 from fleetstream.plans.routed import routed_log
 from fleetstream.sinks import files
+from fleetstream.sinks.batches import BatchFolders
 from fleetstream.sinks.store import EventStore
 from fleetstream.sources.tables import read_stored_events
 from rows import BASE_MS, envelope, frame, record
@@ -138,3 +139,8 @@ def test_topic_shaped_outputs(spark, scratch):
     path = files.write_records(enc, f"{scratch}/backfill", 0)
     back = spark.read.parquet(path)
     assert back.columns == ["key", "value"] and back.count() == enc.count()
+
+
+def test_batch_files_are_packed_with_zstd(spark, scratch):
+    path = BatchFolders(spark, f"{scratch}/packed").write(spark.range(5), 0)
+    assert all(name.endswith(".zstd.parquet") for name in spark.read.parquet(path).inputFiles())
