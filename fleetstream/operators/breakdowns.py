@@ -118,7 +118,9 @@ def breakdown_helpers(routed: DataFrame, count: int = 3, max_age_ms: int = MAX_A
     code, severity = (V.string_at(F.col("payload"), f"$.{name}") for name in ("code", "severity"))
     serious = (F.col("event_type") == "DIAGNOSTIC") & severity.rlike(r"(?i)\A(high|critical)\z")
     rows = accepted_readings(routed, F.when(serious, F.struct(code.alias("code"))).alias("fault")).select(
-        "event_id", "vehicle_id", "event_time", *ARRIVAL, place_on_globe().alias("place"), "fault")
+        # Only faults are looked up by their id, and most rows are positions.
+        F.when(F.col("fault").isNotNull(), F.col("event_id")).alias("event_id"),
+        "vehicle_id", "event_time", *ARRIVAL, place_on_globe().alias("place"), "fault")
     rows = rows.filter("place IS NOT NULL OR fault IS NOT NULL").withColumn("kind", F.when(F.col("place").isNull(), 1).otherwise(0))
     order = ["event_time", "kind", *ARRIVAL]  # faults follow the positions of the same time
     rows = materialize(ordered_scan(rows, order, [Scan("before", "place", "last_before")], segment_cols=["vehicle_id"],

@@ -9,8 +9,10 @@ import pytest
 
 from folders import data_dir, data_root
 from fleetstream.config import DEFAULT
+from fleetstream.operators import breakdowns
 from fleetstream.operators.breakdowns import breakdown_helpers
 from fleetstream.operators.routing import route_events
+from fleetstream.operators.scan import ordered_scan
 from fleetstream.plans import reports
 from rows import BASE_MS, envelope, frame, record
 from test_history import accepted, distance, number
@@ -80,3 +82,13 @@ def test_made_up_fleet(spark, ranges):
 def test_given_logs(spark, folder):
     d = f"{data_root()}/odd" if folder == "odd" else data_dir(folder)
     check(reports.breakdown_helpers(spark, d), pq.read_table(f"{d}/telemetry_log.parquet").to_pylist())
+
+
+def test_positions_go_without_event_ids(spark, monkeypatch):
+    """Made-up records; ids are long, and only those of faults are needed."""
+    scanned = []
+    monkeypatch.setattr(breakdowns, "ordered_scan", lambda rows, *a, **b: scanned.append(rows) or ordered_scan(rows, *a, **b))
+    recs = [record(envelope(event_id="place"), BASE_MS, 0),
+            record(envelope(event_id="fault", event_type="DIAGNOSTIC", payload={"severity": "high", "code": "P1"}), BASE_MS + 1, 1)]
+    assert [(r.fault_event_id, r.rank) for r in breakdown_helpers(route_events(frame(spark, recs))).collect()] == [("fault", 0)]
+    assert {(r.kind, r.event_id) for r in scanned[0].collect()} == {(0, None), (1, "fault")}
