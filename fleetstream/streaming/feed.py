@@ -6,6 +6,9 @@ Until then it is held.  What was released never changes, so each micro-batch
 appends to the feed.  It commits its part of the feed together with the held
 events and each vehicle's count, so a batch that runs again, or a job that
 starts again, neither skips nor repeats an event.
+
+Times and numbers are worked out on log positions, which are much shorter
+than event ids and payloads; those are joined once, at the end.
 """
 
 from __future__ import annotations
@@ -17,10 +20,9 @@ from fleetstream.config import DEFAULT, RouteConfig
 from fleetstream.operators.history import ARRIVAL
 from fleetstream.operators.scan import Scan, ordered_scan
 from fleetstream.plans.jobs import run_concurrently
-from fleetstream.schema import OK
+from fleetstream.schema import POSITION
 from fleetstream.session import materialize, write_parquet
 from fleetstream.sinks.batches import BatchFolders
-from fleetstream.sinks.store import first_per_key
 
 _ANY_BATCH = (1 << 63) - 1
 _EVENT = "event_id string, vehicle_id string, event_time bigint, event_type string, payload_json string"
@@ -62,32 +64,33 @@ class EventFeed:
             (F.lit(lateness) - F.col("watermark")).alias("back"), F.lit(1).alias("kind"), "mark_ms")
         # A watermark that isn't positive makes nothing late, so it releases nothing.
         waiting = events.select((-F.greatest("event_time", F.lit(-lateness))).alias("back"), F.lit(0).alias("kind"),
-                                "event_id", "vehicle_id", "event_time", *ARRIVAL)
+                                "vehicle_id", "event_time", *ARRIVAL)
         rows = ordered_scan(waiting.unionByName(marks, allowMissingColumns=True), ["back", "kind", *ARRIVAL],
-                            [Scan("released_ms", "mark_ms", "last_before")], keep_cols=["event_id", "vehicle_id", "event_time"],
+                            [Scan("released_ms", "mark_ms", "last_before")], keep_cols=["vehicle_id", "event_time"],
                             num_ranges=self.config.scan_ranges)
         return rows.filter("kind = 0").drop("back", "kind")
 
     def _numbered(self, rows: DataFrame, counts: DataFrame) -> DataFrame:
         """The next numbers of each vehicle for ``rows``, in order of event time."""
         numbers = ordered_scan(rows.withColumn("one", F.lit(1)), ["event_time", *ARRIVAL], [Scan("number", "one", "sum_upto")],
-                               segment_cols=["vehicle_id"], keep_cols=["event_id", "released_ms"], num_ranges=self.config.scan_ranges)
+                               segment_cols=["vehicle_id"], keep_cols=["released_ms"], num_ranges=self.config.scan_ranges)
         # A record that was missing for long may arrive after newer ones have released events.
         later = F.when(F.col("released_ms").isNotNull(), F.greatest("released_ms", "last_ms"))
         return numbers.join(counts, on="vehicle_id", how="left").select(
-            "event_id", "vehicle_id", (F.col("number") + F.coalesce("released", F.lit(0))).alias("seq"), later.alias("released_ms"))
+            *POSITION, "vehicle_id", (F.col("number") + F.coalesce("released", F.lit(0))).alias("seq"), later.alias("released_ms"))
 
     def __call__(self, routed: DataFrame, added: DataFrame, batch_id: int) -> None:
         """Release what the batch's watermarks allow, and hold the other events that it added to the store."""
         held, counts = self._state(batch_id)
-        accepted = first_per_key(routed.filter(F.col("route") == F.lit(OK)), columns=held.columns)
-        events = materialize(held.unionByName(accepted.join(added.select("event_id"), on="event_id", how="left_semi")), "feed-events")
+        events = held.unionByName(added.select(*held.columns))
         times = materialize(self._release_times(events, routed), "release-times")
         released = materialize(self._numbered(times.filter("released_ms IS NOT NULL"), counts), "released")
         new = released.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("released"), F.max("released_ms").alias("last_ms"))
+        # Few events are held, so that their payloads are found without moving all others.
+        waiting = materialize(times.filter("released_ms IS NULL").select(*POSITION), "waiting")
         tables = {
-            "feed": events.join(released.drop("vehicle_id"), on="event_id"),
-            "held": events.join(times.filter("released_ms IS NULL"), on="event_id", how="left_semi"),
+            "feed": events.join(released.drop("vehicle_id").hint("shuffle_hash"), on=POSITION),
+            "held": events.join(waiting, on=POSITION, how="left_semi"),
             "counts": counts.unionByName(new).groupBy("vehicle_id").agg(F.sum("released").alias("released"), F.max("last_ms").alias("last_ms")),
         }
         attempt = self.folders.new_attempt(batch_id)
@@ -102,4 +105,4 @@ class EventFeed:
         """The feed, followed by the events still held, whose numbers may change."""
         held, counts = self._state(_ANY_BATCH)
         numbers = self._numbered(held.withColumn("released_ms", F.lit(None).cast("bigint")), counts)
-        return self.released().unionByName(held.join(numbers.drop("vehicle_id"), on="event_id").select(*_COLUMNS))
+        return self.released().unionByName(held.join(numbers.drop("vehicle_id"), on=POSITION).select(*_COLUMNS))

@@ -11,7 +11,8 @@ import pytest
 import model
 from folders import data_dir, data_root
 from fleetstream import schema as S
-from fleetstream.streaming import jobs
+from fleetstream.operators.scan import ordered_scan
+from fleetstream.streaming import feed, jobs
 from fleetstream.streaming.feed import EventFeed
 from fleetstream.streaming.jobs import StreamJob
 from rows import BASE_MS, envelope, frame, record
@@ -79,3 +80,13 @@ def test_record_that_was_missing_for_long(spark, scratch):
     assert [row["seq"] for row in feed] == list(range(1, len(feed) + 1)) and len(feed) == 299
     times = [row["released_ms"] for row in feed if row["released_ms"] is not None]
     assert times == sorted(times) and feed[len(times) - 1]["released_ms"] is not None
+
+
+def test_order_is_found_without_ids_and_payloads(spark, scratch, monkeypatch):
+    """Made-up records; what the scans sort and write has positions only."""
+    scanned = []
+    monkeypatch.setattr(feed, "ordered_scan", lambda rows, *a, **b: scanned.append(b["keep_cols"]) or ordered_scan(rows, *a, **b))
+    job = _job(spark, scratch)
+    job.process_batch(frame(spark, [record(envelope(event_id=f"e{i}", event_time=BASE_MS + 1000 * i), BASE_MS + 1000 * i, i) for i in range(200)]), 0)
+    assert job.consumers[0].released().count() > 0
+    assert scanned and not {"event_id", "payload_json"} & {name for names in scanned for name in names}
